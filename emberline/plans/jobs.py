@@ -347,3 +347,9 @@ def step_runtime_trend(spark: SparkSession, tables: str) -> DataFrame:
 
 def data_test_history(spark: SparkSession, tables: str) -> DataFrame:
     return runs.test_failure_history(results(spark, tables))
+
+
+def initial_fact_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the typed fact table from the export (key checked first) and read it back."""
+    folder = shared_folder(spark, "initial-load")
+    return latest_snapshot(spark, _published_facts(spark, tables, folder))
