@@ -25,89 +25,120 @@ PANDAS_NULL_TOKENS: tuple[str, ...] = (
 _US_12H_SHAPE = "____/__/__ __:__:__ _M"
 _ISO_SHAPES = ("____-__-__T__:__%", "____-__-__ __:__%")
 
+# The expressions below are built as SQL text and handed to Spark once per column: building
+# them from Column objects costs one JVM round trip per node (and per literal), which for a
+# 66-column export is thousands of calls on the driver before any data is read.
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename columns by header; unmapped columns pass through, absent ones are ignored."""
-    present = {old: new for old, new in mapping.items() if old in df.columns and old != new}
+    have = set(df.columns)
+    present = {old: new for old, new in mapping.items() if old in have and old != new}
     return df.withColumnsRenamed(present) if present else df
 
 
+def null_token_sql(expr: str, tokens: Sequence[str] = PANDAS_NULL_TOKENS) -> str:
+    """SQL reading ``expr`` as NULL when it equals one of ``tokens``."""
+    listed = ", ".join(_sql_string(t) for t in tokens)
+    return f"CASE WHEN {expr} IN ({listed}) THEN NULL ELSE {expr} END"
+
+
 def null_tokens(df: DataFrame, tokens: Sequence[str] = PANDAS_NULL_TOKENS,
                 columns: Iterable[str] | None = None) -> DataFrame:
     """Read every cell that equals one of ``tokens`` as NULL, in one projection."""
-    targets = set(df.columns if columns is None else columns)
-    token_list = list(tokens)
-    return df.select([
-        F.when(~F.col(c).isin(token_list), F.col(c)).alias(c)
-        if c in targets and isinstance(df.schema[c].dataType, T.StringType) else F.col(c)
-        for c in df.columns
+    fields = df.schema.fields
+    targets = {f.name for f in fields} if columns is None else set(columns)
+    return df.selectExpr(*[
+        f"{null_token_sql(quote(f.name), tokens)} AS {quote(f.name)}"
+        if f.name in targets and isinstance(f.dataType, T.StringType) else quote(f.name)
+        for f in fields
     ])
 
 
-def _us_12h(text: Column) -> Column:
-    """``yyyy/MM/dd hh:mm:ss AM|PM`` as a zone-free timestamp, NULL if invalid.
-
-    Fields are cut by position (no regex, no arrays), which keeps the generated code small
-    when the expression is inlined into grouping and join keys.
-    """
-    def field(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).try_cast("int")
+def _us_12h_sql(t: str) -> str:
+    """``yyyy/MM/dd hh:mm:ss AM|PM`` as a zone-free timestamp, NULL if invalid. Fields are
+    cut by position (no regex, no arrays), which keeps generated code small."""
+    def field(pos: int, length: int) -> str:
+        return f"try_cast(substring({t}, {pos}, {length}) AS INT)"
 
-    hour = field(12, 2)
-    half = F.upper(F.substring(text, 21, 2))
-    hour24 = F.when(hour.between(1, 12) & half.isin("AM", "PM"),
-                    (hour % 12) + F.when(half == "PM", 12).otherwise(0))
-    return F.when(
-        text.like(_US_12H_SHAPE),
-        F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), hour24,
-                                 field(15, 2), F.substring(text, 18, 2).try_cast("decimal(16,6)")),
-    )
+    hour, half = field(12, 2), f"upper(substring({t}, 21, 2))"
+    hour24 = (f"CASE WHEN {hour} BETWEEN 1 AND 12 AND {half} IN ('AM', 'PM') "
+              f"THEN {hour} % 12 + CASE WHEN {half} = 'PM' THEN 12 ELSE 0 END END")
+    return (f"CASE WHEN {t} LIKE '{_US_12H_SHAPE}' THEN try_make_timestamp_ntz("
+            f"{field(1, 4)}, {field(6, 2)}, {field(9, 2)}, {hour24}, {field(15, 2)}, "
+            f"try_cast(substring({t}, 18, 2) AS DECIMAL(16,6))) END")
 
 
-def _iso(text: Column) -> Column:
+def _iso_sql(t: str) -> str:
     """``yyyy-MM-ddTHH:mm:ss[.fff]`` (or with a space) as a zone-free timestamp."""
-    shaped = text.like(_ISO_SHAPES[0]) | text.like(_ISO_SHAPES[1])
-    return F.when(shaped, text.try_cast(T.TimestampNTZType()))
+    shaped = " OR ".join(f"{t} LIKE '{shape}'" for shape in _ISO_SHAPES)
+    return f"CASE WHEN {shaped} THEN try_cast({t} AS TIMESTAMP_NTZ) END"
 
 
-WALL_CLOCK_FORMATS = {"us_12h": _us_12h, "iso": _iso}
+WALL_CLOCK_FORMATS = {"us_12h": _us_12h_sql, "iso": _iso_sql}
 DEFAULT_FORMATS: tuple[str, ...] = ("us_12h", "iso")
 
 
-def parse_wall_clock(text: Column, formats: Sequence[str] = DEFAULT_FORMATS) -> Column:
-    """Parse text to ``timestamp_ntz`` without any time-zone conversion.
+def wall_clock_sql(expr: str, formats: Sequence[str] = DEFAULT_FORMATS) -> str:
+    """SQL parsing the text ``expr`` to ``timestamp_ntz`` without any zone conversion.
 
-    The first format whose shape matches and whose fields form a valid time wins. Because
-    nothing passes through a session zone, a wall-clock time inside a daylight-saving gap
-    (02:30 on the spring-forward day) keeps its face value.
+    The first format whose shape matches and whose fields form a valid time wins. Nothing
+    passes through a session zone, so a wall-clock time inside a daylight-saving gap (02:30
+    on the spring-forward day) keeps its face value.
     """
-    text = F.trim(text)
-    return F.coalesce(*[WALL_CLOCK_FORMATS[name](text) for name in formats])
+    t = f"trim({expr})"
+    parts = [WALL_CLOCK_FORMATS[name](t) for name in formats]
+    return parts[0] if len(parts) == 1 else f"coalesce({', '.join(parts)})"
 
 
-def parse_number(text: Column, number_type: T.DataType) -> Column:
-    """Parse numeric text (``12``, ``2.5E3``) to ``number_type``; ``1,200`` and ``x`` give NULL."""
-    return text.try_cast(number_type)
+def parse_wall_clock(column: str, formats: Sequence[str] = DEFAULT_FORMATS) -> Column:
+    """:func:`wall_clock_sql` for the column named ``column``."""
+    return F.expr(wall_clock_sql(quote(column), formats))
 
 
-def typed_value(text: Column, data_type: T.DataType,
-                formats: Sequence[str] = DEFAULT_FORMATS) -> Column:
-    """Cast one text column to its declared type, NULL where the text does not parse."""
+def number_sql(expr: str, number_type: T.DataType) -> str:
+    """SQL parsing numeric text (``12``, ``2.5E3``); ``1,200`` and ``x`` give NULL."""
+    return f"try_cast({expr} AS {number_type.simpleString()})"
+
+
+def parse_number(column: str, number_type: T.DataType) -> Column:
+    return F.expr(number_sql(quote(column), number_type))
+
+
+def typed_sql(expr: str, data_type: T.DataType, formats: Sequence[str] = DEFAULT_FORMATS) -> str:
+    """SQL casting the text ``expr`` to its declared type, NULL where it does not parse."""
     if isinstance(data_type, T.StringType):
-        return text
+        return expr
     if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
-        return parse_wall_clock(text, formats).cast(data_type)
-    return parse_number(text, data_type)
+        return f"CAST({wall_clock_sql(expr, formats)} AS {data_type.simpleString()})"
+    return number_sql(expr, data_type)
+
+
+def typed_value(column: str, data_type: T.DataType,
+                formats: Sequence[str] = DEFAULT_FORMATS) -> Column:
+    """The column named ``column`` cast to ``data_type`` (see :func:`typed_sql`)."""
+    return F.expr(typed_sql(quote(column), data_type, formats))
 
 
 def apply_schema(df: DataFrame, types: dict[str, T.DataType],
                  formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Give each declared column its type; declared columns missing from ``df`` become typed
     NULLs. Undeclared columns follow, unchanged."""
+    present = df.columns
+    have = set(present)
     declared = [
-        typed_value(F.col(c), t, formats).alias(c) if c in df.columns
-        else F.lit(None).cast(t).alias(c)
+        f"{typed_sql(quote(c), t, formats)} AS {quote(c)}" if c in have
+        else f"CAST(NULL AS {t.simpleString()}) AS {quote(c)}"
         for c, t in types.items()
     ]
-    extra = [F.col(c) for c in df.columns if c not in types]
-    return df.select(*declared, *extra)
+    extra = [quote(c) for c in present if c not in types]
+    return df.selectExpr(*declared, *extra)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import lookback_cutoff
+from emberline.functions.parsing import quote
 
 # Largest batch (by the summed size of its records, in bytes) that is broadcast to the
 # fact table's tasks. Larger batches merge through a shuffled join instead.
@@ -49,53 +50,38 @@ def last_write_wins(batch: DataFrame, key: str, order: Sequence[str],
     return winners.select(key, *[F.col("__w").getField(c).alias(c) for c in values])
 
 
-def _merge_columns(columns: Sequence[str], key: str, replace: Sequence[str],
-                   matched: Column) -> list[Column]:
-    """Target column list where ``replace`` columns come from the batch for matched rows."""
-    out = []
-    for c in columns:
-        if c == key:
-            out.append(F.coalesce(F.col(f"t.{c}"), F.col(f"b.{c}")).alias(c))
-        elif c in replace:
-            out.append(F.when(matched, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
-        else:
-            out.append(F.col(f"t.{c}").alias(c))
-    return out
-
-
 def upsert(target: DataFrame, winners: DataFrame, key: str, replace: Sequence[str],
            broadcast_batch: bool) -> DataFrame:
     """Merge ``winners`` (one typed row per key, target's columns) into ``target``.
 
     Matching rows take the batch's value in every ``replace`` column and keep the others;
-    new keys are inserted with the batch's values; nothing is deleted.
+    new keys are inserted with the batch's values; nothing is deleted. The per-column
+    choices are written as SQL text, one expression per column.
     """
     columns = target.columns
-    t = target.alias("t")
+    replaced = set(replace)
+    t = target.withColumn("__in_target", F.lit(True)).alias("t")
     b = winners.select(*columns).withColumn("__in_batch", F.lit(True)).alias("b")
+
+    def pick(c: str) -> str:
+        q = quote(c)
+        if c == key:
+            return f"coalesce(t.{q}, b.{q}) AS {q}"
+        if c in replaced:
+            return f"CASE WHEN b.__in_batch THEN b.{q} ELSE t.{q} END AS {q}"
+        return f"CASE WHEN t.__in_target THEN t.{q} ELSE b.{q} END AS {q}"
+
+    on = F.col(f"t.{key}") == F.col(f"b.{key}")
     if broadcast_batch:
-        # Fact rows stream through a broadcast left join; the batch side is small.
-        matched = F.col("b.__in_batch").isNotNull()
-        existing = t.join(F.broadcast(b), F.col(f"t.{key}") == F.col(f"b.{key}"), "left")
-        kept = existing.select(*_merge_columns(columns, key, replace, matched))
-        # New keys: batch keys without a target row. The target side is reduced to the
-        # matching keys first (a broadcast semi join), so this join only moves batch-sized data.
+        # Fact rows stream through a broadcast left join; only the batch side moves.
+        kept = t.join(F.broadcast(b), on, "left").selectExpr(*[pick(c) for c in columns])
+        # New keys: batch keys without a target row. The target is first reduced to the
+        # keys it shares with the batch (a broadcast semi join), so this step moves only
+        # batch-sized data.
         hits = target.select(key).join(F.broadcast(winners.select(key)), key, "left_semi")
         inserted = winners.join(hits, key, "left_anti").select(*columns)
         return kept.unionByName(inserted)
-    t2 = target.withColumn("__present", F.lit(True)).alias("t")
-    both = t2.join(b, F.col(f"t.{key}") == F.col(f"b.{key}"), "full_outer")
-    cols = []
-    for c in columns:
-        if c == key:
-            cols.append(F.coalesce(F.col(f"t.{c}"), F.col(f"b.{c}")).alias(c))
-        elif c in replace:
-            cols.append(F.when(F.col("b.__in_batch").isNotNull(), F.col(f"b.{c}"))
-                        .otherwise(F.col(f"t.{c}")).alias(c))
-        else:
-            cols.append(F.when(F.col("t.__present").isNotNull(), F.col(f"t.{c}"))
-                        .otherwise(F.col(f"b.{c}")).alias(c))
-    return both.select(*cols)
+    return t.join(b, on, "full_outer").selectExpr(*[pick(c) for c in columns])
 
 
 def upsert_patch(target: DataFrame, winners: DataFrame, key: str, present: Sequence[str],

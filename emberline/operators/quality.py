@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.functions.dates import cutoff_text
-from emberline.functions.parsing import DEFAULT_FORMATS, typed_value
+from emberline.functions.parsing import DEFAULT_FORMATS, quote, typed_sql
 
 
 class KeyViolation(ValueError):
@@ -141,16 +141,16 @@ def cast_failure_report(text: DataFrame, types: dict[str, T.DataType],
     projection of the same rows, so both counts come from one scan and one aggregation;
     the per-column results are then unpivoted into one row per column.
     """
-    cols = [c for c, t in types.items() if not isinstance(t, T.StringType) and c in text.columns]
+    have = set(text.columns)
+    cols = [c for c, t in types.items() if not isinstance(t, T.StringType) and c in have]
     aggs = []
-    for c in cols:
-        typed = typed_value(F.col(c), types[c], formats)
-        aggs.append(F.count(F.col(c)).alias(f"p_{c}"))
-        aggs.append(F.count_if(F.col(c).isNotNull() & typed.isNull()).alias(f"f_{c}"))
-    row = text.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit(types[c].simpleString()).alias("declared_type"),
-                 F.col(f"p_{c}").cast("long").alias("present"),
-                 F.col(f"f_{c}").cast("long").alias("failed"))
-        for c in cols]))
-    return row.select(stacked.alias("r")).select("r.*")
+    for n, c in enumerate(cols):
+        q = quote(c)
+        aggs.append(F.expr(f"count({q})").alias(f"p{n}"))
+        aggs.append(F.expr(f"count_if({q} IS NOT NULL AND {typed_sql(q, types[c], formats)} IS NULL)")
+                    .alias(f"f{n}"))
+    rows = ", ".join(
+        f"named_struct('column_name', '{c}', 'declared_type', '{types[c].simpleString()}', "
+        f"'present', CAST(p{n} AS BIGINT), 'failed', CAST(f{n} AS BIGINT))"
+        for n, c in enumerate(cols))
+    return text.agg(*aggs).selectExpr(f"inline(array({rows}))")

@@ -49,7 +49,7 @@ from emberline.sources.changes import (
     record_keys,
     with_change_time,
 )
-from emberline.sources.snapshot import snapshot_text_scan, typed_incidents
+from emberline.sources.snapshot import snapshot_text_scan, spread, typed_incidents
 
 SNAPSHOT = "incident_snapshot"
 CHANGES = "incident_changes"
@@ -73,13 +73,20 @@ def results(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, RUN_RESULTS))
 
 
+_CALENDARS: dict[str, DataFrame] = {}
+
+
 def calendar(spark: SparkSession) -> DataFrame:
-    """The default calendar, materialized (reliable checkpoint in the shared folder).
+    """The default calendar, materialized once per application (a reliable checkpoint in
+    the shared folder) and reused by every job of the session.
 
     Materializing cuts its lineage: left lazy, Catalyst would copy the whole holiday rule
     through the join onto the fact scan as an inferred filter.
     """
-    return calendar_table(spark, DEFAULT_START, DEFAULT_END).checkpoint()
+    app = spark.sparkContext.applicationId
+    if app not in _CALENDARS:
+        _CALENDARS[app] = calendar_table(spark, DEFAULT_START, DEFAULT_END).checkpoint()
+    return _CALENDARS[app]
 
 
 def first_run_date(feed_rows: DataFrame) -> dt.datetime:
@@ -326,7 +333,7 @@ def facts_missing_battalion(spark: SparkSession, tables: str) -> DataFrame:
 
 def snapshot_cast_failures(spark: SparkSession, tables: str) -> DataFrame:
     """Per typed column: values present in the export and values that fail to cast."""
-    raw = rename_columns(snapshot_text_scan(spark, table_path(tables, SNAPSHOT)), HEADER_TO_COLUMN)
+    raw = rename_columns(spread(snapshot_text_scan(spark, table_path(tables, SNAPSHOT))), HEADER_TO_COLUMN)
     return quality.cast_failure_report(null_tokens(raw), fact_types())
 
 

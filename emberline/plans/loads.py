@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emberline.functions.parsing import apply_schema
+from emberline.functions.parsing import apply_schema, quote
 from emberline.operators.merge import BROADCAST_BATCH_BYTES, last_write_wins, upsert_patch, upsert_replace
 from emberline.operators.quality import AUDIT_SCHEMA, audit_row, enforce_primary_key
 from emberline.schema import FACT_COLUMNS, KEY, fact_types
@@ -31,7 +31,7 @@ from emberline.sources.changes import (
     record_fields,
     record_keys,
 )
-from emberline.sources.snapshot import typed_incidents
+from emberline.sources.snapshot import spread, typed_incidents
 
 
 class BatchRejected(ValueError):
@@ -59,7 +59,7 @@ def initial_load(raw: DataFrame, fact_root: str,
     ``raw`` is the export as text (CSV scan or landed Parquet). The key check runs before
     the write, so a duplicate or NULL ``id`` publishes nothing. Returns the snapshot path.
     """
-    typed = typed_incidents(raw, types)
+    typed = typed_incidents(spread(raw), types)
     enforce_primary_key(typed, KEY)
     return replace_table(typed, fact_root)
 
@@ -68,8 +68,10 @@ def initial_load(raw: DataFrame, fact_root: str,
 class BatchStats:
     records: int
     missing_ids: int
+    bytes: int
     present: list[str]
-    unknown: list[str]
+    unknown_records: int
+    unknown_example: str | None
 
 
 def _with_keys(batch: DataFrame) -> DataFrame:
@@ -77,19 +79,28 @@ def _with_keys(batch: DataFrame) -> DataFrame:
 
 
 def batch_stats(batch: DataFrame, known: Sequence[str] = FACT_COLUMNS, key: str = KEY) -> BatchStats:
-    """Records, records without the key, and the keys present (known and unknown).
+    """Records, records without the key, record bytes, the known keys present and the
+    records carrying unknown keys, in one aggregation.
 
-    Keys are deduplicated on the executors, so what reaches the driver is bounded by the
-    number of distinct keys, not by the batch."""
+    Every output is a fixed-size aggregate (one flag per known column), so the job is a
+    single map-side-combined pass and what reaches the driver does not grow with the batch.
+    """
+    known = list(known)
     keyed = _with_keys(batch)
-    counts = keyed.agg(F.count(F.lit(1)).alias("n"),
-                       F.count_if(F.col(key).isNull()).alias("missing")).first()
-    keys = [r[0] for r in keyed.select(F.explode("__keys").alias("k")).distinct().collect()]
-    known_set = set(known)
+    known_sql = "array(" + ", ".join(f"'{k}'" for k in known) + ")"
+    aggs = [
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(key).isNull()).alias("missing"),
+        F.expr(f"coalesce(sum(length({RECORD})), 0)").alias("bytes"),
+        F.expr(f"count_if(size(array_except(__keys, {known_sql})) > 0)").alias("unknown"),
+        F.expr(f"min(get(array_except(__keys, {known_sql}), 0))").alias("unknown_example"),
+        *[F.expr(f"max(array_contains(__keys, '{k}'))").alias(f"k{n}") for n, k in enumerate(known)],
+    ]
+    row = keyed.agg(*aggs).first()
     return BatchStats(
-        records=int(counts["n"]), missing_ids=int(counts["missing"]),
-        present=sorted(k for k in keys if k in known_set),
-        unknown=sorted(k for k in keys if k not in known_set),
+        records=int(row["n"]), missing_ids=int(row["missing"]), bytes=int(row["bytes"]),
+        present=[k for n, k in enumerate(known) if row[f"k{n}"]],
+        unknown_records=int(row["unknown"]), unknown_example=row["unknown_example"],
     )
 
 
@@ -102,9 +113,8 @@ def typed_winners(batch: DataFrame, types: dict[str, T.DataType], key: str = KEY
     """
     winners = last_write_wins(batch.select(key, RECORD, *order), key, order, values=[RECORD])
     fields = list(types)
-    decoded = winners.select(F.col(RECORD), record_fields(F.col(RECORD), fields).alias("__f"))
-    text = decoded.select(*[F.col("__f").getField(c).alias(c) for c in fields],
-                          F.length(RECORD).alias("__bytes"))
+    decoded = winners.select(record_fields(F.col(RECORD), fields).alias("__f"))
+    text = decoded.selectExpr(*[f"__f.{quote(c)} AS {quote(c)}" for c in fields])
     return apply_schema(text, types, FEED_TIME_FORMATS)
 
 
@@ -114,26 +124,26 @@ def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str =
     """Validate ``batch``, merge its winners into ``target`` and publish the result.
 
     ``mode`` is ``patch`` (existing rows take the batch's present columns) or ``replace``
-    (existing rows become the winning record whole). Returns the load audit.
+    (existing rows become the winning record whole). The winners are broadcast when the
+    batch's records total at most ``broadcast_bytes`` (the winners are a subset of the
+    batch, so this bounds the broadcast); otherwise the merge is a shuffled outer join.
+    Returns the load audit.
     """
     types = types or fact_types()
     stats = batch_stats(batch, known=list(types), key=key)
     if stats.missing_ids:
         raise BatchRejected(f"{stats.missing_ids} record(s) lack {key!r}")
-    if stats.unknown:
-        raise BatchRejected(f"keys that are not fact columns: {stats.unknown}")
+    if stats.unknown_records:
+        raise BatchRejected(f"{stats.unknown_records} record(s) carry keys that are not fact columns, "
+                            f"such as {stats.unknown_example!r}")
     pre_count = target.count()
     if stats.records == 0:
         return audit_row(0, pre_count, pre_count, 0)
 
+    # Materialized once: the merge reads the winners twice and must see the same rows.
     winners = typed_winners(batch, types, key).checkpoint()
-    size = winners.agg(F.count(F.lit(1)).alias("n"), F.sum("__bytes").alias("b")).first()
-    small = (size["b"] or 0) <= broadcast_bytes
-    winners = winners.drop("__bytes")
-    batch_keys = winners.select(key)
-    hits = target.select(key).join(F.broadcast(batch_keys) if small else batch_keys, key, "left_semi")
-    keys_updated = hits.count()
-
+    n_winners = winners.count()
+    small = stats.bytes <= broadcast_bytes
     if mode == "patch":
         merged = upsert_patch(target, winners, key, stats.present, broadcast_batch=small)
     elif mode == "replace":
@@ -142,6 +152,8 @@ def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str =
         raise ValueError(f"unknown upsert mode {mode!r}")
     path = replace_table(merged, fact_root)
     post_count = target.sparkSession.read.parquet(path).count()
+    # Upserts never delete and keys are unique, so every winner not inserted matched a row.
+    keys_updated = n_winners - (post_count - pre_count)
     return audit_row(stats.records, pre_count, post_count, keys_updated)
 
 
@@ -187,10 +199,11 @@ def catch_up_audits(target: DataFrame, changes: DataFrame, days: int = 2,
     """
     batches = _with_keys(landed_batches(changes, days, extra=[key]))
     known_list = list(known)
-    bad = (batches.agg(
+    known_sql = "array(" + ", ".join(f"'{k}'" for k in known_list) + ")"
+    bad = batches.agg(
         F.count_if(F.col(key).isNull()).alias("missing"),
-        F.count_if(~F.forall("__keys", lambda k: k.isin(known_list))).alias("unknown"),
-    ).first())
+        F.expr(f"count_if(size(array_except(__keys, {known_sql})) > 0)").alias("unknown"),
+    ).first()
     if bad["missing"] or bad["unknown"]:
         raise BatchRejected(f"catch-up rejected: {bad['missing']} record(s) without {key!r}, "
                             f"{bad['unknown']} record(s) with unknown keys")

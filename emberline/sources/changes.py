@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.functions.dates import lookback_cutoff
-from emberline.functions.parsing import parse_wall_clock
+from emberline.functions.parsing import parse_wall_clock, quote
 
 RECORD = "record"
 RUN_DATE = "run_date"
@@ -59,21 +59,21 @@ def with_fields(df: DataFrame, names: Sequence[str], record: str = RECORD,
                 prefix: str = "") -> DataFrame:
     """Add the text of the named record keys as columns."""
     parsed = record_fields(F.col(record), names)
-    return df.withColumn("__fields", parsed).select(
-        "*", *[F.col("__fields").getField(n).alias(prefix + n) for n in names]
-    ).drop("__fields")
+    picks = [f"__fields.{quote(n)} AS {quote(prefix + n)}" for n in names]
+    return df.withColumn("__fields", parsed).selectExpr("*", *picks).drop("__fields")
 
 
-def feed_time(text: Column) -> Column:
-    """A feed timestamp (ISO text) as ``timestamp_ntz``; unparseable text gives NULL."""
-    return parse_wall_clock(text, FEED_TIME_FORMATS)
+def feed_time(column: str) -> Column:
+    """A feed timestamp (ISO text, in the named column) as ``timestamp_ntz``; unparseable
+    text gives NULL."""
+    return parse_wall_clock(column, FEED_TIME_FORMATS)
 
 
 def with_change_time(df: DataFrame, extra: Sequence[str] = (), record: str = RECORD) -> DataFrame:
     """Decode ``data_as_of`` (typed) and the text of ``extra`` keys from each record."""
     names = ["data_as_of", *[n for n in extra if n != "data_as_of"]]
     out = with_fields(df, names, record, prefix="__raw_")
-    out = out.withColumn("data_as_of", feed_time(F.col("__raw_data_as_of")))
+    out = out.withColumn("data_as_of", feed_time("__raw_data_as_of"))
     renames = {f"__raw_{n}": n for n in extra if n != "data_as_of"}
     return out.withColumnsRenamed(renames).drop("__raw_data_as_of")
 

@@ -42,7 +42,7 @@ def test_wall_clock_formats_are_zone_free(spark):
                                     ("2024/03/10 12:05:09 AM",), ("2024/03/10 12:05:09 PM",),
                                     ("2024/03/10 11:59:59 PM",), ("2024/02/30 01:00:00 AM",),
                                     ("2024/03/10 13:00:00 PM",), ("yesterday",), (None,)], "t string")
-        got = [r.ts for r in df.select(parse_wall_clock(F.col("t")).alias("ts")).collect()]
+        got = [r.ts for r in df.select(parse_wall_clock("t").alias("ts")).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 2, 30),
