@@ -20,7 +20,7 @@ from emberline.functions.parsing import apply_schema, quote
 from emberline.operators.merge import BROADCAST_BATCH_BYTES, last_write_wins, upsert_patch, upsert_replace
 from emberline.operators.quality import AUDIT_SCHEMA, audit_row, enforce_primary_key
 from emberline.schema import FACT_COLUMNS, KEY, fact_types
-from emberline.sinks import latest_snapshot, replace_table
+from emberline.sinks import latest_snapshot, partition_key, publish_snapshot, replace_table
 from emberline.sources.changes import (
     ARRIVAL_ORDER,
     FEED_TIME_FORMATS,
@@ -52,16 +52,29 @@ def ntz(value) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def fact_partition() -> Column:
+    """How the fact table is partitioned: by incident year. Daily changes concern recent
+    incidents, so an upsert touches the newest years only."""
+    return F.year(F.col("incident_date"))
+
+
+# Row groups of the fact table carry a bloom filter on the incident number, for lookups.
+FACT_WRITE_OPTIONS = {
+    "parquet.bloom.filter.enabled#incident_number": "true",
+    "parquet.bloom.filter.expected.ndv#incident_number": "1000000",
+}
+
+
 def initial_load(raw: DataFrame, fact_root: str,
-                 types: dict[str, T.DataType] | None = None) -> str:
+                 types: dict[str, T.DataType] | None = None) -> int:
     """Type the full export, check the key and publish it as the fact table's next snapshot.
 
     ``raw`` is the export as text (CSV scan or landed Parquet). The key check runs before
-    the write, so a duplicate or NULL ``id`` publishes nothing. Returns the snapshot path.
+    the write, so a duplicate or NULL ``id`` publishes nothing. Returns the snapshot number.
     """
     typed = typed_incidents(spread(raw), types)
     enforce_primary_key(typed, KEY)
-    return replace_table(typed, fact_root)
+    return replace_table(typed, fact_root, fact_partition(), FACT_WRITE_OPTIONS)
 
 
 @dataclass
@@ -140,18 +153,31 @@ def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str =
     if stats.records == 0:
         return audit_row(0, pre_count, pre_count, 0)
 
+    if mode not in ("patch", "replace"):
+        raise ValueError(f"unknown upsert mode {mode!r}")
+    spark = target.sparkSession
     # Materialized once: the merge reads the winners twice and must see the same rows.
     winners = typed_winners(batch, types, key).checkpoint()
     n_winners = winners.count()
     small = stats.bytes <= broadcast_bytes
+
+    # Partitions the merge can change: the winners' new years and the current years of
+    # the rows they match (a correction may move a row to another year). Only these are
+    # read, merged and rewritten; the number of partition keys is bounded by the years.
+    part = fact_partition().alias("__p")
+    batch_keys = winners.select(key)
+    matched_years = (target.select(key, part)
+                     .join(F.broadcast(batch_keys) if small else batch_keys, key, "left_semi")
+                     .select("__p"))
+    touched = {partition_key(r["__p"]) for r in
+               winners.select(part).union(matched_years).distinct().collect()}
+    current = latest_snapshot(spark, fact_root, parts=touched)
     if mode == "patch":
-        merged = upsert_patch(target, winners, key, stats.present, broadcast_batch=small)
-    elif mode == "replace":
-        merged = upsert_replace(target, winners, key, broadcast_batch=small)
+        merged = upsert_patch(current, winners, key, stats.present, broadcast_batch=small)
     else:
-        raise ValueError(f"unknown upsert mode {mode!r}")
-    path = replace_table(merged, fact_root)
-    post_count = target.sparkSession.read.parquet(path).count()
+        merged = upsert_replace(current, winners, key, broadcast_batch=small)
+    publish_snapshot(merged, fact_root, fact_partition(), touched, FACT_WRITE_OPTIONS)
+    post_count = latest_snapshot(spark, fact_root).count()
     # Upserts never delete and keys are unique, so every winner not inserted matched a row.
     keys_updated = n_winners - (post_count - pre_count)
     return audit_row(stats.records, pre_count, post_count, keys_updated)

@@ -1,21 +1,28 @@
 """Publishing tables: snapshots, named full-refresh tables, views and the clustered layout.
 
 Published data lives in shared storage. A table that is rebuilt from itself (the fact
-table after an upsert) is written as a new numbered snapshot directory and becomes
-visible only once Spark has committed it (``_SUCCESS``), so readers always see a whole
-snapshot and a failed write leaves the previous one in place.
+table after an upsert) is published as numbered snapshots. A snapshot is a small manifest
+naming, per partition key (the fact table uses the incident year), the directory holding
+that partition's rows. An upsert writes new directories only for the partitions its batch
+touches and carries the others over by reference, so a daily load rewrites the recent
+years, not the table. The manifest is created last, in one step: readers see the previous
+snapshot or the new one, and a failed write publishes nothing.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SNAPSHOT_PREFIX = "snapshot="
+SNAPSHOTS = "_snapshots"
+PARTS = "parts"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -35,50 +42,111 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_snapshots(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the committed snapshots under ``root``, ascending."""
-    fs, hroot, jvm = _fs(spark, root)
-    if not fs.exists(hroot):
-        return []
-    found = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(SNAPSHOT_PREFIX):]))
-    return sorted(found)
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath, jvm = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def _create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file in one step; fails if it exists, so two writers cannot both
+    commit the same snapshot number."""
+    fs, hpath, _ = _fs(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
 
-def snapshot_path(root: str, number: int) -> str:
-    return f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}{number:06d}"
+def committed_snapshots(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the committed snapshots of the table at ``root``, ascending."""
+    fs, hdir, _ = _fs(spark, f"{root.rstrip('/')}/{SNAPSHOTS}")
+    if not fs.exists(hdir):
+        return []
+    return sorted(int(st.getPath().getName()[:-len(".json")]) for st in fs.listStatus(hdir)
+                  if st.getPath().getName().endswith(".json"))
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Read the newest committed snapshot of a table."""
+def snapshot_manifest(spark: SparkSession, root: str, number: int | None = None) -> dict:
+    """The manifest of a snapshot (the newest by default): its schema and, per partition
+    key, the directory that holds that partition's rows."""
     numbers = committed_snapshots(spark, root)
     if not numbers:
         raise FileNotFoundError(f"no committed snapshot under {root}")
-    return spark.read.parquet(snapshot_path(root, numbers[-1]))
+    number = numbers[-1] if number is None else number
+    return json.loads(_read_text(spark, f"{root.rstrip('/')}/{SNAPSHOTS}/{number:06d}.json"))
 
 
-def replace_table(df: DataFrame, root: str, partition_by: Sequence[str] = (),
-                  sort_within: Sequence[str] = (), options: dict[str, str] | None = None) -> str:
-    """Full refresh: publish ``df`` as the next snapshot of the table at ``root``.
+def latest_snapshot(spark: SparkSession, root: str, parts: Iterable[str] | None = None) -> DataFrame:
+    """Read the newest committed snapshot of a table, or only the named partitions of it.
 
-    ``df`` may read the current snapshot, since the write goes to a new directory. Returns
-    the new snapshot's path.
+    Naming partitions prunes whole directories before any file is opened.
+    """
+    manifest = snapshot_manifest(spark, root)
+    schema = T.StructType.fromJson(manifest["schema"])
+    wanted = None if parts is None else set(parts)
+    dirs = [f"{root.rstrip('/')}/{d}" for k, d in sorted(manifest["parts"].items())
+            if wanted is None or k in wanted]
+    if not dirs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*dirs)
+
+
+def partition_key(value) -> str:
+    """The manifest key of a partition value (NULL has its own key)."""
+    return NULL_PARTITION if value is None else str(value)
+
+
+def publish_snapshot(df: DataFrame, root: str, partition: Column,
+                     replace: Iterable[str] | None = None,
+                     options: dict[str, str] | None = None) -> int:
+    """Publish ``df`` as the next snapshot of the table at ``root``; returns its number.
+
+    Rows are written grouped by the ``partition`` expression, one new directory per
+    partition key. With ``replace`` = None the snapshot is ``df`` alone (a full refresh);
+    otherwise ``df`` holds the complete new rows of the ``replace`` partition keys and every
+    other partition is carried over from the previous snapshot unchanged, without being
+    read or copied. The snapshot becomes visible when its manifest (one small file) is
+    created, so readers see the previous snapshot or the new one, never a mix, and a
+    failed write publishes nothing. ``df`` may read the current snapshot.
     """
     spark = df.sparkSession
+    root = root.rstrip("/")
     numbers = committed_snapshots(spark, root)
-    target = snapshot_path(root, (numbers[-1] + 1) if numbers else 1)
-    out = df
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("error").options(**(options or {}))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return target
+    previous = snapshot_manifest(spark, root) if numbers else {"parts": {}}
+    token = uuid.uuid4().hex
+    out = df.withColumn("__part", partition.cast("string"))
+    (out.write.mode("error").options(**(options or {}))
+     .partitionBy("__part").parquet(f"{root}/{PARTS}/{token}"))
+    fs, hdir, _ = _fs(spark, f"{root}/{PARTS}/{token}")
+    written = {}
+    for st in fs.listStatus(hdir):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("__part="):
+            written[unquote(name[len("__part="):])] = f"{PARTS}/{token}/{name}"
+    dropped = None if replace is None else set(replace)
+    kept = {} if dropped is None else {k: d for k, d in previous["parts"].items() if k not in dropped}
+    manifest = {"schema": json.loads(df.schema.json()), "parts": {**kept, **written}}
+    number = (numbers[-1] + 1) if numbers else 1
+    _create_text(spark, f"{root}/{SNAPSHOTS}/{number:06d}.json", json.dumps(manifest, sort_keys=True))
+    return number
+
+
+def replace_table(df: DataFrame, root: str, partition: Column | None = None,
+                  options: dict[str, str] | None = None) -> int:
+    """Full refresh: publish ``df`` as the next snapshot, replacing every partition."""
+    return publish_snapshot(df, root, F.lit(None) if partition is None else partition,
+                            None, options)
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str,

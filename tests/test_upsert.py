@@ -134,3 +134,26 @@ def test_catch_up_audits_equal_sequential_replay(spark, scratch):
     sequential = {r.run_date: r.asDict() for r in replay_all_runs(spark, changes, root).collect()}
     assert analytic == sequential
     assert [sequential[d]["post_count"] for d in sorted(sequential)] == [4, 5, 6]
+
+
+def test_upsert_rewrites_only_touched_years(spark, scratch):
+    from emberline.sinks import snapshot_manifest
+    root = f"{scratch}/facts"
+    # Made-up fact rows in three years.
+    raw = spark.createDataFrame([("1", "2003/04/04 12:00:00 AM", "B01"), ("2", "2015/01/02 12:00:00 AM", "B02"),
+                                 ("3", "2026/04/20 12:00:00 AM", "B03")],
+                                "ID string, `Incident Date` string, Battalion string")
+    initial_load(raw, root)
+    before = snapshot_manifest(spark, root)["parts"]
+    assert set(before) == {"2003", "2015", "2026"}
+    # One correction in 2026, one id moving from 2015 to 2026, one new 2026 id.
+    batch = [{"id": "3", "battalion": "B33", "incident_date": "2026-04-20T00:00:00.000"},
+             {"id": "2", "battalion": "B02", "incident_date": "2026-04-21T00:00:00.000"},
+             {"id": "4", "incident_date": "2026-04-22T00:00:00.000", "battalion": "B04"}]
+    audit = apply_batch(latest_snapshot(spark, root), feed(spark, batch), root)
+    after = snapshot_manifest(spark, root)["parts"]
+    assert after["2003"] == before["2003"]
+    assert "2015" not in after and after["2026"] != before["2026"]
+    rows = {r.id: (r.battalion, r.incident_date.year) for r in latest_snapshot(spark, root).collect()}
+    assert rows == {"1": ("B01", 2003), "2": ("B02", 2026), "3": ("B33", 2026), "4": ("B04", 2026)}
+    assert (audit["pre_count"], audit["post_count"], audit["keys_updated"]) == (3, 4, 2)
