@@ -133,6 +133,32 @@ def audit_row(records_processed: int, pre_count: int, post_count: int,
     }
 
 
+def upsert_audit(target: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
+    """The audit an upsert of ``batch`` into ``target`` reports, computed without writing.
+
+    A key-only full outer join of the target's keys with the batch's distinct keys gives,
+    in one aggregation, the rows before and after and the batch keys already present.
+    ``inserted`` is the net change and ``updated`` the processed records minus it, so a
+    repeated id counts as an update; ``keys_updated`` is exact.
+    """
+    processed = batch.agg(F.count(F.lit(1)).alias("records_processed"))
+    keys = (target.select(F.col(key).alias("__k"), F.lit(True).alias("__t"))
+            .join(batch.where(F.col(key).isNotNull()).select(F.col(key).alias("__k"))
+                  .distinct().withColumn("__b", F.lit(True)), "__k", "full_outer"))
+    counts = keys.agg(
+        F.count_if(F.col("__t").isNotNull()).alias("pre_count"),
+        F.count(F.lit(1)).alias("post_count"),
+        F.count_if(F.col("__t").isNotNull() & F.col("__b").isNotNull()).alias("keys_updated"))
+    both = processed.unionByName(counts, allowMissingColumns=True).agg(
+        *[F.max(c).alias(c) for c in ("records_processed", "pre_count", "post_count", "keys_updated")])
+    net = F.col("post_count") - F.col("pre_count")
+    return both.select(
+        F.col("records_processed").cast("long"), F.col("pre_count").cast("long"),
+        F.col("post_count").cast("long"), net.cast("long").alias("net_change"),
+        net.cast("long").alias("inserted"), (F.col("records_processed") - net).cast("long").alias("updated"),
+        F.col("keys_updated").cast("long"))
+
+
 def cast_failure_report(text: DataFrame, types: dict[str, T.DataType],
                         formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Per typed column: cells present before typing and, of those, cells NULL after.

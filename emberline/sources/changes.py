@@ -96,3 +96,14 @@ def batch_for_run(changes: DataFrame, logical_date, days: int = 2,
     landed = changes.where(F.col(RUN_DATE) == ld)
     decoded = with_change_time(landed, extra)
     return decoded.where(F.col("data_as_of") >= lookback_cutoff(ld, days))
+
+
+def union_pages(*pages: DataFrame) -> DataFrame:
+    """Concatenate pages, keeping repeats and aligning columns by name (a column missing
+    from a page is NULL there)."""
+    if not pages:
+        raise ValueError("no pages")
+    out = pages[0]
+    for page in pages[1:]:
+        out = out.unionByName(page, allowMissingColumns=True)
+    return out

@@ -68,3 +68,23 @@ def test_step_runtime_change_crosses_buckets(spark):
     from emberline.operators.runs import step_runtime_change
     got = {r.run_id: (r.previous_seconds, r.delta_seconds) for r in step_runtime_change(df).collect()}
     assert got == {"r1": (None, None), "r3": (1.0, 3.0), "r4": (4.0, 2.0), "r5": (None, None)}
+
+
+def test_create_table_is_idempotent_and_typed(spark, scratch):
+    from emberline.schema import fact_schema
+    from emberline.sinks import create_table
+    create_table(spark, "fire_incidents", fact_schema(), f"{scratch}/fire_incidents", database="datasf_test")
+    create_table(spark, "fire_incidents", fact_schema(), f"{scratch}/fire_incidents", database="datasf_test")
+    t = spark.table("datasf_test.fire_incidents")
+    assert t.count() == 0 and t.schema == fact_schema()
+
+
+def test_source_scan_and_page_union(spark, small_tables):
+    from emberline.sources.changes import union_pages
+    from emberline.sources.tables import source_table_scan
+    feed = source_table_scan(spark, small_tables, "incident_changes")
+    a = feed.select("change_id", "record")
+    b = feed.select("change_id", "run_date")
+    both = union_pages(a, b)
+    assert both.count() == 2 * feed.count()
+    assert set(both.columns) == {"change_id", "record", "run_date"}

@@ -157,3 +157,13 @@ def test_upsert_rewrites_only_touched_years(spark, scratch):
     rows = {r.id: (r.battalion, r.incident_date.year) for r in latest_snapshot(spark, root).collect()}
     assert rows == {"1": ("B01", 2003), "2": ("B02", 2026), "3": ("B33", 2026), "4": ("B04", 2026)}
     assert (audit["pre_count"], audit["post_count"], audit["keys_updated"]) == (3, 4, 2)
+
+
+def test_dry_run_audit_equals_applied_audit(spark, scratch):
+    from emberline.operators.quality import upsert_audit
+    root = f"{scratch}/facts"
+    publish_target(spark, root)
+    target = latest_snapshot(spark, root)
+    dry = upsert_audit(target.select("id"), feed(spark, GOLDEN)).first().asDict()
+    applied = apply_batch(target, feed(spark, GOLDEN), root)
+    assert dry == applied
