@@ -223,12 +223,16 @@ def catch_up_audits(target: DataFrame, changes: DataFrame, days: int = 2,
     the same rows as :func:`replay_all_runs` without rewriting the table once per run.
     Raises :class:`BatchRejected` if any run's batch would be rejected.
     """
-    batches = _with_keys(landed_batches(changes, days, extra=[key]))
     known_list = list(known)
     known_sql = "array(" + ", ".join(f"'{k}'" for k in known_list) + ")"
+    # Decode every record once into a narrow (run, id, unknown-keys flag) table; all the
+    # counts below read this instead of parsing the feed's JSON again.
+    batches = (_with_keys(landed_batches(changes, days, extra=[key]))
+               .select(RUN_DATE, key, F.expr(f"size(array_except(__keys, {known_sql})) > 0").alias("__unknown"))
+               .checkpoint())
     bad = batches.agg(
         F.count_if(F.col(key).isNull()).alias("missing"),
-        F.expr(f"count_if(size(array_except(__keys, {known_sql})) > 0)").alias("unknown"),
+        F.count_if("__unknown").alias("unknown"),
     ).first()
     if bad["missing"] or bad["unknown"]:
         raise BatchRejected(f"catch-up rejected: {bad['missing']} record(s) without {key!r}, "
@@ -240,8 +244,9 @@ def catch_up_audits(target: DataFrame, changes: DataFrame, days: int = 2,
     in_target = pairs.select(key).distinct().join(target.select(key), key, "left_semi") \
         .withColumn("__in_target", F.lit(True))
     first_seen = pairs.groupBy(key).agg(F.min(RUN_DATE).alias("__first"))
+    # One row per distinct batch id; read twice below, so materialized once.
     ids = first_seen.join(in_target, key, "left").withColumn(
-        "__in_target", F.coalesce(F.col("__in_target"), F.lit(False)))
+        "__in_target", F.coalesce(F.col("__in_target"), F.lit(False))).checkpoint()
     # A run's id was already in the table if it is a target id or was seen in an earlier run.
     updated = (pairs.join(ids, key)
                .groupBy(RUN_DATE)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.functions.dates import lookback_cutoff
-from emberline.functions.parsing import parse_wall_clock, quote
+from emberline.functions.parsing import parse_wall_clock
 
 RECORD = "record"
 RUN_DATE = "run_date"
@@ -57,10 +57,13 @@ def record_keys(record: Column) -> Column:
 
 def with_fields(df: DataFrame, names: Sequence[str], record: str = RECORD,
                 prefix: str = "") -> DataFrame:
-    """Add the text of the named record keys as columns."""
-    parsed = record_fields(F.col(record), names)
-    picks = [f"__fields.{quote(n)} AS {quote(prefix + n)}" for n in names]
-    return df.withColumn("__fields", parsed).selectExpr("*", *picks).drop("__fields")
+    """Add the text of the named record keys as columns (absent or JSON null: NULL).
+
+    The record is parsed once per row by a ``json_tuple`` generator. Besides being a
+    single parse, the generator is a barrier for predicate pushdown: filters on the fields
+    run on the parsed values instead of being rewritten into repeated parses.
+    """
+    return df.select("*", F.json_tuple(F.col(record), *names).alias(*[prefix + n for n in names]))
 
 
 def feed_time(column: str) -> Column:
