@@ -26,15 +26,25 @@ def run_cutoffs(changes: DataFrame, days: int = 2) -> DataFrame:
     return runs.select(RUN_DATE, cutoff.alias("cutoff"), cutoff_text(cutoff).alias("cutoff_text"))
 
 
-def extract_summary_by_run(batches: DataFrame, days: int = 2, page_size: int = 1000) -> DataFrame:
+def _every_run(runs: DataFrame | None, per_run: DataFrame, zero: list[str]) -> DataFrame:
+    """``per_run`` with a row for every landed run; a run whose batch is empty gets 0."""
+    if runs is None:
+        return per_run
+    return runs.select(RUN_DATE).distinct().join(per_run, RUN_DATE, "left").fillna(0, zero)
+
+
+def extract_summary_by_run(batches: DataFrame, days: int = 2, page_size: int = 1000,
+                           runs: DataFrame | None = None) -> DataFrame:
     """Per run: records, distinct incident numbers, cutoff text and pages read.
 
-    ``batches`` are the landed batches with ``incident_number`` decoded. The distinct
-    count is two-level (run, number) then run, which Spark plans as partial aggregates.
+    ``batches`` are the landed batches with ``incident_number`` decoded; with ``runs``
+    (the landed feed, or its run dates) a run whose batch is empty still gets its row. The
+    distinct count is two-level (run, number) then run, planned as partial aggregates.
     """
     per_run = batches.groupBy(RUN_DATE).agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_distinct(F.col(NUMBER)).alias("unique_incidents"))
+    per_run = _every_run(runs, per_run, ["total_records", "unique_incidents"])
     return per_run.select(
         RUN_DATE,
         F.col("total_records").cast("long"),
@@ -71,17 +81,19 @@ def batch_columns_present(batches: DataFrame) -> DataFrame:
             .withColumn("n_columns", F.size("present_keys").cast("int")))
 
 
-def feed_key_quality(batches: DataFrame, key: str = "id") -> DataFrame:
+def feed_key_quality(batches: DataFrame, key: str = "id", runs: DataFrame | None = None) -> DataFrame:
     """Per run: records, records without an id, distinct ids, ids arriving more than once
-    and the most rows any id has (0 without ids)."""
+    and the most rows any id has (0 without ids). With ``runs``, a run whose batch is
+    empty gets a row of zeros."""
     per_id = batches.groupBy(RUN_DATE, key).agg(F.count(F.lit(1)).alias("__n"))
-    return per_id.groupBy(RUN_DATE).agg(
+    per_run = per_id.groupBy(RUN_DATE).agg(
         F.sum("__n").cast("long").alias("records"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("__n"))), F.lit(0)).cast("long").alias("missing_ids"),
         F.count(F.col(key)).cast("long").alias("distinct_ids"),
         F.count_if(F.col(key).isNotNull() & (F.col("__n") > 1)).cast("long").alias("repeated_ids"),
         F.coalesce(F.max(F.when(F.col(key).isNotNull(), F.col("__n"))), F.lit(0)).cast("long").alias("max_repeats"),
     )
+    return _every_run(runs, per_run, ["records", "missing_ids", "distinct_ids", "repeated_ids", "max_repeats"])
 
 
 def stale_overwrites(batches: DataFrame, key: str = "id") -> DataFrame:

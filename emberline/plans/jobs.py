@@ -291,7 +291,8 @@ def run_lookback_cutoffs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_extract_summaries(spark: SparkSession, tables: str) -> DataFrame:
-    return feed.extract_summary_by_run(landed_batches(changes(spark, tables), extra=["incident_number"]))
+    feed_rows = changes(spark, tables)
+    return feed.extract_summary_by_run(landed_batches(feed_rows, extra=["incident_number"]), runs=feed_rows)
 
 
 def run_distinct_estimates(spark: SparkSession, tables: str) -> DataFrame:
@@ -303,7 +304,8 @@ def run_batch_columns(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_key_quality(spark: SparkSession, tables: str) -> DataFrame:
-    return feed.feed_key_quality(landed_batches(changes(spark, tables), extra=[KEY]))
+    feed_rows = changes(spark, tables)
+    return feed.feed_key_quality(landed_batches(feed_rows, extra=[KEY]), runs=feed_rows)
 
 
 def run_stale_overwrites(spark: SparkSession, tables: str) -> DataFrame:

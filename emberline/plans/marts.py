@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.marts import (
-    count_by_holiday,
+    calendar_flag_filter,
     count_by_time,
-    count_by_weekend,
     mart_order_columns,
     raw_incidents,
 )
@@ -66,11 +65,20 @@ def build_marts(spark: SparkSession, facts: DataFrame, calendar: DataFrame, out:
         status, _ = rec.timed(name, "test", lambda f=failing_rows: _test_result(f()))
         if status != "pass":
             failed.append(name)
-    cal = F.broadcast(calendar)
+    marts: dict[str, DataFrame] = {}
+
+    def on_flag(flag: str):
+        # A holiday or weekend row equals the all-days row of its group, so these marts are
+        # the stored all-days mart restricted to flagged calendar dates: the fact table is
+        # scanned once for all three marts.
+        days = calendar_flag_filter(calendar, flag).select(F.col("date").alias("__flag_date"))
+        return lambda: (marts["agg_count_by_time"]
+                        .join(F.broadcast(days), F.col("incident_date") == F.col("__flag_date"), "left_semi"))
+
     models = {
         "agg_count_by_time": lambda: count_by_time(staging),
-        "agg_count_by_holiday": lambda: count_by_holiday(staging, cal),
-        "agg_count_by_weekend": lambda: count_by_weekend(staging, cal),
+        "agg_count_by_holiday": on_flag("is_holiday"),
+        "agg_count_by_weekend": on_flag("is_weekend"),
     }
     if failed:
         for name in models:
@@ -79,7 +87,6 @@ def build_marts(spark: SparkSession, facts: DataFrame, calendar: DataFrame, out:
             rec.flush(history_path)
         raise KeyViolation(f"staging key tests failed: {failed}")
 
-    marts: dict[str, DataFrame] = {}
     for name, build in models.items():
         def publish(name=name, build=build):
             stored = materialize_table(build(), name, f"{out.rstrip('/')}/{name}",

@@ -228,7 +228,3 @@ def append_new(df: DataFrame, path: str, key: Sequence[str]) -> int:
     if n:
         fresh.write.mode("append").parquet(path)
     return n
-
-
-def new_batch_id() -> str:
-    return uuid.uuid4().hex

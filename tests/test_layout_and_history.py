@@ -88,3 +88,23 @@ def test_source_scan_and_page_union(spark, small_tables):
     both = union_pages(a, b)
     assert both.count() == 2 * feed.count()
     assert set(both.columns) == {"change_id", "record", "run_date"}
+
+
+def test_runs_with_empty_batches_keep_their_row(spark):
+    import json
+
+    from emberline.operators.feed import extract_summary_by_run, feed_key_quality
+    from emberline.sources.changes import landed_batches
+    # Made-up feed: the second run holds only a row older than its lookback.
+    rows = [(0, dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3), 0, 0,
+             json.dumps({"id": "1", "incident_number": "11", "data_as_of": "2024-01-01T00:00:00.000"})),
+            (1, dt.datetime(2024, 1, 9), dt.datetime(2024, 1, 10), 0, 0,
+             json.dumps({"id": "2", "incident_number": "22", "data_as_of": "2024-01-01T00:00:00.000"}))]
+    feed = spark.createDataFrame(rows, "change_id long, run_date timestamp_ntz, fetched_at timestamp_ntz, "
+                                       "page_offset long, position int, record string")
+    summary = {r.run_date.day: (r.total_records, r.unique_incidents, r.batch_count) for r in
+               extract_summary_by_run(landed_batches(feed, extra=["incident_number"]), runs=feed).collect()}
+    assert summary == {2: (1, 1, 1), 9: (0, 0, 1)}
+    quality = {r.run_date.day: tuple(r)[1:] for r in
+               feed_key_quality(landed_batches(feed, extra=["id"]), runs=feed).collect()}
+    assert quality == {2: (1, 0, 1, 0, 1), 9: (0, 0, 0, 0, 0)}
