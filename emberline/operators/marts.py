@@ -61,6 +61,16 @@ def count_by_time(facts: DataFrame, key: str = KEY, date_col: str = DATE_COLUMN,
     return count_by_day(mart_projection(facts, key, date_col, dims), key, date_col, dims)
 
 
+def distinct_incidents_by_time(facts: DataFrame, number_col: str = "incident_number",
+                               date_col: str = DATE_COLUMN,
+                               dims: Sequence[str] = AREA_DIMENSIONS) -> DataFrame:
+    """Distinct incident numbers per incident day and dimensions: an incident with several
+    exposures (records sharing its number) counts once. Spark plans the distinct count as
+    partial aggregates on (group, number), so a hot group is still combined map-side."""
+    return (facts.groupBy(incident_day(F.col(date_col)).alias(date_col), *dims)
+            .agg(F.count_distinct(F.col(number_col)).alias("unique_incidents")))
+
+
 def count_on_flag(facts: DataFrame, calendar: DataFrame, flag: str, key: str = KEY,
                   date_col: str = DATE_COLUMN, dims: Sequence[str] = AREA_DIMENSIONS) -> DataFrame:
     """The all-days mart restricted to calendar dates where ``flag`` holds.

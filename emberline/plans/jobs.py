@@ -173,6 +173,11 @@ def weekend_counts(spark: SparkSession, tables: str) -> DataFrame:
     return marts.count_by_weekend(facts(spark, tables), calendar(spark))
 
 
+def daily_distinct_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct incident numbers per day, battalion, neighborhood and supervisor district."""
+    return marts.distinct_incidents_by_time(facts(spark, tables))
+
+
 def ordered_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Daily counts with their 1-based position in the published order."""
     return marts.mart_order(daily_counts(spark, tables), position="position")

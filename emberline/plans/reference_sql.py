@@ -106,6 +106,11 @@ DAILY_COUNTS_SQL = f"WITH {FACTS_CTE} {_counts('facts')}"
 HOLIDAY_COUNTS_SQL = f"WITH {FACTS_CTE}, {CALENDAR_CTE} {_flag_counts('is_holiday')}"
 WEEKEND_COUNTS_SQL = f"WITH {FACTS_CTE}, {CALENDAR_CTE} {_flag_counts('is_weekend')}"
 
+DAILY_DISTINCT_INCIDENTS_SQL = (
+    f"WITH {FACTS_CTE} SELECT CAST(incident_date AS DATE) AS incident_date, {_DIMS}, "
+    "CAST(count(DISTINCT incident_number) AS BIGINT) AS unique_incidents FROM facts "
+    f"GROUP BY CAST(incident_date AS DATE), {_DIMS}")
+
 ORDERED_DAILY_COUNTS_SQL = (
     f"WITH {FACTS_CTE}, m AS ({_counts('facts')}) SELECT *, CAST(row_number() OVER ("
     "ORDER BY incident_date DESC NULLS FIRST, battalion ASC NULLS LAST, "

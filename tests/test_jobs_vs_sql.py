@@ -26,6 +26,7 @@ PAIRS = [
     (jobs.holiday_counts, sql.HOLIDAY_COUNTS_SQL),
     (jobs.weekend_counts, sql.WEEKEND_COUNTS_SQL),
     (jobs.ordered_daily_counts, sql.ORDERED_DAILY_COUNTS_SQL),
+    (jobs.daily_distinct_incidents, sql.DAILY_DISTINCT_INCIDENTS_SQL),
     (jobs.stored_daily_counts, sql.DAILY_COUNTS_SQL),
     (jobs.published_marts, sql.PUBLISHED_MARTS_SQL),
     (jobs.refreshed_marts, sql.REFRESHED_MARTS_SQL),
