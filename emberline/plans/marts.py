@@ -16,7 +16,13 @@ from emberline.operators.marts import (
 from emberline.operators.quality import KeyViolation, check_not_null, check_unique
 from emberline.plans.history import RunRecorder
 from emberline.schema import KEY
-from emberline.sinks import materialize_table, materialize_view
+from emberline.sinks import (
+    NULL_PARTITION,
+    latest_snapshot,
+    materialize_table,
+    materialize_view,
+    snapshot_manifest,
+)
 
 STAGING = "stg_incidents"
 MARTS = ("agg_count_by_time", "agg_count_by_holiday", "agg_count_by_weekend")
@@ -39,13 +45,15 @@ class MartBuild:
 
 def build_marts(spark: SparkSession, facts: DataFrame, calendar: DataFrame, out: str,
                 history_path: str | None = None, project: str = "incidents",
-                target: str = "prod") -> MartBuild:
+                target: str = "prod", time_mart: DataFrame | None = None) -> MartBuild:
     """Publish the staging view, test its key, then rebuild the three marts in full.
 
     The key tests run before any mart; if one fails the marts are recorded as skipped and
     :class:`KeyViolation` is raised, leaving the previous marts in place. Each mart is
     stored in the published order (date descending, dimensions ascending) as a named
     table under ``out``. Every model and test result goes to the run history.
+    ``time_mart``, when given, is the all-days mart already counted (see
+    :func:`refresh_marts`) and is stored instead of counting the staging view again.
     """
     rec = RunRecorder(spark, target=target)
     views: dict[str, DataFrame] = {}
@@ -76,7 +84,7 @@ def build_marts(spark: SparkSession, facts: DataFrame, calendar: DataFrame, out:
                         .join(F.broadcast(days), F.col("incident_date") == F.col("__flag_date"), "left_semi"))
 
     models = {
-        "agg_count_by_time": lambda: count_by_time(staging),
+        "agg_count_by_time": (lambda: count_by_time(staging)) if time_mart is None else (lambda: time_mart),
         "agg_count_by_holiday": on_flag("is_holiday"),
         "agg_count_by_weekend": on_flag("is_weekend"),
     }
@@ -99,5 +107,31 @@ def build_marts(spark: SparkSession, facts: DataFrame, calendar: DataFrame, out:
     return MartBuild(marts, rec)
 
 
+def refresh_marts(spark: SparkSession, fact_root: str, previous_time_mart: DataFrame | None,
+                  calendar: DataFrame, out: str, history_path: str | None = None,
+                  project: str = "incidents", target: str = "prod") -> MartBuild:
+    """Rebuild the marts after a load, recounting only the fact partitions it rewrote.
+
+    Mart groups are per incident day and the fact table is partitioned by incident year,
+    so rows of years the last snapshot did not rewrite are unchanged: they are carried
+    over from ``previous_time_mart`` (the stored all-days mart of the previous snapshot),
+    and only the rewritten years are counted again. Without a previous mart, or after a
+    full refresh, this is :func:`build_marts` over the whole table. Either way each mart
+    is written whole (full refresh), and the key tests run over the whole staging view.
+    """
+    manifest = snapshot_manifest(spark, fact_root)
+    facts = latest_snapshot(spark, fact_root)
+    changed = manifest.get("replaced")
+    if previous_time_mart is None or changed is None:
+        return build_marts(spark, facts, calendar, out, history_path, project, target)
+    year_key = F.coalesce(F.year("incident_date").cast("string"), F.lit(NULL_PARTITION))
+    carried = previous_time_mart.where(~year_key.isin(list(changed)))
+    recounted = count_by_time(latest_snapshot(spark, fact_root, parts=changed))
+    # Materialized: the new mart replaces the table the carried rows are read from.
+    time_mart = carried.unionByName(recounted).checkpoint()
+    return build_marts(spark, facts, calendar, out, history_path, project, target,
+                       time_mart=time_mart)
+
+
 def _test_result(failing_rows: int) -> tuple[str, int]:
     return ("pass" if failing_rows == 0 else "fail"), failing_rows

@@ -78,8 +78,9 @@ def committed_snapshots(spark: SparkSession, root: str) -> list[int]:
 
 
 def snapshot_manifest(spark: SparkSession, root: str, number: int | None = None) -> dict:
-    """The manifest of a snapshot (the newest by default): its schema and, per partition
-    key, the directory that holds that partition's rows."""
+    """The manifest of a snapshot (the newest by default): its schema, per partition key
+    the directory that holds that partition's rows, and ``replaced``: the partition keys
+    this snapshot rewrote relative to the previous one (None after a full refresh)."""
     numbers = committed_snapshots(spark, root)
     if not numbers:
         raise FileNotFoundError(f"no committed snapshot under {root}")
@@ -136,7 +137,8 @@ def publish_snapshot(df: DataFrame, root: str, partition: Column,
             written[unquote(name[len("__part="):])] = f"{PARTS}/{token}/{name}"
     dropped = None if replace is None else set(replace)
     kept = {} if dropped is None else {k: d for k, d in previous["parts"].items() if k not in dropped}
-    manifest = {"schema": json.loads(df.schema.json()), "parts": {**kept, **written}}
+    manifest = {"schema": json.loads(df.schema.json()), "parts": {**kept, **written},
+                "replaced": None if dropped is None else sorted(dropped | set(written))}
     number = (numbers[-1] + 1) if numbers else 1
     _create_text(spark, f"{root}/{SNAPSHOTS}/{number:06d}.json", json.dumps(manifest, sort_keys=True))
     return number

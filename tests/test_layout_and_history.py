@@ -108,3 +108,19 @@ def test_runs_with_empty_batches_keep_their_row(spark):
     quality = {r.run_date.day: tuple(r)[1:] for r in
                feed_key_quality(landed_batches(feed, extra=["id"]), runs=feed).collect()}
     assert quality == {2: (1, 0, 1, 0, 1), 9: (0, 0, 0, 0, 0)}
+
+
+def test_refresh_after_load_equals_full_rebuild(spark, small_tables, scratch):
+    from emberline.plans.loads import incremental_load
+    from emberline.plans.marts import refresh_marts
+    root = f"{scratch}/facts"
+    initial_load(snapshot_text_scan(spark, jobs.table_path(small_tables, jobs.SNAPSHOT)), root)
+    cal = jobs.calendar(spark)
+    first = build_marts(spark, latest_snapshot(spark, root), cal, f"{scratch}/marts1")
+    previous = spark.read.parquet(f"{scratch}/marts1/agg_count_by_time")
+    feed = jobs.changes(spark, small_tables)
+    incremental_load(spark, feed, root, jobs.first_run_date(feed))
+    refreshed = refresh_marts(spark, root, previous, cal, f"{scratch}/marts2").union()
+    full = build_marts(spark, latest_snapshot(spark, root), cal, f"{scratch}/marts3").union()
+    assert sorted(map(tuple, refreshed.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+    assert first.marts
