@@ -66,10 +66,12 @@ def facts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def changes(spark: SparkSession, tables: str) -> DataFrame:
+    """The landed change feed."""
     return change_feed_scan(spark, table_path(tables, CHANGES))
 
 
 def results(spark: SparkSession, tables: str) -> DataFrame:
+    """The uploaded results of the transformation runs."""
     return spark.read.parquet(table_path(tables, RUN_RESULTS))
 
 
@@ -292,36 +294,44 @@ def feed_rows_in_lookback(spark: SparkSession, tables: str, logical_date=None) -
 # Every landed run ---------------------------------------------------------------------
 
 def run_lookback_cutoffs(spark: SparkSession, tables: str) -> DataFrame:
+    """Each landed run's lookback cutoff and its text form."""
     return feed.run_cutoffs(changes(spark, tables))
 
 
 def run_extract_summaries(spark: SparkSession, tables: str) -> DataFrame:
+    """Records, distinct incidents, cutoff text and pages read of every landed run."""
     feed_rows = changes(spark, tables)
     return feed.extract_summary_by_run(landed_batches(feed_rows, extra=["incident_number"]), runs=feed_rows)
 
 
 def run_distinct_estimates(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct incident numbers of every landed run's batch (HyperLogLog)."""
     return feed.approx_distinct_by_run(landed_batches(changes(spark, tables), extra=["incident_number"]))
 
 
 def run_batch_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """The record keys present in every landed run's batch."""
     return feed.batch_columns_present(landed_batches(changes(spark, tables)))
 
 
 def run_key_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Missing and repeated ids of every landed run's batch."""
     feed_rows = changes(spark, tables)
     return feed.feed_key_quality(landed_batches(feed_rows, extra=[KEY]), runs=feed_rows)
 
 
 def run_stale_overwrites(spark: SparkSession, tables: str) -> DataFrame:
+    """Ids whose last arrival in a run is older than another record of that run."""
     return feed.stale_overwrites(landed_batches(changes(spark, tables), extra=[KEY]))
 
 
 def run_late_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows of every run that the lookback drops, and rows without a usable time."""
     return feed.late_rows_by_run(changes(spark, tables))
 
 
 def missing_run_dates(spark: SparkSession, tables: str) -> DataFrame:
+    """Dates without a landed run between the first and last run, with their gap length."""
     return feed.missed_runs(changes(spark, tables))
 
 
@@ -347,19 +357,23 @@ def snapshot_cast_failures(spark: SparkSession, tables: str) -> DataFrame:
 # Run history ---------------------------------------------------------------------------
 
 def stored_run_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The uploaded results appended to a fresh run history, read back."""
     folder = shared_folder(spark, "run-history")
     return run_history(results(spark, tables), f"{folder}/run_history")
 
 
 def step_runtimes(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs, failures, skips and mean runtime per step."""
     return runs.step_runtime_summary(results(spark, tables))
 
 
 def step_runtime_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Each step run beside the previous run of the same step and target."""
     return runs.step_runtime_change(results(spark, tables))
 
 
 def data_test_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily runs, failures, errors and failing rows of each data test."""
     return runs.test_failure_history(results(spark, tables))
 
 

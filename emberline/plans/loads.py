@@ -1,9 +1,10 @@
 """Load pipelines: the initial full load, the daily incremental upsert and a catch-up.
 
-Each pipeline publishes whole snapshots (see :mod:`emberline.sinks`): a failed check
-raises before anything is written, and a failed write leaves the previous snapshot as
-the table. Only counts, the list of keys present in a batch and the audit row reach the
-driver; rows stay on the executors.
+Each load publishes one new snapshot of the fact table (see :mod:`emberline.sinks`): a
+failed check raises before anything is written, and a failed write leaves the previous
+snapshot as the table. The fact table is partitioned by incident year and a daily load
+rewrites only the years its batch touches. Only counts, per-column presence flags, the
+touched years and the audit row reach the driver; rows stay on the executors.
 """
 
 from __future__ import annotations
@@ -134,9 +135,9 @@ def typed_winners(batch: DataFrame, types: dict[str, T.DataType], key: str = KEY
 def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str = "patch",
                 types: dict[str, T.DataType] | None = None, key: str = KEY,
                 broadcast_bytes: int = BROADCAST_BATCH_BYTES) -> dict[str, int]:
-    """Validate ``batch``, merge its winners into ``target`` and publish the result.
+    """Validate ``batch``, merge its winners into the fact table and publish the result.
 
-    ``mode`` is ``patch`` (existing rows take the batch's present columns) or ``replace``
+    ``target`` is the current snapshot of the table at ``fact_root``. ``mode`` is ``patch`` (existing rows take the batch's present columns) or ``replace``
     (existing rows become the winning record whole). The winners are broadcast when the
     batch's records total at most ``broadcast_bytes`` (the winners are a subset of the
     batch, so this bounds the broadcast); otherwise the merge is a shuffled outer join.
