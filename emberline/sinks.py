@@ -152,10 +152,14 @@ def replace_table(df: DataFrame, root: str, partition: Column | None = None,
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str,
-                 database: str | None = None) -> None:
-    """Idempotently create the namespace and an empty typed Parquet table at ``path``."""
+                 database: str | None = None, database_location: str | None = None) -> None:
+    """Idempotently create the namespace and an empty typed Parquet table at ``path``.
+
+    ``database_location`` places a new namespace in shared storage rather than the
+    session's default warehouse folder."""
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        where = f" LOCATION '{database_location}'" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
         name = f"`{database}`.`{name}`"
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source="parquet", schema=schema)

@@ -73,8 +73,9 @@ def test_step_runtime_change_crosses_buckets(spark):
 def test_create_table_is_idempotent_and_typed(spark, scratch):
     from emberline.schema import fact_schema
     from emberline.sinks import create_table
-    create_table(spark, "fire_incidents", fact_schema(), f"{scratch}/fire_incidents", database="datasf_test")
-    create_table(spark, "fire_incidents", fact_schema(), f"{scratch}/fire_incidents", database="datasf_test")
+    for _ in range(2):
+        create_table(spark, "fire_incidents", fact_schema(), f"{scratch}/fire_incidents",
+                     database="datasf_test", database_location=f"{scratch}/datasf_test.db")
     t = spark.table("datasf_test.fire_incidents")
     assert t.count() == 0 and t.schema == fact_schema()
 
