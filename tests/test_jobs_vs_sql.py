@@ -81,6 +81,33 @@ def test_job_matches_reference_sql(spark, medium_tables, job, reference):
     assert _bag(df.collect()) == _bag(expected)
 
 
+ODD_PAIRS = [
+    (jobs.daily_counts, sql.DAILY_COUNTS_SQL),
+    (jobs.holiday_counts, sql.HOLIDAY_COUNTS_SQL),
+    (jobs.snapshot_cast_failures, sql.SNAPSHOT_CAST_FAILURES_SQL),
+    (jobs.facts_missing_battalion, sql.FACTS_MISSING_BATTALION_SQL),
+    (jobs.run_key_quality, sql.RUN_KEY_QUALITY_SQL),
+    (jobs.run_batch_columns, sql.RUN_BATCH_COLUMNS_SQL),
+    (jobs.catch_up_load_audits, sql.CATCH_UP_LOAD_AUDITS_SQL),
+    (jobs.stored_run_history, sql.STORED_RUN_HISTORY_SQL),
+    (jobs.step_runtime_trend, sql.STEP_RUNTIME_TREND_SQL),
+]
+
+
+@pytest.mark.parametrize("job,reference", ODD_PAIRS, ids=[p[0].__name__ for p in ODD_PAIRS])
+def test_job_matches_reference_sql_on_odd_tables(spark, data_dir, job, reference):
+    """The same agreement on a small copy of the tables with NULLs, repeated rows and
+    repeated keys."""
+    import os
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    df = job(spark, odd)
+    columns, expected = duck_rows(odd, reference)
+    assert df.columns == list(columns)
+    assert _bag(df.collect()) == _bag(expected)
+
+
 def test_distinct_estimates_within_five_percent(spark, medium_tables):
     exact = {r.run_date: r.unique_incidents for r in jobs.run_extract_summaries(spark, medium_tables).collect()}
     for r in jobs.run_distinct_estimates(spark, medium_tables).collect():
