@@ -6,7 +6,6 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from emberline.functions.parsing import parse_wall_clock
 from emberline.operators.merge import upsert_patch

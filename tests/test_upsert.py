@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from emberline.plans.loads import BatchRejected, apply_batch, catch_up_audits, initial_load, replay_all_runs
 from emberline.sinks import committed_snapshots, latest_snapshot
