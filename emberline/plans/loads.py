@@ -71,11 +71,14 @@ def initial_load(raw: DataFrame, fact_root: str,
     """Type the full export, check the key and publish it as the fact table's next snapshot.
 
     ``raw`` is the export as text (CSV scan or landed Parquet). The key check runs before
-    the write, so a duplicate or NULL ``id`` publishes nothing. Returns the snapshot number.
+    the write, so a duplicate or NULL ``id`` publishes nothing. Rows are clustered by
+    incident date (then id) before the write, so each year directory holds few,
+    date-ordered files. Returns the snapshot number.
     """
     typed = typed_incidents(spread(raw), types)
     enforce_primary_key(typed, KEY)
-    return replace_table(typed, fact_root, fact_partition(), FACT_WRITE_OPTIONS)
+    return replace_table(typed, fact_root, fact_partition(), FACT_WRITE_OPTIONS,
+                         cluster_by=("incident_date", KEY))
 
 
 @dataclass

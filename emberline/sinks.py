@@ -110,7 +110,8 @@ def partition_key(value) -> str:
 
 def publish_snapshot(df: DataFrame, root: str, partition: Column,
                      replace: Iterable[str] | None = None,
-                     options: dict[str, str] | None = None) -> int:
+                     options: dict[str, str] | None = None,
+                     cluster_by: Sequence[str] = ()) -> int:
     """Publish ``df`` as the next snapshot of the table at ``root``; returns its number.
 
     Rows are written grouped by the ``partition`` expression, one new directory per
@@ -120,6 +121,11 @@ def publish_snapshot(df: DataFrame, root: str, partition: Column,
     read or copied. The snapshot becomes visible when its manifest (one small file) is
     created, so readers see the previous snapshot or the new one, never a mix, and a
     failed write publishes nothing. ``df`` may read the current snapshot.
+
+    ``cluster_by`` range-partitions the rows on those columns first and sorts each task's
+    rows by them, so each task writes few partition directories and files are ordered for
+    min/max skipping; end the list with a unique column so that even a single hot value
+    spreads over many tasks.
     """
     spark = df.sparkSession
     root = root.rstrip("/")
@@ -127,6 +133,8 @@ def publish_snapshot(df: DataFrame, root: str, partition: Column,
     previous = snapshot_manifest(spark, root) if numbers else {"parts": {}}
     token = uuid.uuid4().hex
     out = df.withColumn("__part", partition.cast("string"))
+    if cluster_by:
+        out = out.repartitionByRange(*cluster_by).sortWithinPartitions("__part", *cluster_by)
     (out.write.mode("error").options(**(options or {}))
      .partitionBy("__part").parquet(f"{root}/{PARTS}/{token}"))
     fs, hdir, _ = _fs(spark, f"{root}/{PARTS}/{token}")
@@ -145,10 +153,10 @@ def publish_snapshot(df: DataFrame, root: str, partition: Column,
 
 
 def replace_table(df: DataFrame, root: str, partition: Column | None = None,
-                  options: dict[str, str] | None = None) -> int:
+                  options: dict[str, str] | None = None, cluster_by: Sequence[str] = ()) -> int:
     """Full refresh: publish ``df`` as the next snapshot, replacing every partition."""
     return publish_snapshot(df, root, F.lit(None) if partition is None else partition,
-                            None, options)
+                            None, options, cluster_by)
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str,
