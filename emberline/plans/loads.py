@@ -21,7 +21,7 @@ from emberline.functions.parsing import apply_schema, quote
 from emberline.operators.merge import BROADCAST_BATCH_BYTES, last_write_wins, upsert_patch, upsert_replace
 from emberline.operators.quality import AUDIT_SCHEMA, audit_row, enforce_primary_key
 from emberline.schema import FACT_COLUMNS, KEY, fact_types
-from emberline.sinks import latest_snapshot, partition_key, publish_snapshot, replace_table
+from emberline.sinks import latest_snapshot, publish_snapshot, replace_table, snapshot_manifest
 from emberline.sources.changes import (
     ARRIVAL_ORDER,
     FEED_TIME_FORMATS,
@@ -53,10 +53,32 @@ def ntz(value) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def fact_partition() -> Column:
-    """How the fact table is partitioned: by incident year. Daily changes concern recent
-    incidents, so an upsert touches the newest years only."""
-    return F.year(F.col("incident_date"))
+MAX_BUCKETS = 256
+ROWS_PER_BUCKET_SPLIT = 64
+
+
+def fact_buckets(raw: DataFrame) -> int:
+    """How many id-hash buckets each year of the fact table is cut into, chosen once at the
+    initial load from the export's size (its input splits): 1 for small tables, up to
+    ``MAX_BUCKETS`` for very large ones. It is stored with the table, so every later
+    snapshot partitions the same way."""
+    return max(1, min(MAX_BUCKETS, raw.rdd.getNumPartitions() // ROWS_PER_BUCKET_SPLIT))
+
+
+def fact_partition(buckets: int = 1) -> Column:
+    """How the fact table is partitioned: by incident year and, for large tables, by a hash
+    bucket of the id within the year. Daily changes concern mostly recent incidents; a
+    late correction to an old incident rewrites one bucket of its year, not the year."""
+    year = F.coalesce(F.year(F.col("incident_date")).cast("string"), F.lit("none"))
+    if buckets <= 1:
+        return year
+    bucket = F.lpad(F.pmod(F.xxhash64(F.col(KEY)), F.lit(buckets)).cast("string"), 3, "0")
+    return F.concat_ws("-", year, bucket)
+
+
+def partition_year(key: str) -> str:
+    """The year part of a fact partition key."""
+    return key.split("-")[0]
 
 
 # Row groups of the fact table carry a bloom filter on the incident number, for lookups.
@@ -75,10 +97,11 @@ def initial_load(raw: DataFrame, fact_root: str,
     incident date (then id) before the write, so each year directory holds few,
     date-ordered files. Returns the snapshot number.
     """
+    buckets = fact_buckets(raw)
     typed = typed_incidents(spread(raw), types)
     enforce_primary_key(typed, KEY)
-    return replace_table(typed, fact_root, fact_partition(), FACT_WRITE_OPTIONS,
-                         cluster_by=("incident_date", KEY))
+    return replace_table(typed, fact_root, fact_partition(buckets), FACT_WRITE_OPTIONS,
+                         cluster_by=("incident_date", KEY), properties={"buckets": buckets})
 
 
 @dataclass
@@ -165,22 +188,22 @@ def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str =
     n_winners = winners.count()
     small = stats.bytes <= broadcast_bytes
 
-    # Partitions the merge can change: the winners' new years and the current years of
-    # the rows they match (a correction may move a row to another year). Only these are
-    # read, merged and rewritten; the number of partition keys is bounded by the years.
-    part = fact_partition().alias("__p")
+    # Partitions the merge can change: the winners' new partitions and the current
+    # partitions of the rows they match (a correction may move a row to another year).
+    # Only these are read, merged and rewritten; their number is bounded by years x buckets.
+    buckets = int(snapshot_manifest(spark, fact_root).get("properties", {}).get("buckets", 1))
+    part = fact_partition(buckets).alias("__p")
     batch_keys = winners.select(key)
     matched_years = (target.select(key, part)
                      .join(F.broadcast(batch_keys) if small else batch_keys, key, "left_semi")
                      .select("__p"))
-    touched = {partition_key(r["__p"]) for r in
-               winners.select(part).union(matched_years).distinct().collect()}
+    touched = {r["__p"] for r in winners.select(part).union(matched_years).distinct().collect()}
     current = latest_snapshot(spark, fact_root, parts=touched)
     if mode == "patch":
         merged = upsert_patch(current, winners, key, stats.present, broadcast_batch=small)
     else:
         merged = upsert_replace(current, winners, key, broadcast_batch=small)
-    publish_snapshot(merged, fact_root, fact_partition(), touched, FACT_WRITE_OPTIONS)
+    publish_snapshot(merged, fact_root, fact_partition(buckets), touched, FACT_WRITE_OPTIONS)
     post_count = latest_snapshot(spark, fact_root).count()
     # Upserts never delete and keys are unique, so every winner not inserted matched a row.
     keys_updated = n_winners - (post_count - pre_count)

@@ -16,8 +16,8 @@ from emberline.operators.marts import (
 from emberline.operators.quality import KeyViolation, check_not_null, check_unique
 from emberline.plans.history import RunRecorder
 from emberline.schema import KEY
+from emberline.plans.loads import partition_year
 from emberline.sinks import (
-    NULL_PARTITION,
     latest_snapshot,
     materialize_table,
     materialize_view,
@@ -112,8 +112,8 @@ def refresh_marts(spark: SparkSession, fact_root: str, previous_time_mart: DataF
                   project: str = "incidents", target: str = "prod") -> MartBuild:
     """Rebuild the marts after a load, recounting only the fact partitions it rewrote.
 
-    Mart groups are per incident day and the fact table is partitioned by incident year,
-    so rows of years the last snapshot did not rewrite are unchanged: they are carried
+    Mart groups are per incident day and the fact table is partitioned by incident year
+    (and id bucket), so rows of years the last snapshot did not rewrite are unchanged: they are carried
     over from ``previous_time_mart`` (the stored all-days mart of the previous snapshot),
     and only the rewritten years are counted again. Without a previous mart, or after a
     full refresh, this is :func:`build_marts` over the whole table. Either way each mart
@@ -124,9 +124,13 @@ def refresh_marts(spark: SparkSession, fact_root: str, previous_time_mart: DataF
     changed = manifest.get("replaced")
     if previous_time_mart is None or changed is None:
         return build_marts(spark, facts, calendar, out, history_path, project, target)
-    year_key = F.coalesce(F.year("incident_date").cast("string"), F.lit(NULL_PARTITION))
-    carried = previous_time_mart.where(~year_key.isin(list(changed)))
-    recounted = count_by_time(latest_snapshot(spark, fact_root, parts=changed))
+    # Mart rows are per day, and a day's rows may sit in every bucket of its year, so a
+    # changed bucket means recounting its whole year.
+    years = sorted({partition_year(k) for k in changed})
+    year_key = F.coalesce(F.year("incident_date").cast("string"), F.lit("none"))
+    carried = previous_time_mart.where(~year_key.isin(years))
+    parts = [k for k in manifest["parts"] if partition_year(k) in years]
+    recounted = count_by_time(latest_snapshot(spark, fact_root, parts=parts))
     # Materialized: the new mart replaces the table the carried rows are read from.
     time_mart = carried.unionByName(recounted).checkpoint()
     return build_marts(spark, facts, calendar, out, history_path, project, target,

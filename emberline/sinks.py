@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 SNAPSHOTS = "_snapshots"
 PARTS = "parts"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -103,15 +102,11 @@ def latest_snapshot(spark: SparkSession, root: str, parts: Iterable[str] | None
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*dirs)
 
 
-def partition_key(value) -> str:
-    """The manifest key of a partition value (NULL has its own key)."""
-    return NULL_PARTITION if value is None else str(value)
-
-
 def publish_snapshot(df: DataFrame, root: str, partition: Column,
                      replace: Iterable[str] | None = None,
                      options: dict[str, str] | None = None,
-                     cluster_by: Sequence[str] = ()) -> int:
+                     cluster_by: Sequence[str] = (),
+                     properties: dict | None = None) -> int:
     """Publish ``df`` as the next snapshot of the table at ``root``; returns its number.
 
     Rows are written grouped by the ``partition`` expression, one new directory per
@@ -122,7 +117,8 @@ def publish_snapshot(df: DataFrame, root: str, partition: Column,
     created, so readers see the previous snapshot or the new one, never a mix, and a
     failed write publishes nothing. ``df`` may read the current snapshot.
 
-    ``cluster_by`` range-partitions the rows on those columns first and sorts each task's
+    ``properties`` are stored in the manifest (a full refresh sets them; later snapshots
+    carry them over unless given). ``cluster_by`` range-partitions the rows on those columns first and sorts each task's
     rows by them, so each task writes few partition directories and files are ordered for
     min/max skipping; end the list with a unique column so that even a single hot value
     spreads over many tasks.
@@ -145,18 +141,21 @@ def publish_snapshot(df: DataFrame, root: str, partition: Column,
             written[unquote(name[len("__part="):])] = f"{PARTS}/{token}/{name}"
     dropped = None if replace is None else set(replace)
     kept = {} if dropped is None else {k: d for k, d in previous["parts"].items() if k not in dropped}
+    carried = previous.get("properties", {}) if dropped is not None else {}
     manifest = {"schema": json.loads(df.schema.json()), "parts": {**kept, **written},
-                "replaced": None if dropped is None else sorted(dropped | set(written))}
+                "replaced": None if dropped is None else sorted(dropped | set(written)),
+                "properties": {**carried, **(properties or {})}}
     number = (numbers[-1] + 1) if numbers else 1
     _create_text(spark, f"{root}/{SNAPSHOTS}/{number:06d}.json", json.dumps(manifest, sort_keys=True))
     return number
 
 
 def replace_table(df: DataFrame, root: str, partition: Column | None = None,
-                  options: dict[str, str] | None = None, cluster_by: Sequence[str] = ()) -> int:
+                  options: dict[str, str] | None = None, cluster_by: Sequence[str] = (),
+                  properties: dict | None = None) -> int:
     """Full refresh: publish ``df`` as the next snapshot, replacing every partition."""
     return publish_snapshot(df, root, F.lit(None) if partition is None else partition,
-                            None, options, cluster_by)
+                            None, options, cluster_by, properties)
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str,

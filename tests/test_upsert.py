@@ -145,6 +145,7 @@ def test_upsert_rewrites_only_touched_years(spark, scratch):
     initial_load(raw, root)
     before = snapshot_manifest(spark, root)["parts"]
     assert set(before) == {"2003", "2015", "2026"}
+    assert snapshot_manifest(spark, root)["properties"] == {"buckets": 1}
     # One correction in 2026, one id moving from 2015 to 2026, one new 2026 id.
     batch = [{"id": "3", "battalion": "B33", "incident_date": "2026-04-20T00:00:00.000"},
              {"id": "2", "battalion": "B02", "incident_date": "2026-04-21T00:00:00.000"},
@@ -166,3 +167,21 @@ def test_dry_run_audit_equals_applied_audit(spark, scratch):
     dry = upsert_audit(target.select("id"), feed(spark, GOLDEN)).first().asDict()
     applied = apply_batch(target, feed(spark, GOLDEN), root)
     assert dry == applied
+
+
+def test_large_tables_rewrite_one_bucket_of_an_old_year(spark, scratch):
+    from emberline.sinks import snapshot_manifest
+    root = f"{scratch}/facts"
+    # Made-up export of 400 incidents over two years, landed as many splits (a large table).
+    rows = [(str(i), f"{2003 + i % 2}/04/04 12:00:00 AM", "B01") for i in range(400)]
+    raw = spark.createDataFrame(rows, "ID string, `Incident Date` string, Battalion string").repartition(256)
+    initial_load(raw, root)
+    before = snapshot_manifest(spark, root)
+    assert before["properties"] == {"buckets": 4}
+    assert len(before["parts"]) == 8
+    audit = apply_batch(latest_snapshot(spark, root), feed(spark, [{"id": "10", "battalion": "B10"}]), root)
+    after = snapshot_manifest(spark, root)
+    changed = sorted(k for k in after["parts"] if after["parts"][k] != before["parts"][k])
+    assert len(changed) == 1 and changed[0].startswith("2003-")
+    assert latest_snapshot(spark, root).where("id = '10'").first().battalion == "B10"
+    assert (audit["pre_count"], audit["post_count"], audit["keys_updated"]) == (400, 400, 1)
