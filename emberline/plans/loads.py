@@ -81,11 +81,10 @@ def partition_year(key: str) -> str:
     return key.split("-")[0]
 
 
-# Row groups of the fact table carry a bloom filter on the incident number, for lookups.
-FACT_WRITE_OPTIONS = {
-    "parquet.bloom.filter.enabled#incident_number": "true",
-    "parquet.bloom.filter.expected.ndv#incident_number": "1000000",
-}
+# Write options of the fact table. No bloom filter: rows are clustered by incident date,
+# and incident numbers grow with time, so row-group min/max statistics already skip most
+# of the table for a number lookup; `sinks.clustered_layout` adds a filter for lookups.
+FACT_WRITE_OPTIONS: dict[str, str] = {}
 
 
 def initial_load(raw: DataFrame, fact_root: str,
@@ -194,7 +193,10 @@ def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str =
     buckets = int(snapshot_manifest(spark, fact_root).get("properties", {}).get("buckets", 1))
     part = fact_partition(buckets).alias("__p")
     batch_keys = winners.select(key)
-    matched_years = (target.select(key, part)
+    # A stored row's partition is the directory it is read from, so finding the matched
+    # rows' partitions reads only the id column of the table.
+    stored_part = F.regexp_extract(F.input_file_name(), "__part=([^/]+)/", 1).alias("__p")
+    matched_years = (latest_snapshot(spark, fact_root).select(key, stored_part)
                      .join(F.broadcast(batch_keys) if small else batch_keys, key, "left_semi")
                      .select("__p"))
     touched = {r["__p"] for r in winners.select(part).union(matched_years).distinct().collect()}

@@ -198,7 +198,8 @@ def clustered_layout(df: DataFrame, path: str, date_col: str, lookup_col: str,
     (laid.repartition(year_col).sortWithinPartitions(date_col)
      .write.mode("error")
      .option(f"parquet.bloom.filter.enabled#{lookup_col}", "true")
-     .option(f"parquet.bloom.filter.expected.ndv#{lookup_col}", "1000000")
+     .option("parquet.bloom.filter.adaptive.enabled", "true")
+     .option("parquet.bloom.filter.candidates.number", "8")
      .partitionBy(year_col).parquet(path))
     return path
 
