@@ -51,3 +51,28 @@ def test_broadcast_upsert_never_shuffles_fact_rows(spark):
     assert not any("Exchange" in line for line in lines[join + 1:scan]), plan
     merged = {r.id: r.battalion for r in upsert_patch(facts, winners, "id", ["battalion"]).collect()}
     assert len(merged) == 1001 and merged["5"] == "B09" and merged["2000"] == "B02" and merged["7"] == "B01"
+
+
+def test_global_position_matches_a_python_sort(spark):
+    import random
+
+    from emberline.operators.marts import mart_order
+    rng = random.Random(7)
+    # Made-up distinct groups, with NULL dates and NULL dimensions, spread over partitions.
+    groups = set()
+    while len(groups) < 3000:
+        day = None if rng.random() < 0.05 else dt.date(2000, 1, 1) + dt.timedelta(days=rng.randrange(9000))
+        dims = tuple(None if rng.random() < 0.1 else f"{rng.choice('AaBb')}{rng.randrange(12)}" for _ in range(3))
+        groups.add((day, *dims))
+    rows = [(*g, 1) for g in groups]
+    df = spark.createDataFrame(rows, "incident_date date, battalion string, neighborhood_district string, "
+                                     "supervisor_district string, incident_count long").repartition(13)
+    got = {tuple(r)[:4]: r.position for r in mart_order(df, position="position").collect()}
+
+    def key(g):
+        day, *dims = g
+        date_key = (0, 0) if day is None else (1, -day.toordinal())
+        return (date_key, *[(1, "") if d is None else (0, d) for d in dims])
+
+    expected = {g: i + 1 for i, g in enumerate(sorted(groups, key=key))}
+    assert got == expected
