@@ -49,3 +49,11 @@ def test_extract_summary_of_empty_batch(spark):
     row = extract_summary(empty, lookback_cutoff(ntz("2024-01-30 00:00:00"))).first()
     assert (row.total_records, row.unique_incidents, row.extract_date, row.batch_count) == (
         0, 0, "2024-01-28T00:00:00.000000", 1)
+
+
+def test_missed_runs_gap_lengths(spark):
+    from emberline.operators.feed import missed_runs
+    landed = [dt.datetime(2024, 1, d) for d in (1, 2, 4, 8, 8, 9)]
+    feed = spark.createDataFrame([(i, d) for i, d in enumerate(landed)], "change_id long, run_date timestamp_ntz")
+    got = {r.missing_date.day: r.gap_days for r in missed_runs(feed).collect()}
+    assert got == {3: 1, 5: 3, 6: 3, 7: 3}
