@@ -76,3 +76,22 @@ def test_global_position_matches_a_python_sort(spark):
 
     expected = {g: i + 1 for i, g in enumerate(sorted(groups, key=key))}
     assert got == expected
+
+
+def test_last_write_wins_matches_python(spark):
+    import random
+
+    from emberline.operators.merge import last_write_wins
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    # Made-up arrivals with repeated ids, NULL ids and ties on fetch time and page.
+    rows = [(rng.choice([None, *[str(i) for i in range(40)]]), base + dt.timedelta(hours=rng.randrange(3)),
+             rng.randrange(3) * 1000, rng.randrange(5), n) for n in range(600)]
+    df = spark.createDataFrame(rows, "id string, fetched_at timestamp_ntz, page_offset long, position int, change_id long")
+    order = ("fetched_at", "page_offset", "position", "change_id")
+    got = {r.id: r.change_id for r in last_write_wins(df, "id", order, values=["change_id"]).collect()}
+    expected = {}
+    for r in rows:
+        if r[0] is not None and (r[0] not in expected or r[1:] > expected[r[0]][1:]):
+            expected[r[0]] = r
+    assert got == {k: v[4] for k, v in expected.items()}
