@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emberline.functions.parsing import apply_schema, quote
+from emberline.functions.parsing import apply_schema, quote, typed_sql
 from emberline.operators.merge import BROADCAST_BATCH_BYTES, last_write_wins, upsert_patch, upsert_replace
 from emberline.operators.quality import AUDIT_SCHEMA, audit_row, enforce_primary_key
 from emberline.schema import FACT_COLUMNS, KEY, fact_types
@@ -303,3 +303,53 @@ def catch_up_audits(target: DataFrame, changes: DataFrame, days: int = 2,
         F.col("keys_updated").cast("long"),
     )
     return out
+
+
+def catch_up_table(target: DataFrame, changes: DataFrame, days: int = 2,
+                   types: dict[str, T.DataType] | None = None, key: str = KEY,
+                   order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """The fact table after patch-applying every landed run in order, in one pass.
+
+    After sequential patch upserts, a cell (id, column) holds the value of the latest run
+    that carried the id and had the column present, taken from that run's winning record
+    (NULL if the winner lacks it); cells no run touched keep the target's value. So: one
+    winner per (run, id) (an aggregation), the runs' present keys (bounded by the schema
+    width), one candidate per winner and present key, and the latest candidate per
+    (id, column). No id's history is gathered in one place and the table is written once
+    instead of once per run. Raises :class:`BatchRejected` as a catch-up would.
+    """
+    types = types or fact_types()
+    known_sql = "array(" + ", ".join(f"'{k}'" for k in types) + ")"
+    batches = _with_keys(landed_batches(changes, days, extra=[key]))
+    bad = batches.agg(
+        F.count_if(F.col(key).isNull()).alias("missing"),
+        F.expr(f"count_if(size(array_except(__keys, {known_sql})) > 0)").alias("unknown"),
+    ).first()
+    if bad["missing"] or bad["unknown"]:
+        raise BatchRejected(f"catch-up rejected: {bad['missing']} record(s) without {key!r}, "
+                            f"{bad['unknown']} record(s) with unknown keys")
+    winners = (batches.groupBy(RUN_DATE, key)
+               .agg(F.max_by(F.col(RECORD), arrival_struct(order)).alias(RECORD)))
+    present = batches.select(RUN_DATE, F.explode("__keys").alias("__k")).distinct()
+    candidates = (winners.join(F.broadcast(present), RUN_DATE)
+                  .where(F.col("__k") != F.lit(key))
+                  .select(key, "__k", RUN_DATE,
+                          F.element_at(F.from_json(F.col(RECORD), "map<string,string>"), F.col("__k"))
+                          .alias("__v")))
+    latest = candidates.groupBy(key, "__k").agg(
+        F.max_by(F.struct(F.col("__v").alias("v")), F.col(RUN_DATE)).alias("__cell"))
+    columns = [c for c in types if c != key]
+    wide = latest.groupBy(key).pivot("__k", columns).agg(F.first("__cell"))
+    t = target.withColumn("__in_target", F.lit(True)).alias("t")
+    w = wide.alias("w")
+    picks = [f"coalesce(t.{quote(key)}, w.{quote(key)}) AS {quote(key)}"]
+    for c in columns:
+        q = quote(c)
+        fresh = typed_sql(f"w.{q}.v", types[c], FEED_TIME_FORMATS)
+        picks.append(f"CASE WHEN w.{q} IS NOT NULL THEN {fresh} ELSE t.{q} END AS {q}")
+    merged = t.join(w, F.col(f"t.{key}") == F.col(f"w.{key}"), "full_outer").selectExpr(*picks)
+    return merged.select(*target.columns)
+
+
+def arrival_struct(order: Sequence[str]) -> Column:
+    return F.struct(*[F.col(c) for c in order])

@@ -130,8 +130,11 @@ def test_catch_up_audits_equal_sequential_replay(spark, scratch):
     publish_target(spark, root)
     target = latest_snapshot(spark, root)
     analytic = {r.run_date: r.asDict() for r in catch_up_audits(target.select("id"), changes).collect()}
+    from emberline.plans.loads import catch_up_table
+    one_pass = sorted(map(tuple, catch_up_table(target, changes).collect()), key=repr)
     sequential = {r.run_date: r.asDict() for r in replay_all_runs(spark, changes, root).collect()}
     assert analytic == sequential
+    assert one_pass == sorted(map(tuple, latest_snapshot(spark, root).collect()), key=repr)
     assert [sequential[d]["post_count"] for d in sorted(sequential)] == [4, 5, 6]
 
 
@@ -185,3 +188,21 @@ def test_large_tables_rewrite_one_bucket_of_an_old_year(spark, scratch):
     assert len(changed) == 1 and changed[0].startswith("2003-")
     assert latest_snapshot(spark, root).where("id = '10'").first().battalion == "B10"
     assert (audit["pre_count"], audit["post_count"], audit["keys_updated"]) == (400, 400, 1)
+
+
+def test_catch_up_table_equals_sequential_replay(spark, small_tables, scratch):
+    from pyspark.sql import functions as F
+
+    from emberline.plans import jobs
+    from emberline.plans.loads import catch_up_table
+    from emberline.sources.snapshot import snapshot_text_scan
+    feed = jobs.changes(spark, small_tables)
+    first_runs = [r[0] for r in feed.select("run_date").distinct().orderBy("run_date").limit(6).collect()]
+    some = feed.where(F.col("run_date").isin(first_runs))
+    root = f"{scratch}/facts"
+    initial_load(snapshot_text_scan(spark, jobs.table_path(small_tables, jobs.SNAPSHOT)), root)
+    target = latest_snapshot(spark, root)
+    one_pass = catch_up_table(target, some).collect()
+    replay_all_runs(spark, some, root)
+    sequential = latest_snapshot(spark, root).collect()
+    assert sorted(map(tuple, one_pass), key=repr) == sorted(map(tuple, sequential), key=repr)
