@@ -33,6 +33,7 @@ from emberline.plans.calendar import DEFAULT_END, DEFAULT_START, calendar_table
 from emberline.plans.history import run_history
 from emberline.plans.loads import (
     catch_up_audits,
+    catch_up_table,
     incremental_load,
     initial_load,
     ntz,
@@ -381,3 +382,9 @@ def initial_fact_table(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the typed fact table from the export (key checked first) and read it back."""
     folder = shared_folder(spark, "initial-load")
     return latest_snapshot(spark, _published_facts(spark, tables, folder))
+
+
+def caught_up_facts(spark: SparkSession, tables: str) -> DataFrame:
+    """The fact table after applying every landed run in order (patch upserts), computed
+    in one pass over the export and the feed."""
+    return catch_up_table(facts(spark, tables), changes(spark, tables))
