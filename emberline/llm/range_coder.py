@@ -16,12 +16,13 @@ import numpy as np
 #: Most lanes of a block, and fewest ids in a lane.
 LANES, LEAST_IDS = 4096, 64
 _MAGIC = 0x31424354
-_PARTS = 256  # shares of the three predictions in whole parts
-_MOST = 1 << 24  # of all frequencies; times _PARTS this is the least range
+_PART_BITS = 8  # the three predictions share the range in so many bits,
+_LEAST_BITS = 18  # and the frequencies in at least so many
+_PARTS = 1 << _PART_BITS
 _LEAST_RANGE = np.uint64(1 << 32)
 _TOP = np.uint64(1 << 48)
 _DIGIT = np.uint64(16)
-_REFRESH = 8
+_REFRESH = 16
 _SLOTS = 1 << 18
 _TRUST = 8
 
@@ -31,10 +32,12 @@ class _Model:
 
     def __init__(self, lanes: int, size: int):
         self.size = size
-        self.after_two = np.full(_SLOTS, size, dtype=np.int64)
-        self.after_one = np.full(size + 1, size, dtype=np.int64)
-        self.trust_two = np.zeros(_SLOTS, dtype=np.int64)
-        self.trust_one = np.zeros(size + 1, dtype=np.int64)
+        self.bits = max(_LEAST_BITS, size.bit_length() + 1)
+        self.shift = np.uint64(self.bits + _PART_BITS)
+        self.after_two = np.full(_SLOTS, size, dtype=np.int32)
+        self.after_one = np.full(size + 1, size, dtype=np.int32)
+        self.trust_two = np.zeros(_SLOTS, dtype=np.int8)
+        self.trust_one = np.zeros(size + 1, dtype=np.int8)
         self.true = np.ones((_TRUST * _TRUST, 3), dtype=np.int64)
         self.counts = np.ones(size, dtype=np.int64)
         self.last = self.before = np.full(lanes, size, dtype=np.int64)
@@ -43,53 +46,59 @@ class _Model:
         self._sum()
 
     def _sum(self) -> None:
-        self.sums = np.concatenate([[0], np.cumsum(self.counts)])
-        self.total = int(self.sums[-1])
+        """Scale the frequencies' sums to a power of two, with a share for every id."""
+        sums = np.concatenate([[0], np.cumsum(self.counts)])
+        spare = (1 << self.bits) - self.size
+        self.sums = (sums * (spare / sums[-1])).astype(np.int64) + np.arange(self.size + 1)
+        self.sums[-1] = 1 << self.bits
+        self.owners = None
 
     def predict(self, lanes: int) -> None:
         """Look up the predictions for the first `lanes` lanes, and the parts that each one gets."""
         last, before = self.last[:lanes], self.before[:lanes]
-        self.slot = (before * 40503 + last * 2654435761 >> 7) % _SLOTS
+        self.slot = (before * 40503 + last * 2654435761 >> 7) & (_SLOTS - 1)
         self.last_now = last
         self.two, self.one = self.after_two[self.slot], self.after_one[last]
-        self.state = self.trust_two[self.slot] * _TRUST + self.trust_one[last]
+        self.now_two, self.now_one = self.trust_two[self.slot], self.trust_one[last]
+        self.state = self.now_two.astype(np.int64) * _TRUST + self.now_one
         hits = self.true * (_PARTS - 3) // self.true.sum(1, keepdims=True) + 1
         self.part_two, self.part_one = hits[self.state, 0], hits[self.state, 1]
 
     def intervals(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of each id's share of the range; both out of _PARTS * total."""
+        """Start and width of each id's share of the range, out of 2 ** shift."""
         known = self.part_two + self.part_one
         rest = _PARTS - known
-        start = known * self.total + rest * self.sums[ids]
-        width = rest * self.counts_now(ids)
-        by_one, by_two = ids == self.one, ids == self.two
-        start = np.where(by_two, 0, np.where(by_one, self.part_two * self.total, start))
-        width = np.where(by_two, self.part_two, np.where(by_one, self.part_one, 0)) * self.total + np.where(by_two | by_one, 0, width)
-        return start, width
-
-    def counts_now(self, ids: np.ndarray) -> np.ndarray:
-        return self.sums[ids + 1] - self.sums[ids]
+        begin = self.sums[ids]
+        start = (known << self.bits) + rest * begin
+        width = rest * (self.sums[ids + 1] - begin)
+        rows = np.flatnonzero(ids == self.one)
+        start[rows], width[rows] = self.part_two[rows] << self.bits, self.part_one[rows] << self.bits
+        rows = np.flatnonzero(ids == self.two)
+        start[rows], width[rows] = 0, self.part_two[rows] << self.bits
+        return start.astype(np.uint64), width.astype(np.uint64)
 
     def ids_at(self, places: np.ndarray) -> np.ndarray:
         """The ids whose shares hold the given places."""
+        if self.owners is None:
+            self.owners = np.repeat(np.arange(self.size), np.diff(self.sums))
         known = self.part_two + self.part_one
-        rest = np.maximum(places - known * self.total, 0) // (_PARTS - known)
-        by_count = np.searchsorted(self.sums, rest, side="right") - 1
-        part = places // self.total
-        return np.where(part < self.part_two, self.two, np.where(part < known, self.one, by_count))
+        rest = np.maximum(places - (known << self.bits), 0)
+        ids = self.owners[(rest / (_PARTS - known)).astype(np.int64)]
+        part = places >> self.bits
+        return np.where(part < self.part_two, self.two, np.where(part < known, self.one, ids))
 
     def learn(self, ids: np.ndarray) -> None:
         by_two = ids == self.two
         by_one = ids == self.one
         kind = np.where(by_two, 0, np.where(by_one, 1, 2))
         self.true += np.bincount(self.state * 3 + kind, minlength=self.true.size).reshape(self.true.shape)
-        for table, trust, place, old, hit in (
-            (self.after_two, self.trust_two, self.slot, self.two, by_two),
-            (self.after_one, self.trust_one, self.last_now, self.one, by_one),
+        for table, trust, place, now, hit in (
+            (self.after_two, self.trust_two, self.slot, self.now_two, by_two),
+            (self.after_one, self.trust_one, self.last_now, self.now_one, by_one),
         ):
-            now = trust[place]
-            table[place] = np.where(hit | (now > 0), old, ids)
-            trust[place] = np.where(hit, np.minimum(now + 1, _TRUST - 1), now // 2)
+            wrong = np.flatnonzero(~hit & (now == 0))
+            table[place[wrong]] = ids[wrong]
+            trust[place] = np.where(hit, np.minimum(now + 1, _TRUST - 1), now >> 1)
         self.new.append(ids[kind == 2])
         self.before = self.last_now
         self.last = ids
@@ -97,9 +106,8 @@ class _Model:
         if self.steps % _REFRESH == 0:
             new = np.concatenate(self.new)
             self.new = []
-            if self.total + 8 * len(new) < _MOST:
-                self.counts += 8 * np.bincount(new, minlength=self.size)
-                self._sum()
+            self.counts += 8 * np.bincount(new, minlength=self.size)
+            self._sum()
 
 
 def _shape(count: int) -> tuple[int, int]:
@@ -126,9 +134,9 @@ def encode_ids(ids: np.ndarray) -> bytes:
         now = lanes if step < short else lanes - 1
         model.predict(now)
         start, width = model.intervals(table[step, :now])
-        unit = span[:now] // np.uint64(_PARTS * model.total)
-        low[:now] += start.astype(np.uint64) * unit
-        span[:now] = width.astype(np.uint64) * unit
+        unit = span[:now] >> model.shift
+        low[:now] += start * unit
+        span[:now] = width * unit
         rows = np.arange(now)
         while len(rows):
             a, s = low[rows], span[rows]
@@ -169,11 +177,11 @@ def decode_ids(block: bytes) -> np.ndarray:
     for step in range(steps):
         now = lanes if step < short else lanes - 1
         model.predict(now)
-        unit = span[:now] // np.uint64(_PARTS * model.total)
+        unit = span[:now] >> model.shift
         ids = model.ids_at(((code[:now] - low[:now]) // unit).astype(np.int64))
         start, width = model.intervals(ids)
-        low[:now] += start.astype(np.uint64) * unit
-        span[:now] = width.astype(np.uint64) * unit
+        low[:now] += start * unit
+        span[:now] = width * unit
         rows = np.arange(now)
         while len(rows):
             a, s = low[rows], span[rows]
