@@ -102,7 +102,8 @@ def shingle_sets(hashes: np.ndarray, places: np.ndarray, width: int) -> tuple[np
     """
     rolled = hashes.copy()
     for j in range(1, width):
-        rolled[: len(hashes) - j] = mix(rolled[: len(hashes) - j] * _STEP + hashes[j:])
+        count = max(len(hashes) - j, 0)
+        rolled[:count] = mix(rolled[:count] * _STEP + hashes[j : j + count])
     counts = np.diff(places)
     sizes = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     bounds = np.concatenate([[0], np.cumsum(sizes)])
