@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Text form of the lookback cutoff sent to the source API: ISO with microseconds, no zone.
-CUTOFF_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def incident_day(ts: Column) -> Column:
@@ -65,8 +64,14 @@ def lookback_cutoff(logical_ts: Column, days: int = 2) -> Column:
 
 
 def cutoff_text(ts: Column) -> Column:
-    """The cutoff as the source API expects it: ``2024-01-28T00:00:00.000000``."""
-    return F.date_format(ts, CUTOFF_TEXT_FORMAT)
+    """The cutoff as the source API expects it: ``2024-01-28T00:00:00.000000``.
+
+    Built from the zone-free value's own text, so an hour that the session's time zone skips
+    is printed as it is.
+    """
+    text = ts.cast("timestamp_ntz").cast("string")
+    seconds = F.translate(F.substring(text, 1, 19), " ", "T")
+    return F.concat(seconds, F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
 
 
 def date_spine(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> DataFrame:

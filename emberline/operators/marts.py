@@ -118,9 +118,11 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str) -> DataFr
     The rows are range-partitioned and sorted once. ``monotonically_increasing_id`` then
     encodes (partition, row within partition); the partition sizes (one row per
     partition) give each partition's offset by a running sum, broadcast back to the rows.
+    The tagged rows are checkpointed: sizes and rows must come from one and the same sort,
+    since a second one may cut the data into other partitions.
     """
     tagged = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("__part", F.shiftright(F.col("__mid"), 33))
+    tagged = tagged.withColumn("__part", F.shiftright(F.col("__mid"), 33)).checkpoint()
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__part",

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from emberline.functions.dates import lookback_cutoff
 from emberline.functions.parsing import quote
 
-# Largest batch (by the summed size of its records, in bytes) that is broadcast to the
-# fact table's tasks. Larger batches merge through a shuffled join instead.
-BROADCAST_BATCH_BYTES = 256 * 1024 * 1024
-
 
 def lookback_filter(df: DataFrame, column: str, logical_date: Column, days: int = 2) -> DataFrame:
     """Keep rows with ``column`` at or after ``logical_date`` minus ``days`` (time of day
@@ -50,13 +46,14 @@ def last_write_wins(batch: DataFrame, key: str, order: Sequence[str],
     return winners.select(key, *[F.col("__w").getField(c).alias(c) for c in values])
 
 
-def upsert(target: DataFrame, winners: DataFrame, key: str, replace: Sequence[str],
-           broadcast_batch: bool) -> DataFrame:
+def upsert(target: DataFrame, winners: DataFrame, key: str, replace: Sequence[str]) -> DataFrame:
     """Merge ``winners`` (one typed row per key, target's columns) into ``target``.
 
     Matching rows take the batch's value in every ``replace`` column and keep the others;
     new keys are inserted with the batch's values; nothing is deleted. The per-column
-    choices are written as SQL text, one expression per column.
+    choices are written as SQL text, one expression per column. A left join keeps the
+    target's rows and an anti join adds the new keys, so Spark can broadcast the batch in
+    both whenever its statistics show that it is small.
     """
     columns = target.columns
     replaced = set(replace)
@@ -72,26 +69,17 @@ def upsert(target: DataFrame, winners: DataFrame, key: str, replace: Sequence[st
         return f"CASE WHEN t.__in_target THEN t.{q} ELSE b.{q} END AS {q}"
 
     on = F.col(f"t.{key}") == F.col(f"b.{key}")
-    if broadcast_batch:
-        # Fact rows stream through a broadcast left join; only the batch side moves.
-        kept = t.join(F.broadcast(b), on, "left").selectExpr(*[pick(c) for c in columns])
-        # New keys: batch keys without a target row. The target is first reduced to the
-        # keys it shares with the batch (a broadcast semi join), so this step moves only
-        # batch-sized data.
-        hits = target.select(key).join(F.broadcast(winners.select(key)), key, "left_semi")
-        inserted = winners.join(hits, key, "left_anti").select(*columns)
-        return kept.unionByName(inserted)
-    return t.join(b, on, "full_outer").selectExpr(*[pick(c) for c in columns])
-
-
-def upsert_patch(target: DataFrame, winners: DataFrame, key: str, present: Sequence[str],
-                 broadcast_batch: bool = True) -> DataFrame:
+    kept = t.join(b, on, "left").selectExpr(*[pick(c) for c in columns])
+    hits = target.select(key).join(winners.select(key), key, "left_semi")
+    return kept.unionByName(winners.join(hits, key, "left_anti").select(*columns))
+
+
+def upsert_patch(target: DataFrame, winners: DataFrame, key: str, present: Sequence[str]) -> DataFrame:
     """Patch mode: an existing key takes the winner's value in each column present in the
     batch (NULL when the winner lacks it) and keeps its other columns."""
-    return upsert(target, winners, key, [c for c in present if c != key], broadcast_batch)
+    return upsert(target, winners, key, [c for c in present if c != key])
 
 
-def upsert_replace(target: DataFrame, winners: DataFrame, key: str,
-                   broadcast_batch: bool = True) -> DataFrame:
+def upsert_replace(target: DataFrame, winners: DataFrame, key: str) -> DataFrame:
     """Replace mode: an existing key's row becomes the winner's row whole."""
-    return upsert(target, winners, key, [c for c in target.columns if c != key], broadcast_batch)
+    return upsert(target, winners, key, [c for c in target.columns if c != key])

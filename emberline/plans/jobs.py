@@ -40,7 +40,7 @@ from emberline.plans.loads import (
 )
 from emberline.plans.marts import build_marts
 from emberline.schema import HEADER_TO_COLUMN, KEY, fact_types
-from emberline.sinks import latest_snapshot, materialize_table, shared_folder
+from emberline.sinks import clustered_layout, indexed_lookup, latest_snapshot, materialize_table, shared_folder
 from emberline.sources.changes import (
     ARRIVAL_ORDER,
     RUN_DATE,
@@ -50,7 +50,7 @@ from emberline.sources.changes import (
     record_keys,
     with_change_time,
 )
-from emberline.sources.snapshot import snapshot_text_scan, spread, typed_incidents
+from emberline.sources.snapshot import snapshot_text_scan, typed_incidents
 
 SNAPSHOT = "incident_snapshot"
 CHANGES = "incident_changes"
@@ -193,6 +193,61 @@ def stored_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
                              order_by=marts.mart_order_columns())
 
 
+def response_times(spark: SparkSession, tables: str) -> DataFrame:
+    """Median and 90th percentile of the time from alarm to arrival, per month and battalion.
+
+    Times are plain differences of wall-clock times. Records without both times, or with an
+    arrival before the alarm, don't count.
+    """
+    timed = facts(spark, tables).select("battalion", "alarm_dttm", "arrival_dttm").where("arrival_dttm >= alarm_dttm")
+    took = "(arrival_dttm - alarm_dttm)"
+    seconds = " + ".join(f"extract({unit} FROM {took}) * {size}"
+                         for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
+    return (timed.selectExpr("trunc(CAST(alarm_dttm AS date), 'MM') AS month", "battalion",
+                             f"CAST({seconds} AS double) AS seconds")
+            .groupBy("month", "battalion")
+            .agg(F.count(F.lit(1)).alias("responses"), F.expr("percentile(seconds, array(0.5, 0.9))").alias("p"))
+            .selectExpr("month", "battalion", "responses", "p[0] AS median_seconds", "p[1] AS p90_seconds"))
+
+
+def daily_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Incidents a day of each battalion on holidays, weekends and workdays.
+
+    The period reaches from the first to the last calendar date with an incident, and its quiet
+    days count too. A weekend holiday counts as both.
+    """
+    kinds = {"holiday": "is_holiday", "weekend": "is_weekend", "workday": "NOT (is_holiday OR is_weekend)"}
+    days = calendar(spark).select("date", "is_holiday", "is_weekend")
+    # At most one row per calendar date and battalion is joined with the calendar.
+    counts = (facts(spark, tables).selectExpr("CAST(incident_date AS date) AS date", "battalion")
+              .groupBy("date", "battalion").count().join(days, "date"))
+    first, last = counts.agg(F.min("date"), F.max("date")).first()
+    period = days.where(F.col("date").between(first, last))
+    sizes = period.agg(*[F.count_if(F.expr(on)).alias(kind) for kind, on in kinds.items()]).first()
+    sums = counts.groupBy("battalion").agg(
+        *[F.coalesce(F.sum(F.expr(f"if({on}, count, 0L)")), F.lit(0)).alias(kind) for kind, on in kinds.items()])
+    rows = ", ".join(f"struct('{kind}' AS day_type, {sizes[kind]}L AS days, {kind} AS incidents)" for kind in kinds)
+    return (sums.selectExpr("battalion", f"inline(array({rows}))")
+            .withColumn("per_day", F.expr("CAST(incidents AS double) / nullif(days, 0)")))
+
+
+def looked_up_incidents(spark: SparkSession, tables: str, start: str = "2023-07-01",
+                        end: str = "2024-06-30") -> DataFrame:
+    """Look up the incident with the most records, and all incidents of a period, in a fact
+    table that is stored for such lookups."""
+    folder = clustered_layout(facts(spark, tables), shared_folder(spark, "incident-lookups"),
+                              "incident_date", "incident_number")
+    stored = spark.read.parquet(folder)
+    counts = stored.where("incident_number IS NOT NULL").groupBy("incident_number").count()
+    number = counts.agg(F.max(F.struct("count", "incident_number")).alias("m")).first()["m"]
+    columns = ["id", "incident_number", "incident_date", "address"]
+    by_date = indexed_lookup(stored, start=start, end=end).select(F.lit("dates").alias("lookup"), *columns)
+    if number is None:
+        return by_date
+    by_number = indexed_lookup(stored, number=number["incident_number"])
+    return by_number.select(F.lit("number").alias("lookup"), *columns).union(by_date)
+
+
 def _published_facts(spark: SparkSession, tables: str, folder: str) -> str:
     root = f"{folder}/facts"
     initial_load(snapshot_text_scan(spark, table_path(tables, SNAPSHOT)), root)
@@ -235,8 +290,9 @@ def daily_load_replace_audit(spark: SparkSession, tables: str, logical_date=None
 
 
 def patch_upsert_audit(spark: SparkSession, tables: str, logical_date=None) -> DataFrame:
-    """The reconciliation of one day's patch upsert into the initial table."""
-    return daily_load_audit(spark, tables, logical_date, mode="patch")
+    """What one day's patch upsert into the initial table would insert and update; writes nothing."""
+    batch, _ = _day_batch(spark, tables, logical_date, extra=[KEY])
+    return quality.upsert_audit(facts(spark, tables).select(KEY), batch)
 
 
 def catch_up_load_audits(spark: SparkSession, tables: str) -> DataFrame:
@@ -351,7 +407,7 @@ def facts_missing_battalion(spark: SparkSession, tables: str) -> DataFrame:
 
 def snapshot_cast_failures(spark: SparkSession, tables: str) -> DataFrame:
     """Per typed column: values present in the export and values that fail to cast."""
-    raw = rename_columns(spread(snapshot_text_scan(spark, table_path(tables, SNAPSHOT))), HEADER_TO_COLUMN)
+    raw = rename_columns(snapshot_text_scan(spark, table_path(tables, SNAPSHOT)), HEADER_TO_COLUMN)
     return quality.cast_failure_report(null_tokens(raw), fact_types())
 
 

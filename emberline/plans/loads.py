@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.functions.parsing import apply_schema, quote, typed_sql
-from emberline.operators.merge import BROADCAST_BATCH_BYTES, last_write_wins, upsert_patch, upsert_replace
+from emberline.operators.merge import last_write_wins, upsert_patch, upsert_replace
 from emberline.operators.quality import AUDIT_SCHEMA, audit_row, enforce_primary_key
 from emberline.schema import FACT_COLUMNS, KEY, fact_types
 from emberline.sinks import latest_snapshot, publish_snapshot, replace_table, snapshot_manifest
@@ -32,7 +32,7 @@ from emberline.sources.changes import (
     record_fields,
     record_keys,
 )
-from emberline.sources.snapshot import spread, typed_incidents
+from emberline.sources.snapshot import typed_incidents
 
 
 class BatchRejected(ValueError):
@@ -53,18 +53,6 @@ def ntz(value) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-MAX_BUCKETS = 256
-ROWS_PER_BUCKET_SPLIT = 64
-
-
-def fact_buckets(raw: DataFrame) -> int:
-    """How many id-hash buckets each year of the fact table is cut into, chosen once at the
-    initial load from the export's size (its input splits): 1 for small tables, up to
-    ``MAX_BUCKETS`` for very large ones. It is stored with the table, so every later
-    snapshot partitions the same way."""
-    return max(1, min(MAX_BUCKETS, raw.rdd.getNumPartitions() // ROWS_PER_BUCKET_SPLIT))
-
-
 def fact_partition(buckets: int = 1) -> Column:
     """How the fact table is partitioned: by incident year and, for large tables, by a hash
     bucket of the id within the year. Daily changes concern mostly recent incidents; a
@@ -88,16 +76,17 @@ FACT_WRITE_OPTIONS: dict[str, str] = {}
 
 
 def initial_load(raw: DataFrame, fact_root: str,
-                 types: dict[str, T.DataType] | None = None) -> int:
+                 types: dict[str, T.DataType] | None = None, buckets: int = 1) -> int:
     """Type the full export, check the key and publish it as the fact table's next snapshot.
 
     ``raw`` is the export as text (CSV scan or landed Parquet). The key check runs before
-    the write, so a duplicate or NULL ``id`` publishes nothing. Rows are clustered by
-    incident date (then id) before the write, so each year directory holds few,
-    date-ordered files. Returns the snapshot number.
+    the write, so a duplicate or NULL ``id`` publishes nothing. Each year directory holds
+    few files, ordered by incident date and id. ``buckets`` cuts every year into so many parts
+    by a hash of the id; it is stored with the table and holds for all later loads. One is right
+    up to some million rows a year; beyond, about one per million rows keeps what a late
+    correction rewrites small. Returns the snapshot number.
     """
-    buckets = fact_buckets(raw)
-    typed = typed_incidents(spread(raw), types)
+    typed = typed_incidents(raw, types)
     enforce_primary_key(typed, KEY)
     return replace_table(typed, fact_root, fact_partition(buckets), FACT_WRITE_OPTIONS,
                          cluster_by=("incident_date", KEY), properties={"buckets": buckets})
@@ -107,7 +96,6 @@ def initial_load(raw: DataFrame, fact_root: str,
 class BatchStats:
     records: int
     missing_ids: int
-    bytes: int
     present: list[str]
     unknown_records: int
     unknown_example: str | None
@@ -118,7 +106,7 @@ def _with_keys(batch: DataFrame) -> DataFrame:
 
 
 def batch_stats(batch: DataFrame, known: Sequence[str] = FACT_COLUMNS, key: str = KEY) -> BatchStats:
-    """Records, records without the key, record bytes, the known keys present and the
+    """Records, records without the key, the known keys present and the
     records carrying unknown keys, in one aggregation.
 
     Every output is a fixed-size aggregate (one flag per known column), so the job is a
@@ -130,14 +118,13 @@ def batch_stats(batch: DataFrame, known: Sequence[str] = FACT_COLUMNS, key: str
     aggs = [
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col(key).isNull()).alias("missing"),
-        F.expr(f"coalesce(sum(length({RECORD})), 0)").alias("bytes"),
         F.expr(f"count_if(size(array_except(__keys, {known_sql})) > 0)").alias("unknown"),
         F.expr(f"min(get(array_except(__keys, {known_sql}), 0))").alias("unknown_example"),
         *[F.expr(f"max(array_contains(__keys, '{k}'))").alias(f"k{n}") for n, k in enumerate(known)],
     ]
     row = keyed.agg(*aggs).first()
     return BatchStats(
-        records=int(row["n"]), missing_ids=int(row["missing"]), bytes=int(row["bytes"]),
+        records=int(row["n"]), missing_ids=int(row["missing"]),
         present=[k for n, k in enumerate(known) if row[f"k{n}"]],
         unknown_records=int(row["unknown"]), unknown_example=row["unknown_example"],
     )
@@ -158,15 +145,12 @@ def typed_winners(batch: DataFrame, types: dict[str, T.DataType], key: str = KEY
 
 
 def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str = "patch",
-                types: dict[str, T.DataType] | None = None, key: str = KEY,
-                broadcast_bytes: int = BROADCAST_BATCH_BYTES) -> dict[str, int]:
+                types: dict[str, T.DataType] | None = None, key: str = KEY) -> dict[str, int]:
     """Validate ``batch``, merge its winners into the fact table and publish the result.
 
-    ``target`` is the current snapshot of the table at ``fact_root``. ``mode`` is ``patch`` (existing rows take the batch's present columns) or ``replace``
-    (existing rows become the winning record whole). The winners are broadcast when the
-    batch's records total at most ``broadcast_bytes`` (the winners are a subset of the
-    batch, so this bounds the broadcast); otherwise the merge is a shuffled outer join.
-    Returns the load audit.
+    ``target`` is the current snapshot of the table at ``fact_root``. ``mode`` is ``patch``
+    (existing rows take the batch's present columns) or ``replace`` (existing rows become the
+    winning record whole). Returns the load audit.
     """
     types = types or fact_types()
     stats = batch_stats(batch, known=list(types), key=key)
@@ -185,7 +169,6 @@ def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str =
     # Materialized once: the merge reads the winners twice and must see the same rows.
     winners = typed_winners(batch, types, key).checkpoint()
     n_winners = winners.count()
-    small = stats.bytes <= broadcast_bytes
 
     # Partitions the merge can change: the winners' new partitions and the current
     # partitions of the rows they match (a correction may move a row to another year).
@@ -197,15 +180,16 @@ def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str =
     # rows' partitions reads only the id column of the table.
     stored_part = F.regexp_extract(F.input_file_name(), "__part=([^/]+)/", 1).alias("__p")
     matched_years = (latest_snapshot(spark, fact_root).select(key, stored_part)
-                     .join(F.broadcast(batch_keys) if small else batch_keys, key, "left_semi")
+                     .join(batch_keys, key, "left_semi")
                      .select("__p"))
     touched = {r["__p"] for r in winners.select(part).union(matched_years).distinct().collect()}
     current = latest_snapshot(spark, fact_root, parts=touched)
     if mode == "patch":
-        merged = upsert_patch(current, winners, key, stats.present, broadcast_batch=small)
+        merged = upsert_patch(current, winners, key, stats.present)
     else:
-        merged = upsert_replace(current, winners, key, broadcast_batch=small)
-    publish_snapshot(merged, fact_root, fact_partition(buckets), touched, FACT_WRITE_OPTIONS)
+        merged = upsert_replace(current, winners, key)
+    publish_snapshot(merged, fact_root, fact_partition(buckets), touched, FACT_WRITE_OPTIONS,
+                     cluster_by=("incident_date", KEY))
     post_count = latest_snapshot(spark, fact_root).count()
     # Upserts never delete and keys are unique, so every winner not inserted matched a row.
     keys_updated = n_winners - (post_count - pre_count)

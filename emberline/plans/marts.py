@@ -18,6 +18,7 @@ from emberline.plans.history import RunRecorder
 from emberline.schema import KEY
 from emberline.plans.loads import partition_year
 from emberline.sinks import (
+    committed_snapshots,
     latest_snapshot,
     materialize_table,
     materialize_view,
@@ -109,11 +110,15 @@ def build_marts(spark: SparkSession, facts: DataFrame, calendar: DataFrame, out:
 
 def refresh_marts(spark: SparkSession, fact_root: str, previous_time_mart: DataFrame | None,
                   calendar: DataFrame, out: str, history_path: str | None = None,
-                  project: str = "incidents", target: str = "prod") -> MartBuild:
-    """Rebuild the marts after a load, recounting only the fact partitions it rewrote.
+                  project: str = "incidents", target: str = "prod",
+                  since: int | None = None) -> MartBuild:
+    """Rebuild the marts after loads, recounting only the fact partitions they rewrote.
+
+    ``since`` is the snapshot that the previous marts were built from. Everything rewritten by
+    later snapshots is counted again, however many there are; if it isn't known, everything is.
 
     Mart groups are per incident day and the fact table is partitioned by incident year
-    (and id bucket), so rows of years the last snapshot did not rewrite are unchanged: they are carried
+    (and id bucket), so rows of years that no later snapshot rewrote are unchanged: they are carried
     over from ``previous_time_mart`` (the stored all-days mart of the previous snapshot),
     and only the rewritten years are counted again. Without a previous mart, or after a
     full refresh, this is :func:`build_marts` over the whole table. Either way each mart
@@ -121,12 +126,13 @@ def refresh_marts(spark: SparkSession, fact_root: str, previous_time_mart: DataF
     """
     manifest = snapshot_manifest(spark, fact_root)
     facts = latest_snapshot(spark, fact_root)
-    changed = manifest.get("replaced")
-    if previous_time_mart is None or changed is None:
+    later = [n for n in committed_snapshots(spark, fact_root) if since is not None and n > since]
+    rewritten = [snapshot_manifest(spark, fact_root, n).get("replaced") for n in later]
+    if previous_time_mart is None or since is None or None in rewritten:
         return build_marts(spark, facts, calendar, out, history_path, project, target)
     # Mart rows are per day, and a day's rows may sit in every bucket of its year, so a
     # changed bucket means recounting its whole year.
-    years = sorted({partition_year(k) for k in changed})
+    years = sorted({partition_year(k) for keys in rewritten for k in keys})
     year_key = F.coalesce(F.year("incident_date").cast("string"), F.lit("none"))
     carried = previous_time_mart.where(~year_key.isin(years))
     parts = [k for k in manifest["parts"] if partition_year(k) in years]

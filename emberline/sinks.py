@@ -57,14 +57,20 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def _create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file in one step; fails if it exists, so two writers cannot both
-    commit the same snapshot number."""
-    fs, hpath, _ = _fs(spark, path)
-    out = fs.create(hpath, False)
+    """Create a small file in one step: it is written under another name and renamed, so no
+    reader sees half of it. Fails if it exists, so two writers cannot both commit the same
+    snapshot number."""
+    fs, hpath, jvm = _fs(spark, path)
+    draft = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    gateway = spark.sparkContext._gateway
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        hpath.toUri() if hpath.toUri().getScheme() else fs.getUri(), fs.getConf())
+    context.rename(draft, hpath, gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
 
 
 def committed_snapshots(spark: SparkSession, root: str) -> list[int]:
@@ -118,10 +124,9 @@ def publish_snapshot(df: DataFrame, root: str, partition: Column,
     failed write publishes nothing. ``df`` may read the current snapshot.
 
     ``properties`` are stored in the manifest (a full refresh sets them; later snapshots
-    carry them over unless given). ``cluster_by`` range-partitions the rows on those columns first and sorts each task's
-    rows by them, so each task writes few partition directories and files are ordered for
-    min/max skipping; end the list with a unique column so that even a single hot value
-    spreads over many tasks.
+    carry them over unless given). Rows are gathered by partition, and a large partition is
+    split over several tasks, so each task writes few directories and every row is computed
+    once. ``cluster_by`` sorts each task's rows, which orders the files for min/max skipping.
     """
     spark = df.sparkSession
     root = root.rstrip("/")
@@ -129,8 +134,7 @@ def publish_snapshot(df: DataFrame, root: str, partition: Column,
     previous = snapshot_manifest(spark, root) if numbers else {"parts": {}}
     token = uuid.uuid4().hex
     out = df.withColumn("__part", partition.cast("string"))
-    if cluster_by:
-        out = out.repartitionByRange(*cluster_by).sortWithinPartitions("__part", *cluster_by)
+    out = out.hint("rebalance", "__part").sortWithinPartitions("__part", *cluster_by)
     (out.write.mode("error").options(**(options or {}))
      .partitionBy("__part").parquet(f"{root}/{PARTS}/{token}"))
     fs, hdir, _ = _fs(spark, f"{root}/{PARTS}/{token}")
@@ -180,10 +184,20 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 
 def materialize_table(df: DataFrame, name: str, path: str, order_by: Sequence[Column] = ()) -> DataFrame:
     """Rebuild a model in full as a named table at ``path``, replacing the previous one
-    whole, and return the table as stored. ``order_by`` stores the rows in that order."""
-    out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+    whole, and return the table as stored. ``order_by`` stores the rows in that order.
+
+    Each version has a folder of its own under ``path``, and the name moves to it once it is
+    complete, so a failed write leaves the previous version in place."""
+    spark = df.sparkSession
+    version = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    (df.orderBy(*order_by) if order_by else df).write.parquet(version)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(version).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=version, source="parquet")
+    return spark.table(name)
 
 
 def clustered_layout(df: DataFrame, path: str, date_col: str, lookup_col: str,
@@ -192,10 +206,11 @@ def clustered_layout(df: DataFrame, path: str, date_col: str, lookup_col: str,
     by the date inside each file, and a Parquet bloom filter on ``lookup_col``.
 
     Date-range filters then prune whole years and row groups, and an equality lookup on
-    ``lookup_col`` skips row groups whose bloom filter rules the value out.
+    ``lookup_col`` skips row groups whose bloom filter rules the value out. A large year is
+    written by several tasks.
     """
     laid = df.withColumn(year_col, F.year(F.col(date_col)))
-    (laid.repartition(year_col).sortWithinPartitions(date_col)
+    (laid.hint("rebalance", year_col).sortWithinPartitions(year_col, date_col)
      .write.mode("error")
      .option(f"parquet.bloom.filter.enabled#{lookup_col}", "true")
      .option("parquet.bloom.filter.adaptive.enabled", "true")

@@ -1,11 +1,10 @@
 """Reading a limit/offset paged API as a Spark data source.
 
 The API returns records in a stable order, ``limit`` at a time from ``offset``; a client
-stops after the first page that is short or empty. Given the record count up front, the
-pages are independent, so each page becomes one input partition and pages are fetched in
-parallel on the executors instead of one after another on a single machine. The last
-partition is the final short (possibly empty) page, so the pages read are
-``floor(total / page_size) + 1``, as a sequential client would read.
+stops after the first page that is short or empty. Given the record count up front, most
+pages are independent, so runs of pages are fetched in parallel on the executors instead of
+one after another on a single machine. The last run goes on until a page is short or empty,
+so records that were added after the count are read too.
 """
 
 from __future__ import annotations
@@ -20,11 +19,15 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 Fetch = Callable[[int, int], Sequence[tuple]]
 
 
+# Pages that one task fetches, one after the other.
+PAGES_PER_TASK = 16
+
+
 class PagePartition(InputPartition):
-    def __init__(self, offset: int, limit: int):
-        super().__init__(offset)
-        self.offset = offset
-        self.limit = limit
+    def __init__(self, first: int, last: int | None):
+        super().__init__(first)
+        self.first = first
+        self.last = last
 
 
 class _PagedReader(DataSourceReader):
@@ -34,13 +37,21 @@ class _PagedReader(DataSourceReader):
         self.page_size = page_size
 
     def partitions(self):
-        pages = self.total // self.page_size + 1
-        return [PagePartition(p * self.page_size, self.page_size) for p in range(pages)]
+        starts = range(0, self.total // self.page_size + 1, PAGES_PER_TASK)
+        return [PagePartition(a, b) for a, b in zip(starts, [*starts[1:], None])]
 
     def read(self, partition: PagePartition) -> Iterator[tuple]:
-        rows = self.fetch(partition.offset, partition.limit)
-        for position, row in enumerate(rows):
-            yield (partition.offset, position, *row)
+        page = partition.first
+        while page != partition.last:
+            offset = page * self.page_size
+            rows = self.fetch(offset, self.page_size)
+            for position, row in enumerate(rows):
+                yield (offset, position, *row)
+            if len(rows) < self.page_size:
+                if partition.last is not None:
+                    raise RuntimeError(f"the page at offset {offset} is short, but {self.total} records were reported")
+                return
+            page += 1
 
 
 class PagedApiSource(DataSource):
@@ -68,9 +79,10 @@ def paged_source(spark: SparkSession, fetch: Fetch, total: int, page_size: int =
     """Read every record of a paged API exactly once.
 
     ``fetch(offset, limit)`` returns one page of rows (tuples matching ``fields_ddl``) in
-    the API's stable order; ``total`` is the record count the API reports up front. The
-    result has ``page_offset``, ``position`` (index within the page), the record fields,
-    and ``pages_read``.
+    the API's stable order; ``total`` is the record count the API reports up front, from
+    which the work is dealt out. The result has ``page_offset``, ``position`` (index within
+    the page), the record fields, and ``pages_read``. It is checkpointed, so the API is read
+    once. A short page before the reported end raises an error instead of losing records.
     """
     if page_size <= 0:
         raise ValueError("page_size must be positive")
@@ -80,5 +92,5 @@ def paged_source(spark: SparkSession, fetch: Fetch, total: int, page_size: int =
     })
     spark.dataSource.register(bound)
     df = (spark.read.format(name).option("total", str(total))
-          .option("page_size", str(page_size)).load())
-    return df.withColumn("pages_read", F.lit(total // page_size + 1).cast("long"))
+          .option("page_size", str(page_size)).load()).checkpoint()
+    return df.withColumn("pages_read", F.lit(df.count() // page_size + 1).cast("long"))

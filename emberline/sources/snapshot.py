@@ -37,15 +37,6 @@ def snapshot_text_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before CPU-heavy per-row work when the scan yields
-    fewer input partitions than the cluster has task slots (a few large unsplittable
-    files). A large export already arrives in many splits and passes through unchanged,
-    so this never adds a shuffle at scale."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
 def typed_incidents(raw: DataFrame,
                     types: dict[str, T.DataType] | None = None,
                     tokens: Sequence[str] = PANDAS_NULL_TOKENS,

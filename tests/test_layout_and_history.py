@@ -75,8 +75,8 @@ def test_create_table_is_idempotent_and_typed(spark, scratch):
     from emberline.sinks import create_table
     for _ in range(2):
         create_table(spark, "fire_incidents", fact_schema(), f"{scratch}/fire_incidents",
-                     database="datasf_test", database_location=f"{scratch}/datasf_test.db")
-    t = spark.table("datasf_test.fire_incidents")
+                     database="incidents_test", database_location=f"{scratch}/incidents_test.db")
+    t = spark.table("incidents_test.fire_incidents")
     assert t.count() == 0 and t.schema == fact_schema()
 
 
@@ -118,10 +118,39 @@ def test_refresh_after_load_equals_full_rebuild(spark, small_tables, scratch):
     initial_load(snapshot_text_scan(spark, jobs.table_path(small_tables, jobs.SNAPSHOT)), root)
     cal = jobs.calendar(spark)
     first = build_marts(spark, latest_snapshot(spark, root), cal, f"{scratch}/marts1")
-    previous = spark.read.parquet(f"{scratch}/marts1/agg_count_by_time")
+    previous = first.marts["agg_count_by_time"]
     feed = jobs.changes(spark, small_tables)
-    incremental_load(spark, feed, root, jobs.first_run_date(feed))
-    refreshed = refresh_marts(spark, root, previous, cal, f"{scratch}/marts2").union()
+    # Two loads lie between the mart builds.
+    for run in feed.select("run_date").distinct().orderBy("run_date").limit(2).collect():
+        incremental_load(spark, feed, root, run.run_date)
+    refreshed = refresh_marts(spark, root, previous, cal, f"{scratch}/marts2", since=1).union()
     full = build_marts(spark, latest_snapshot(spark, root), cal, f"{scratch}/marts3").union()
     assert sorted(map(tuple, refreshed.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
-    assert first.marts
+
+
+def test_a_failed_rebuild_keeps_the_previous_table(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from emberline.sinks import materialize_table
+    name, path = "kept_after_failure", f"{scratch}/kept"
+    materialize_table(spark.range(3), name, path)
+    failing = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        materialize_table(failing, name, path)
+    assert spark.table(name).count() == 3
+    assert materialize_table(spark.range(7), name, path).count() == 7
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_lookup_job_finds_what_a_full_search_finds(spark, small_tables):
+    rows = jobs.looked_up_incidents(spark, small_tables).collect()
+    everything = jobs.facts(spark, small_tables).select("id", "incident_number", "incident_date").collect()
+    start, end = dt.datetime(2023, 7, 1), dt.datetime(2024, 7, 1)
+    dates = {r.id for r in everything if r.incident_date and start <= r.incident_date < end}
+    assert {r.id for r in rows if r.lookup == "dates"} == dates
+    counts: dict = {}
+    for r in everything:
+        counts[r.incident_number] = counts.get(r.incident_number, 0) + 1
+    number = max((n, k) for k, n in counts.items() if k is not None)[1]
+    assert {r.id for r in rows if r.lookup == "number"} == {r.id for r in everything if r.incident_number == number}

@@ -38,7 +38,8 @@ def test_parser_matches_python(spark, stamps, junk):
 
 def test_broadcast_upsert_never_shuffles_fact_rows(spark):
     facts = spark.range(1000).selectExpr("CAST(id AS STRING) AS id", "'B01' AS battalion")
-    winners = spark.createDataFrame([("5", "B09"), ("2000", "B02")], "id string, battalion string")
+    # Rows whose size Spark knows, so that it can choose the broadcast by itself.
+    winners = spark.sql("SELECT * FROM VALUES ('5', 'B09'), ('2000', 'B02') AS t(id, battalion)")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = upsert_patch(facts, winners, "id", ["battalion"])._jdf.queryExecution().executedPlan().toString()
@@ -95,3 +96,52 @@ def test_last_write_wins_matches_python(spark):
         if r[0] is not None and (r[0] not in expected or r[1:] > expected[r[0]][1:]):
             expected[r[0]] = r
     assert got == {k: v[4] for k, v in expected.items()}
+
+
+def test_global_position_over_many_partitions(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from emberline.operators.marts import global_position
+    # A wide column makes the sort span several partitions.
+    rows = spark.range(400_000).select(F.pmod(F.xxhash64("id"), F.lit(10**12)).alias("v"), F.sha2(F.col("id").cast("string"), 512).alias("wide"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    for on in ("true", "false"):
+        spark.conf.set(coalesce, on)
+        try:
+            path = f"{scratch}/{on}"
+            global_position(rows, [F.col("v")], "position").write.parquet(path)
+        finally:
+            spark.conf.unset(coalesce)
+        got = spark.read.parquet(path).select("v", "position").toPandas().sort_values("position")
+        assert got.position.tolist() == list(range(1, 400_001))
+        assert got.v.is_monotonic_increasing
+
+
+def test_cutoff_text_is_the_same_in_every_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from emberline.functions.dates import cutoff_text
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # Clocks skip this hour in Los Angeles.
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        times = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:30:00' AS a, TIMESTAMP_NTZ'2024-03-10 02:30:00.25' AS b")
+        assert tuple(times.select(cutoff_text(F.col("a")), cutoff_text(F.col("b"))).first()) == (
+            "2024-03-10T02:30:00.000000", "2024-03-10T02:30:00.250000")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_response_times_and_daily_rates_of_known_rows(spark, scratch):
+    from emberline.plans import jobs
+    from emberline.schema import FACT_COLUMNS
+    # Made-up incidents: alarm and arrival on a Monday holiday, the Tuesday after, and a Saturday.
+    days = [("2024/01/01", "12:00:00", "12:01:40"), ("2024/01/02", "12:00:00", "12:03:20"), ("2024/01/06", "12:00:00", "11:00:00")]
+    rows = [{**dict.fromkeys(FACT_COLUMNS), "id": str(n), "battalion": "B01", "incident_date": f"{day} 12:00:00 AM",
+             "alarm_dttm": f"{day} {a} PM", "arrival_dttm": f"{day} {b} PM"} for n, (day, a, b) in enumerate(days)]
+    rows[2]["arrival_dttm"] = "2024/01/06 11:00:00 AM"
+    schema = ", ".join(f"`{c}` string" for c in FACT_COLUMNS)
+    spark.createDataFrame([tuple(r[c] for c in FACT_COLUMNS) for r in rows], schema).write.parquet(f"{scratch}/incident_snapshot.parquet")
+    assert [tuple(r) for r in jobs.response_times(spark, scratch).collect()] == [(dt.date(2024, 1, 1), "B01", 2, 150.0, 190.0)]
+    rates = {r.day_type: (r.days, r.incidents, r.per_day) for r in jobs.daily_rates(spark, scratch).collect()}
+    assert rates == {"holiday": (1, 1, 1.0), "weekend": (1, 1, 1.0), "workday": (4, 1, 0.25)}

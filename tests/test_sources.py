@@ -73,3 +73,14 @@ def test_paged_source_reads_final_empty_page(spark):
 
     df = paged_source(spark, fetch, total=1000, page_size=1000, fields_ddl="change_id bigint, record string")
     assert df.count() == 1000 and df.first().pages_read == 2
+
+
+def test_paged_source_reads_what_was_added_after_the_count(spark):
+    records = [(i, f"r{i}") for i in range(2500)]
+
+    def fetch(offset, limit):
+        return records[offset:offset + limit]
+
+    rows = paged_source(spark, fetch, 1000, 100, "n long, record string", name="grown_api").collect()
+    assert sorted(r.n for r in rows) == list(range(2500))
+    assert {r.pages_read for r in rows} == {26}

@@ -40,24 +40,29 @@ def cells(spark, root):
             for r in latest_snapshot(spark, root).select("id", "battalion", "city", "box").collect()}
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 30, 0])
-def test_patch_golden(spark, scratch, broadcast_bytes):
+@pytest.fixture(params=["1g", "-1"])
+def each_join(request, spark):
+    """Run a test with joins that Spark may broadcast, and with shuffled ones only."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.unset(setting)
+
+
+def test_patch_golden(spark, scratch, each_join):
     root = f"{scratch}/facts"
     publish_target(spark, root)
-    audit = apply_batch(latest_snapshot(spark, root), feed(spark, GOLDEN), root, "patch",
-                        broadcast_bytes=broadcast_bytes)
+    audit = apply_batch(latest_snapshot(spark, root), feed(spark, GOLDEN), root, "patch")
     assert cells(spark, root) == {"1": ("B01", "SF", "0101"), "2": ("B21", None, "0202"),
                                   "3": ("B03", "SF", "0303"), "4": ("B04", "SF", None)}
     assert audit == {"records_processed": 3, "pre_count": 3, "post_count": 4, "net_change": 1,
                      "inserted": 1, "updated": 2, "keys_updated": 1}
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 30, 0])
-def test_replace_golden(spark, scratch, broadcast_bytes):
+def test_replace_golden(spark, scratch, each_join):
     root = f"{scratch}/facts"
     publish_target(spark, root)
-    apply_batch(latest_snapshot(spark, root), feed(spark, GOLDEN), root, "replace",
-                broadcast_bytes=broadcast_bytes)
+    apply_batch(latest_snapshot(spark, root), feed(spark, GOLDEN), root, "replace")
     assert cells(spark, root) == {"1": ("B01", "SF", "0101"), "2": ("B21", None, None),
                                   "3": ("B03", "SF", "0303"), "4": ("B04", "SF", None)}
 
@@ -175,10 +180,10 @@ def test_dry_run_audit_equals_applied_audit(spark, scratch):
 def test_large_tables_rewrite_one_bucket_of_an_old_year(spark, scratch):
     from emberline.sinks import snapshot_manifest
     root = f"{scratch}/facts"
-    # Made-up export of 400 incidents over two years, landed as many splits (a large table).
+    # Made-up export of 400 incidents over two years.
     rows = [(str(i), f"{2003 + i % 2}/04/04 12:00:00 AM", "B01") for i in range(400)]
-    raw = spark.createDataFrame(rows, "ID string, `Incident Date` string, Battalion string").repartition(256)
-    initial_load(raw, root)
+    raw = spark.createDataFrame(rows, "ID string, `Incident Date` string, Battalion string")
+    initial_load(raw, root, buckets=4)
     before = snapshot_manifest(spark, root)
     assert before["properties"] == {"buckets": 4}
     assert len(before["parts"]) == 8
