@@ -27,7 +27,7 @@ SAMPLES = 2
 #: A merge vocabulary has ranks, not probabilities. Pieces get the weight (rank + 10) ** -ZIPF.
 ZIPF = 1.2
 #: Texts are handled in slices of about this many characters, to bound a task's memory.
-SLICE_CHARS = 1 << 22
+SLICE_CHARS = 1 << 21
 _SPACE = 0x110000  # stands for a space; not a character, so a text can't hold it
 _NEWLINE = 10
 _MARK = "▁"
@@ -137,7 +137,7 @@ class _Lattices:
         weights[0, lost] = words.fallback
         self.pieces[0, lost] = np.where(codes < 128, words.bytes[np.minimum(codes, 127)], -codes)
         total = np.zeros(len(symbols), dtype=np.float32)
-        self.chances = np.ones((widest, len(symbols)), dtype=np.float32)
+        self.chances = weights  # each position's weights give way to its chances
         order = np.argsort(-sizes, kind="stable")
         ordered = -sizes[order]
         for step in range(int(sizes.max())):
