@@ -34,6 +34,12 @@ def check_not_null(df: DataFrame, column: str, keep: Sequence[str] = ()) -> Data
     return df.where(F.col(column).isNull()).select(*keep, column)
 
 
+def filled_columns(columns: Sequence[str]) -> Column:
+    """The names of those of ``columns`` that aren't NULL in a row, sorted by code point."""
+    names = ", ".join(f"CASE WHEN {quote(c)} IS NOT NULL THEN '{c}' END" for c in sorted(columns))
+    return F.expr(f"array_compact(array({names}))").alias("filled_columns")
+
+
 def key_violations(df: DataFrame, key: str, not_null: Sequence[str] = ()) -> dict[str, int]:
     """Count duplicate keys, NULL keys and NULLs in ``not_null`` columns in one pass."""
     per_key = (df.groupBy(key)

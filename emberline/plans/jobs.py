@@ -33,14 +33,22 @@ from emberline.plans.calendar import DEFAULT_END, DEFAULT_START, calendar_table
 from emberline.plans.history import run_history
 from emberline.plans.loads import (
     catch_up_audits,
+    catch_up_load,
     catch_up_table,
     incremental_load,
     initial_load,
     ntz,
 )
-from emberline.plans.marts import build_marts
-from emberline.schema import HEADER_TO_COLUMN, KEY, fact_types
-from emberline.sinks import clustered_layout, indexed_lookup, latest_snapshot, materialize_table, shared_folder
+from emberline.plans.marts import build_marts, refresh_marts
+from emberline.schema import FACT_COLUMNS, HEADER_TO_COLUMN, KEY, fact_types
+from emberline.sinks import (
+    clustered_layout,
+    committed_snapshots,
+    indexed_lookup,
+    latest_snapshot,
+    materialize_table,
+    shared_folder,
+)
 from emberline.sources.changes import (
     ARRIVAL_ORDER,
     RUN_DATE,
@@ -51,6 +59,7 @@ from emberline.sources.changes import (
     with_change_time,
 )
 from emberline.sources.snapshot import snapshot_text_scan, typed_incidents
+from emberline.streaming.upsert import stream_upsert
 
 SNAPSHOT = "incident_snapshot"
 CHANGES = "incident_changes"
@@ -274,6 +283,18 @@ def refreshed_marts(spark: SparkSession, tables: str, logical_date=None) -> Data
     return built.union()
 
 
+def marts_after_loads(spark: SparkSession, tables: str) -> DataFrame:
+    """Initial load and marts, then every landed run, then the marts brought up to date by
+    counting only the years that the loads rewrote."""
+    folder = shared_folder(spark, "marts-after-loads")
+    fact_root = _published_facts(spark, tables, folder)
+    before = committed_snapshots(spark, fact_root)[-1]
+    built = build_marts(spark, latest_snapshot(spark, fact_root), calendar(spark), f"{folder}/marts")
+    catch_up_load(spark, changes(spark, tables), fact_root)
+    return refresh_marts(spark, fact_root, built.marts["agg_count_by_time"], calendar(spark),
+                         f"{folder}/marts", since=before).union()
+
+
 # Loads -------------------------------------------------------------------------------
 
 def daily_load_audit(spark: SparkSession, tables: str, logical_date=None, mode: str = "patch") -> DataFrame:
@@ -444,3 +465,15 @@ def caught_up_facts(spark: SparkSession, tables: str) -> DataFrame:
     """The fact table after applying every landed run in order (patch upserts), computed
     in one pass over the export and the feed."""
     return catch_up_table(facts(spark, tables), changes(spark, tables))
+
+
+def streamed_facts(spark: SparkSession, tables: str) -> DataFrame:
+    """The fact table after the initial load and the change feed, read as a stream: a few
+    columns, and the names of all filled ones."""
+    folder = shared_folder(spark, "stream-upsert")
+    fact_root = _published_facts(spark, tables, folder)
+    stream_upsert(spark, table_path(tables, CHANGES), fact_root, f"{folder}/checkpoint").awaitTermination()
+    return latest_snapshot(spark, fact_root).select(
+        KEY, "incident_number", "address", "incident_date", "close_dttm", "battalion", "neighborhood_district",
+        "supervisor_district", "mutual_aid", F.col("estimated_property_loss").cast("double"), "data_as_of",
+        quality.filled_columns(FACT_COLUMNS))

@@ -28,11 +28,12 @@ from emberline.sources.changes import (
     RECORD,
     RUN_DATE,
     batch_for_run,
+    json_pages,
     landed_batches,
     record_fields,
     record_keys,
 )
-from emberline.sources.snapshot import typed_incidents
+from emberline.sources.snapshot import csv_snapshot_scan, typed_incidents
 
 
 class BatchRejected(ValueError):
@@ -144,6 +145,19 @@ def typed_winners(batch: DataFrame, types: dict[str, T.DataType], key: str = KEY
     return apply_schema(text, types, FEED_TIME_FORMATS)
 
 
+def touched_partitions(spark: SparkSession, fact_root: str, rows: DataFrame, buckets: int,
+                       key: str = KEY) -> set[str]:
+    """The partitions of the fact table that merging ``rows`` (key and new incident date) can
+    change: where the rows go, and where the stored rows that they match are now, as a
+    correction may move a row to another year. Their number is bounded by years x buckets."""
+    # A stored row's partition is the directory it is read from, so finding the matched
+    # rows' partitions reads only the id column of the table.
+    stored_part = F.regexp_extract(F.input_file_name(), "__part=([^/]+)/", 1).alias("__p")
+    matched = (latest_snapshot(spark, fact_root).select(key, stored_part)
+               .join(rows.select(key), key, "left_semi").select("__p"))
+    return {r["__p"] for r in rows.select(fact_partition(buckets).alias("__p")).union(matched).distinct().collect()}
+
+
 def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str = "patch",
                 types: dict[str, T.DataType] | None = None, key: str = KEY) -> dict[str, int]:
     """Validate ``batch``, merge its winners into the fact table and publish the result.
@@ -170,19 +184,8 @@ def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str =
     winners = typed_winners(batch, types, key).checkpoint()
     n_winners = winners.count()
 
-    # Partitions the merge can change: the winners' new partitions and the current
-    # partitions of the rows they match (a correction may move a row to another year).
-    # Only these are read, merged and rewritten; their number is bounded by years x buckets.
     buckets = int(snapshot_manifest(spark, fact_root).get("properties", {}).get("buckets", 1))
-    part = fact_partition(buckets).alias("__p")
-    batch_keys = winners.select(key)
-    # A stored row's partition is the directory it is read from, so finding the matched
-    # rows' partitions reads only the id column of the table.
-    stored_part = F.regexp_extract(F.input_file_name(), "__part=([^/]+)/", 1).alias("__p")
-    matched_years = (latest_snapshot(spark, fact_root).select(key, stored_part)
-                     .join(batch_keys, key, "left_semi")
-                     .select("__p"))
-    touched = {r["__p"] for r in winners.select(part).union(matched_years).distinct().collect()}
+    touched = touched_partitions(spark, fact_root, winners, buckets, key)
     current = latest_snapshot(spark, fact_root, parts=touched)
     if mode == "patch":
         merged = upsert_patch(current, winners, key, stats.present)
@@ -211,6 +214,31 @@ def incremental_load(spark: SparkSession, changes: DataFrame, fact_root: str, lo
     return spark.createDataFrame([audit], AUDIT_SCHEMA)
 
 
+def load_export(spark: SparkSession, path: str, fact_root: str, buckets: int = 1) -> DataFrame:
+    """Load the headed CSV export at ``path`` as the fact table (see :func:`initial_load`) and
+    return the table as stored."""
+    initial_load(csv_snapshot_scan(spark, path), fact_root, buckets=buckets)
+    return latest_snapshot(spark, fact_root)
+
+
+def load_pages(spark: SparkSession, path: str, out: str, page_columns: Sequence[str] = (),
+               types: dict[str, T.DataType] | None = None) -> DataFrame:
+    """Load landed JSON pages into one typed table at ``out`` and return it as stored.
+
+    One row per record, repeats kept: the page's ``page_columns`` (see :func:`json_pages`),
+    ``item`` (its place in the page, from 0) and the fact columns, matched by key. Text stays as
+    sent; a key that is absent or JSON null, and a number or time that can't be read, give NULL. A bare number gives
+    its shortest text (20.50 is 20.5).
+    """
+    types = types or fact_types()
+    records = T.ArrayType(T.StructType([T.StructField(c, T.StringType()) for c in types]))
+    text = (json_pages(spark, path, page_columns)
+            .select(*page_columns, F.posexplode(F.from_json("value", records)).alias("item", "__f"))
+            .select(*page_columns, "item", "__f.*"))
+    apply_schema(text, types, FEED_TIME_FORMATS).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def replay_all_runs(spark: SparkSession, changes: DataFrame, fact_root: str, days: int = 2,
                     mode: str = "patch") -> DataFrame:
     """Catch up: apply every landed run in ascending ``run_date`` order, one snapshot per
@@ -289,50 +317,87 @@ def catch_up_audits(target: DataFrame, changes: DataFrame, days: int = 2,
     return out
 
 
-def catch_up_table(target: DataFrame, changes: DataFrame, days: int = 2,
-                   types: dict[str, T.DataType] | None = None, key: str = KEY,
-                   order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The fact table after patch-applying every landed run in order, in one pass.
-
-    After sequential patch upserts, a cell (id, column) holds the value of the latest run
-    that carried the id and had the column present, taken from that run's winning record
-    (NULL if the winner lacks it); cells no run touched keep the target's value. So: one
-    winner per (run, id) (an aggregation), the runs' present keys (bounded by the schema
-    width), one candidate per winner and present key, and the latest candidate per
-    (id, column). No id's history is gathered in one place and the table is written once
-    instead of once per run. Raises :class:`BatchRejected` as a catch-up would.
+def catch_up_patches(changes: DataFrame, days: int = 2, mode: str = "patch",
+                     types: dict[str, T.DataType] | None = None, key: str = KEY,
+                     order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """What all landed runs, applied in ascending order, change in the table: one row per id.
+
+    Every column but the key is a struct whose ``v`` is the text that the last run to set the
+    column gave it, or NULL if no run set it. A run sets, for each of its ids, the columns that
+    any record of the run carries (all columns in ``replace`` mode), to the values of the id's
+    last-arriving record. Both steps are aggregations with running winners, so no id's history
+    is gathered in one place, and each winning record is decoded once. Raises
+    :class:`BatchRejected` if any run would be rejected.
     """
+    if mode not in ("patch", "replace"):
+        raise ValueError(f"unknown upsert mode {mode!r}")
     types = types or fact_types()
+    columns = [c for c in types if c != key]
     known_sql = "array(" + ", ".join(f"'{k}'" for k in types) + ")"
-    batches = _with_keys(landed_batches(changes, days, extra=[key]))
-    bad = batches.agg(
-        F.count_if(F.col(key).isNull()).alias("missing"),
-        F.expr(f"count_if(size(array_except(__keys, {known_sql})) > 0)").alias("unknown"),
-    ).first()
+    batches = landed_batches(changes, days, extra=[key])
+    # One row per run date, whatever the size of the runs.
+    runs = _with_keys(batches).groupBy(RUN_DATE).agg(
+        F.count_if(F.col(key).isNull()).alias("__missing"),
+        F.expr(f"count_if(size(array_except(__keys, {known_sql})) > 0)").alias("__unknown"),
+        *[F.expr(f"max(array_contains(__keys, '{c}'))").alias(f"__sent{n}") for n, c in enumerate(columns)],
+    ).checkpoint()
+    bad = runs.agg(F.sum("__missing").alias("missing"), F.sum("__unknown").alias("unknown")).first()
     if bad["missing"] or bad["unknown"]:
         raise BatchRejected(f"catch-up rejected: {bad['missing']} record(s) without {key!r}, "
                             f"{bad['unknown']} record(s) with unknown keys")
     winners = (batches.groupBy(RUN_DATE, key)
-               .agg(F.max_by(F.col(RECORD), arrival_struct(order)).alias(RECORD)))
-    present = batches.select(RUN_DATE, F.explode("__keys").alias("__k")).distinct()
-    candidates = (winners.join(F.broadcast(present), RUN_DATE)
-                  .where(F.col("__k") != F.lit(key))
-                  .select(key, "__k", RUN_DATE,
-                          F.element_at(F.from_json(F.col(RECORD), "map<string,string>"), F.col("__k"))
-                          .alias("__v")))
-    latest = candidates.groupBy(key, "__k").agg(
-        F.max_by(F.struct(F.col("__v").alias("v")), F.col(RUN_DATE)).alias("__cell"))
-    columns = [c for c in types if c != key]
-    wide = latest.groupBy(key).pivot("__k", columns).agg(F.first("__cell"))
-    t = target.withColumn("__in_target", F.lit(True)).alias("t")
-    w = wide.alias("w")
-    picks = [f"coalesce(t.{quote(key)}, w.{quote(key)}) AS {quote(key)}"]
-    for c in columns:
+               .agg(F.max_by(F.col(RECORD), arrival_struct(order)).alias(RECORD))
+               .join(F.broadcast(runs), RUN_DATE)
+               .withColumn("__f", record_fields(F.col(RECORD), columns)))
+    sent = "" if mode == "replace" else " FILTER (WHERE __sent{n})"
+    return winners.groupBy(key).agg(*[
+        F.expr(f"max_by(named_struct('v', __f.{quote(c)}), {RUN_DATE}){sent.format(n=n)}").alias(c)
+        for n, c in enumerate(columns)])
+
+
+def apply_patches(target: DataFrame, patches: DataFrame,
+                  types: dict[str, T.DataType] | None = None, key: str = KEY) -> DataFrame:
+    """``target`` with the cells that :func:`catch_up_patches` found set; new ids are added."""
+    types = types or fact_types()
+
+    def pick(c: str) -> str:
         q = quote(c)
-        fresh = typed_sql(f"w.{q}.v", types[c], FEED_TIME_FORMATS)
-        picks.append(f"CASE WHEN w.{q} IS NOT NULL THEN {fresh} ELSE t.{q} END AS {q}")
-    merged = t.join(w, F.col(f"t.{key}") == F.col(f"w.{key}"), "full_outer").selectExpr(*picks)
-    return merged.select(*target.columns)
+        if c == key:
+            return f"coalesce(t.{q}, p.{q}) AS {q}"
+        fresh = typed_sql(f"p.{q}.v", types[c], FEED_TIME_FORMATS)
+        return f"CASE WHEN p.{q} IS NOT NULL THEN {fresh} ELSE t.{q} END AS {q}"
+
+    on = F.col(f"t.{key}") == F.col(f"p.{key}")
+    return target.alias("t").join(patches.alias("p"), on, "full_outer").selectExpr(*map(pick, target.columns))
+
+
+def catch_up_table(target: DataFrame, changes: DataFrame, days: int = 2,
+                   types: dict[str, T.DataType] | None = None, key: str = KEY,
+                   order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """The fact table after patch-applying every landed run in order, computed in one pass."""
+    return apply_patches(target, catch_up_patches(changes, days, "patch", types, key, order), types, key)
+
+
+def catch_up_load(spark: SparkSession, changes: DataFrame, fact_root: str, days: int = 2,
+                  mode: str = "patch", types: dict[str, T.DataType] | None = None, key: str = KEY) -> int | None:
+    """Apply all runs in ``changes`` to the fact table at ``fact_root`` as one new snapshot.
+
+    The table ends up as after one daily load per run, in ascending order, but only the
+    partitions that the runs touch are rewritten, and only once. Applying the same runs again
+    changes nothing. Returns the snapshot number, or None if no run changes anything.
+    """
+    types = types or fact_types()
+    # Materialized: the partitions to rewrite and their new rows both come from it.
+    patches = catch_up_patches(changes, days, mode, types, key).checkpoint()
+    buckets = int(snapshot_manifest(spark, fact_root).get("properties", {}).get("buckets", 1))
+    when = typed_sql("incident_date.v", types["incident_date"], FEED_TIME_FORMATS)
+    touched = touched_partitions(spark, fact_root, patches.selectExpr(quote(key), f"{when} AS incident_date"),
+                                 buckets, key)
+    if not touched:
+        return None
+    merged = apply_patches(latest_snapshot(spark, fact_root, parts=touched), patches, types, key)
+    return publish_snapshot(merged, fact_root, fact_partition(buckets), touched, FACT_WRITE_OPTIONS,
+                            cluster_by=("incident_date", KEY))
 
 
 def arrival_struct(order: Sequence[str]) -> Column:

@@ -30,14 +30,20 @@ def change_feed_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def json_pages(spark: SparkSession, path: str, page_columns: Sequence[str] = ()) -> DataFrame:
+    """Landed JSON pages, one row per file: ``page`` (the file), its text as ``value``, and
+    ``page_columns``, text taken from the names of the pages' folders (``column=value``)."""
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("value", *page_columns)])
+    return spark.read.schema(schema).text(path, wholetext=True).select(
+        F.input_file_name().alias("page"), *page_columns, "value")
+
+
 def json_change_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read landed JSON pages (each file one JSON array of records, as the API returns a
     page) into one row per record: ``record`` (its JSON text), ``page`` (the file) and
     ``position`` within the page. Columns of the records stay in the JSON text; decode
     them with :func:`record_fields` and :func:`record_keys`."""
-    pages = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("page"), F.col("value"))
-    return pages.select(
+    return json_pages(spark, path).select(
         "page",
         F.posexplode(F.from_json("value", T.ArrayType(T.StringType()))).alias("position", RECORD),
     )

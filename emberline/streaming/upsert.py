@@ -1,12 +1,11 @@
-"""Keeping the fact table current as change extracts land, with Structured Streaming.
-
-Each landed extract file is one micro-batch (``maxFilesPerTrigger=1``): the patch upsert
-depends on which columns a batch carries, so batch boundaries must be extract
-boundaries. Each micro-batch goes through the same validated merge as the daily load and
-publishes one snapshot. ``foreachBatch`` is at-least-once; a replayed micro-batch
-re-applies the same winners to the same present columns, which changes nothing, so
-restarts and replays converge on one row per id. The stream does not deduplicate (with
-or without a watermark): that would keep the first record and drop later corrections.
+"""Keeping the fact table current as change records land, with Structured Streaming.
+
+A patch upsert depends on which columns a whole run carries, but a stream may cut the feed
+anywhere. So a micro-batch only says from which run on there is news: the landed rows of that run
+and of all later ones are then applied again, in order, as one merge. Whatever part of a run was
+applied before is overwritten by the whole run, so cuts, restarts and replays all end in the table
+that daily loads would give. The stream does not deduplicate (with or without a watermark): that
+would keep the first record and drop later corrections.
 """
 
 from __future__ import annotations
@@ -16,11 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.plans.loads import apply_batch
-from emberline.schema import KEY
-from emberline.sinks import latest_snapshot
-from emberline.sources.changes import RUN_DATE, with_change_time
-from emberline.functions.dates import lookback_cutoff
+from emberline.plans.loads import catch_up_load
+from emberline.sources.changes import RUN_DATE, change_feed_scan
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("change_id", T.LongType()),
@@ -32,27 +28,27 @@ LANDED_SCHEMA = T.StructType([
 ])
 
 
-def landed_extracts(spark: SparkSession, landing: str, days: int = 2) -> DataFrame:
-    """Stream landed extract files (Parquet, the feed's columns), one file per micro-batch,
-    keeping each row only if it is inside its run's lookback window."""
-    rows = (spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", 1)
-            .parquet(landing))
-    decoded = with_change_time(rows, extra=[KEY])
-    return decoded.where(F.col("data_as_of") >= lookback_cutoff(F.col(RUN_DATE), days))
+def landed_rows(spark: SparkSession, landing: str) -> DataFrame:
+    """Stream the landed feed: a Parquet file, or a folder of them that grows."""
+    path = landing.rstrip("/")
+    # Only a pattern may name a single file; this one matches just the path itself.
+    return spark.readStream.schema(LANDED_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_upsert(spark: SparkSession, landing: str, fact_root: str, checkpoint: str,
                   mode: str = "patch", days: int = 2, available_now: bool = True) -> StreamingQuery:
-    """Start a stream that applies every landed extract to the fact table at
-    ``fact_root``. With ``available_now`` it processes what has landed and stops;
-    restarted with the same ``checkpoint`` it resumes after the last committed extract."""
+    """Start a stream that applies the change feed landing at ``landing`` to the fact table at
+    ``fact_root``. With ``available_now`` it processes what has landed and stops; restarted with
+    the same ``checkpoint`` it resumes after the last committed micro-batch. A record without an
+    id or with an unknown column stops the stream before anything of its batch is written."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        apply_batch(latest_snapshot(spark, fact_root), batch, fact_root, mode)
+        first = batch.agg(F.min(RUN_DATE)).first()[0]
+        if first is not None:
+            news = change_feed_scan(spark, landing).where(F.col(RUN_DATE) >= F.lit(first).cast("timestamp_ntz"))
+            catch_up_load(spark, news, fact_root, days, mode)
 
-    writer = (landed_extracts(spark, landing, days).writeStream
+    writer = (landed_rows(spark, landing).select(RUN_DATE).writeStream
               .foreachBatch(apply).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
