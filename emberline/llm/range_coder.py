@@ -22,9 +22,11 @@ _PARTS = 1 << _PART_BITS
 _LEAST_RANGE = np.uint64(1 << 32)
 _TOP = np.uint64(1 << 48)
 _DIGIT = np.uint64(16)
-_REFRESH = 16
-_SLOTS = 1 << 18
+_REFRESH = 64
+_SLOT_BITS = 18
 _TRUST = 8
+#: Trust in a prediction after it came true (second half) or didn't, by the trust before.
+_NEXT_TRUST = np.array([i >> 1 for i in range(_TRUST)] + [min(i + 1, _TRUST - 1) for i in range(_TRUST)], np.int8)
 
 
 class _Model:
@@ -34,13 +36,13 @@ class _Model:
         self.size = size
         self.bits = max(_LEAST_BITS, size.bit_length() + 1)
         self.shift = np.uint64(self.bits + _PART_BITS)
-        self.after_two = np.full(_SLOTS, size, dtype=np.int32)
+        self.after_two = np.full(1 << _SLOT_BITS, size, dtype=np.int32)
         self.after_one = np.full(size + 1, size, dtype=np.int32)
-        self.trust_two = np.zeros(_SLOTS, dtype=np.int8)
+        self.trust_two = np.zeros(1 << _SLOT_BITS, dtype=np.int8)
         self.trust_one = np.zeros(size + 1, dtype=np.int8)
         self.true = np.ones((_TRUST * _TRUST, 3), dtype=np.int64)
         self.counts = np.ones(size, dtype=np.int64)
-        self.last = self.before = np.full(lanes, size, dtype=np.int64)
+        self.last = self.before = np.full(lanes, size, dtype=np.int32)
         self.new: list[np.ndarray] = []
         self.steps = 0
         self._sum()
@@ -56,13 +58,14 @@ class _Model:
     def predict(self, lanes: int) -> None:
         """Look up the predictions for the first `lanes` lanes, and the parts that each one gets."""
         last, before = self.last[:lanes], self.before[:lanes]
-        self.slot = (before * 40503 + last * 2654435761 >> 7) & (_SLOTS - 1)
+        mixed = before.view(np.uint32) * np.uint32(2246822519) + last.view(np.uint32) * np.uint32(2654435761)
+        self.slot = (mixed >> np.uint32(32 - _SLOT_BITS)).astype(np.int64)
         self.last_now = last
         self.two, self.one = self.after_two[self.slot], self.after_one[last]
         self.now_two, self.now_one = self.trust_two[self.slot], self.trust_one[last]
-        self.state = self.now_two.astype(np.int64) * _TRUST + self.now_one
-        hits = self.true * (_PARTS - 3) // self.true.sum(1, keepdims=True) + 1
-        self.part_two, self.part_one = hits[self.state, 0], hits[self.state, 1]
+        self.state = (self.now_two * np.int8(_TRUST) + self.now_one).astype(np.int64)
+        hits = self.true.T * (_PARTS - 3) // self.true.sum(1) + 1
+        self.part_two, self.part_one = hits[0][self.state], hits[1][self.state]
 
     def intervals(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each id's share of the range, out of 2 ** shift."""
@@ -80,17 +83,21 @@ class _Model:
     def ids_at(self, places: np.ndarray) -> np.ndarray:
         """The ids whose shares hold the given places."""
         if self.owners is None:
-            self.owners = np.repeat(np.arange(self.size), np.diff(self.sums))
+            self.owners = np.repeat(np.arange(self.size, dtype=np.int32), np.diff(self.sums))
         known = self.part_two + self.part_one
         rest = np.maximum(places - (known << self.bits), 0)
         ids = self.owners[(rest / (_PARTS - known)).astype(np.int64)]
         part = places >> self.bits
-        return np.where(part < self.part_two, self.two, np.where(part < known, self.one, ids))
+        rows = np.flatnonzero(part < known)
+        ids[rows] = self.one[rows]
+        rows = np.flatnonzero(part < self.part_two)
+        ids[rows] = self.two[rows]
+        return ids
 
     def learn(self, ids: np.ndarray) -> None:
         by_two = ids == self.two
         by_one = ids == self.one
-        kind = np.where(by_two, 0, np.where(by_one, 1, 2))
+        kind = ~by_two * (np.int8(2) - by_one)  # 0 and 1: predicted from two ids or one; 2: by neither
         self.true += np.bincount(self.state * 3 + kind, minlength=self.true.size).reshape(self.true.shape)
         for table, trust, place, now, hit in (
             (self.after_two, self.trust_two, self.slot, self.now_two, by_two),
@@ -98,18 +105,32 @@ class _Model:
         ):
             wrong = np.flatnonzero(~hit & (now == 0))
             table[place[wrong]] = ids[wrong]
-            trust[place] = np.where(hit, np.minimum(now + 1, _TRUST - 1), now >> 1)
-        self.new.append(ids[kind == 2])
+            trust[place] = _NEXT_TRUST[hit * np.int8(_TRUST) + now]
+        self.new.append(ids[np.flatnonzero(kind == 2)])
         self.before = self.last_now
         self.last = ids
         self.steps += 1
-        if self.steps % _REFRESH == 0:
+        # Often at first, when there is most to learn.
+        if self.steps % _REFRESH == 0 or self.steps & (self.steps - 1) == 0:
             new = np.concatenate(self.new)
             self.new = []
             self.counts += 8 * np.bincount(new, minlength=self.size)
             self._sum()
 
 
+def _settled_lanes(low: np.ndarray, span: np.ndarray, rows: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The lanes, among `rows` or all, whose first digit is done: lanes, low ends and renewed spans.
+
+    A lane whose range got too small around a digit's edge gives up what lies beyond the edge.
+    """
+    a, s = (low, span) if rows is None else (low[rows], span[rows])
+    settled = (a ^ (a + s)) < _TOP
+    done = np.flatnonzero(settled | (s < _LEAST_RANGE))
+    a, s, settled = a[done], s[done], settled[done]
+    s = np.where(settled, s, (~a + np.uint64(1)) & (_LEAST_RANGE - np.uint64(1)))
+    return done if rows is None else rows[done], a, s
+
+
 def _shape(count: int) -> tuple[int, int]:
     """Lanes and steps for a number of ids; only the last lane may be shorter."""
     steps = -(-count // max(min(LANES, count // LEAST_IDS), 1))
@@ -123,7 +144,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
         return np.array([_MAGIC, 0, 0, 0, 0], "<u4").tobytes()
     lanes, steps = _shape(count)
     size = int(ids.max()) + 1
-    table = np.zeros(lanes * steps, np.int64)
+    table = np.zeros(lanes * steps, np.int32)
     table[:count] = ids
     table = np.ascontiguousarray(table.reshape(lanes, steps).T)
     short = steps - (lanes * steps - count)
@@ -137,16 +158,12 @@ def encode_ids(ids: np.ndarray) -> bytes:
         unit = span[:now] >> model.shift
         low[:now] += start * unit
         span[:now] = width * unit
-        rows = np.arange(now)
+        rows, a, s = _settled_lanes(low[:now], span[:now])
         while len(rows):
-            a, s = low[rows], span[rows]
-            settled = (a ^ (a + s)) < _TOP
-            keep = settled | (s < _LEAST_RANGE)
-            rows, a, s, settled = rows[keep], a[keep], s[keep], settled[keep]
-            s = np.where(settled, s, (~a + np.uint64(1)) & (_LEAST_RANGE - np.uint64(1)))
             digits[rows, used[rows]] = (a >> np.uint64(48)).astype(np.uint16)
             used[rows] += 1
             low[rows], span[rows] = a << _DIGIT, s << _DIGIT
+            rows, a, s = _settled_lanes(low, span, rows)
         model.learn(table[step, :now])
     for shift in (48, 32, 16, 0):
         digits[np.arange(lanes), used] = (low >> np.uint64(shift)).astype(np.uint16)
@@ -172,7 +189,7 @@ def decode_ids(block: bytes) -> np.ndarray:
     for _ in range(4):
         code = (code << _DIGIT) | digits[at]
         at += 1
-    table = np.zeros((steps, lanes), np.uint32)
+    table = np.zeros((steps, lanes), np.int32)
     model = _Model(lanes, size)
     for step in range(steps):
         now = lanes if step < short else lanes - 1
@@ -182,16 +199,12 @@ def decode_ids(block: bytes) -> np.ndarray:
         start, width = model.intervals(ids)
         low[:now] += start * unit
         span[:now] = width * unit
-        rows = np.arange(now)
+        rows, a, s = _settled_lanes(low[:now], span[:now])
         while len(rows):
-            a, s = low[rows], span[rows]
-            settled = (a ^ (a + s)) < _TOP
-            keep = settled | (s < _LEAST_RANGE)
-            rows, a, s, settled = rows[keep], a[keep], s[keep], settled[keep]
-            s = np.where(settled, s, (~a + np.uint64(1)) & (_LEAST_RANGE - np.uint64(1)))
             code[rows] = (code[rows] << _DIGIT) | digits[at[rows]]
             at[rows] += 1
             low[rows], span[rows] = a << _DIGIT, s << _DIGIT
+            rows, a, s = _settled_lanes(low, span, rows)
         table[step, :now] = ids
         model.learn(ids)
-    return table.T.reshape(-1)[:count]
+    return table.T.reshape(-1)[:count].view(np.uint32)

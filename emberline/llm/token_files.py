@@ -24,6 +24,8 @@ from emberline.llm.text_arrays import BYTE_VALUES, part_hashes, running_sums, te
 
 #: A block is closed after the document that fills it to this many ids.
 BLOCK_IDS = 1 << 20
+#: Ids of distinct stretches that a worker remembers, to bound its memory.
+REMEMBERED_IDS = 1 << 23
 #: Appended to each document.
 END_ID = 0
 #: A space before one of these bytes begins a new pre-token, whatever precedes it.
@@ -33,7 +35,11 @@ _SCHEMA = "file int, block int, before long, doc_ids array<long>, sizes array<lo
 
 
 class CorpusTokenizer:
-    """A byte-level tokenizer that encodes each distinct stretch between spaces once."""
+    """A byte-level tokenizer that encodes each distinct stretch between spaces once.
+
+    Stretches are known by their hashes. Those of earlier texts are remembered until their ids exceed
+    `REMEMBERED_IDS`; then the memory starts afresh.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -42,6 +48,11 @@ class CorpusTokenizer:
         self.lengths = np.zeros(max(words.values()) + 1, dtype=np.int64)
         for token, i in words.items():  # such vocabularies write a character for each byte
             self.lengths[i] = len(token)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.places = self.counts = np.zeros(0, np.int64)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a slice, and each text's place among them."""
@@ -55,13 +66,25 @@ class CorpusTokenizer:
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))
         hashes = part_hashes(running_sums(BYTE_VALUES[data]), starts, ends)
-        _, first, unit = np.unique(hashes, return_index=True, return_inverse=True)
-        starts, ends = starts[first], ends[first]
+        distinct, first, unit = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.ids) > REMEMBERED_IDS:
+            self._forget()
+        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
+        if len(new):
+            self._remember(distinct[new], data, starts[first[new]], ends[first[new]])
+        unit = np.searchsorted(self.hashes, distinct)[unit]
+        counts = self.counts[unit]
+        total = np.cumsum(counts)
+        out = self.ids[np.arange(total[-1]) + np.repeat(self.places[unit] - total + counts, counts)]
+        return out, np.concatenate([[0], total])[np.searchsorted(starts, offsets)]
+
+    def _remember(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Encode stretches of the data and keep their ids."""
         # Stretches that begin with a space can be encoded one after the other as one text.
         joined = (data[starts] == 0x20) & (ends - starts > 1)
         joined[joined] = _AFTER_SPACE[data[starts[joined] + 1]]
         order = np.argsort(~joined, kind="stable")
-        starts, ends = starts[order], ends[order]
+        hashes, starts, ends = hashes[order], starts[order], ends[order]
         sizes = ends - starts
         done = np.cumsum(sizes)
         raw = data[np.arange(done[-1]) + np.repeat(starts - done + sizes, sizes)].tobytes()
@@ -73,13 +96,12 @@ class CorpusTokenizer:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids = np.concatenate([np.array(x, np.uint32) for x in ids])
         places = np.concatenate([[0], np.searchsorted(np.cumsum(self.lengths[ids]), done, side="right")])
-        where = np.empty(len(order), np.int64)
-        where[order] = np.arange(len(order))
-        unit = where[unit]
-        counts = np.diff(places)[unit]
-        total = np.cumsum(counts)
-        out = ids[np.arange(total[-1]) + np.repeat(places[unit] - total + counts, counts)]
-        return out, np.concatenate([[0], total])[np.searchsorted(np.flatnonzero(begins), offsets)]
+        hashes = np.concatenate([self.hashes, hashes])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.places = np.concatenate([self.places, places[:-1] + len(self.ids)])[order]
+        self.counts = np.concatenate([self.counts, np.diff(places)])[order]
+        self.ids = np.concatenate([self.ids, ids])
 
 
 @lru_cache(maxsize=2)
