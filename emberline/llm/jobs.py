@@ -19,7 +19,7 @@ from emberline.llm.mixture import mix_sources
 from emberline.llm.piece_sampling import encode_pieces
 from emberline.llm.quality import judge_quality
 from emberline.llm.secrets import scan_secrets
-from emberline.llm.token_files import read_token_files, with_checksums, write_token_files
+from emberline.llm.token_files import read_token_files, write_token_files
 from emberline.llm.toxicity import fit_toxicity, score_toxicity
 from emberline.sinks import shared_folder
 
@@ -88,4 +88,4 @@ def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
     """Write the token ids of all documents, and read them back with their places and checksums."""
     folder = shared_folder(spark, "token-files")
     write_token_files(_table(spark, tables, "documents"), vocabulary_file("byte_bpe_50k.json"), folder)
-    return with_checksums(read_token_files(spark, folder))
+    return read_token_files(spark, folder, checksums=True)

@@ -22,31 +22,39 @@ _PARTS = 1 << _PART_BITS
 _LEAST_RANGE = np.uint64(1 << 32)
 _TOP = np.uint64(1 << 48)
 _DIGIT = np.uint64(16)
-_REFRESH = 64
+#: Steps after which the predictions' weights and the frequencies are renewed.
+_REWEIGH, _REFRESH = 4, 64
 _SLOT_BITS = 18
-_TRUST = 8
-#: Trust in a prediction after it came true (second half) or didn't, by the trust before.
-_NEXT_TRUST = np.array([i >> 1 for i in range(_TRUST)] + [min(i + 1, _TRUST - 1) for i in range(_TRUST)], np.int8)
+_TRUST_BITS = 3
+_MOST_TRUST = (1 << _TRUST_BITS) - 1
 
 
 class _Model:
-    """Predictions from the two, one and no preceding ids, renewed after every step."""
+    """Predictions from the two, one and no preceding ids, renewed after every step.
+
+    A prediction is kept as one number: the id, and in its last bits how far it is trusted.
+    """
 
     def __init__(self, lanes: int, size: int):
         self.size = size
         self.bits = max(_LEAST_BITS, size.bit_length() + 1)
         self.shift = np.uint64(self.bits + _PART_BITS)
-        self.after_two = np.full(1 << _SLOT_BITS, size, dtype=np.int32)
-        self.after_one = np.full(size + 1, size, dtype=np.int32)
-        self.trust_two = np.zeros(1 << _SLOT_BITS, dtype=np.int8)
-        self.trust_one = np.zeros(size + 1, dtype=np.int8)
-        self.true = np.ones((_TRUST * _TRUST, 3), dtype=np.int64)
+        self.after_two = np.full(1 << _SLOT_BITS, size << _TRUST_BITS, dtype=np.int64 if size >> 27 else np.int32)
+        self.after_one = np.full(size + 1, size << _TRUST_BITS, dtype=self.after_two.dtype)
+        self.true = np.ones((1 << 2 * _TRUST_BITS, 3), dtype=np.int64)
         self.counts = np.ones(size, dtype=np.int64)
         self.last = self.before = np.full(lanes, size, dtype=np.int32)
-        self.new: list[np.ndarray] = []
+        self.new: list[tuple] = []
+        self.kinds: list[np.ndarray] = []
         self.steps = 0
+        self._weigh()
         self._sum()
 
+    def _weigh(self) -> None:
+        """Share the range by how often predictions of each trust came true."""
+        hits = self.true * (_PARTS - 3) // self.true.sum(1, keepdims=True) + 1
+        self.hits_two, self.hits_one = hits[:, 0].copy(), hits[:, 1].copy()
+
     def _sum(self) -> None:
         """Scale the frequencies' sums to a power of two, with a share for every id."""
         sums = np.concatenate([[0], np.cumsum(self.counts)])
@@ -61,24 +69,23 @@ class _Model:
         mixed = before.view(np.uint32) * np.uint32(2246822519) + last.view(np.uint32) * np.uint32(2654435761)
         self.slot = (mixed >> np.uint32(32 - _SLOT_BITS)).astype(np.int64)
         self.last_now = last
-        self.two, self.one = self.after_two[self.slot], self.after_one[last]
-        self.now_two, self.now_one = self.trust_two[self.slot], self.trust_one[last]
-        self.state = (self.now_two * np.int8(_TRUST) + self.now_one).astype(np.int64)
-        hits = self.true.T * (_PARTS - 3) // self.true.sum(1) + 1
-        self.part_two, self.part_one = hits[0][self.state], hits[1][self.state]
+        two, one = self.after_two[self.slot], self.after_one[last]
+        self.two, self.one = two >> _TRUST_BITS, one >> _TRUST_BITS
+        self.trust_two, self.trust_one = two & _MOST_TRUST, one & _MOST_TRUST
+        self.state = ((self.trust_two << _TRUST_BITS) + self.trust_one).astype(np.int64)
+        self.part_two, self.part_one = self.hits_two[self.state], self.hits_one[self.state]
 
     def intervals(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each id's share of the range, out of 2 ** shift."""
+        self.by_two = ids == self.two
+        self.by_one = (ids == self.one) & ~self.by_two
         known = self.part_two + self.part_one
-        rest = _PARTS - known
+        rest = (_PARTS - known) * ~(self.by_two | self.by_one)
         begin = self.sums[ids]
-        start = (known << self.bits) + rest * begin
-        width = rest * (self.sums[ids + 1] - begin)
-        rows = np.flatnonzero(ids == self.one)
-        start[rows], width[rows] = self.part_two[rows] << self.bits, self.part_one[rows] << self.bits
-        rows = np.flatnonzero(ids == self.two)
-        start[rows], width[rows] = 0, self.part_two[rows] << self.bits
-        return start.astype(np.uint64), width.astype(np.uint64)
+        # An id takes the part of the first prediction that names it, or its share of the rest.
+        start = ((known * (rest > 0) + self.part_two * self.by_one) << self.bits) + rest * begin
+        width = ((self.part_two * self.by_two + self.part_one * self.by_one) << self.bits) + rest * (self.sums[1:][ids] - begin)
+        return start.view(np.uint64), width.view(np.uint64)
 
     def ids_at(self, places: np.ndarray) -> np.ndarray:
         """The ids whose shares hold the given places."""
@@ -89,32 +96,34 @@ class _Model:
         ids = self.owners[(rest / (_PARTS - known)).astype(np.int64)]
         part = places >> self.bits
         rows = np.flatnonzero(part < known)
-        ids[rows] = self.one[rows]
-        rows = np.flatnonzero(part < self.part_two)
-        ids[rows] = self.two[rows]
+        ids[rows] = np.where(part[rows] < self.part_two[rows], self.two[rows], self.one[rows])
         return ids
 
     def learn(self, ids: np.ndarray) -> None:
-        by_two = ids == self.two
-        by_one = ids == self.one
-        kind = ~by_two * (np.int8(2) - by_one)  # 0 and 1: predicted from two ids or one; 2: by neither
-        self.true += np.bincount(self.state * 3 + kind, minlength=self.true.size).reshape(self.true.shape)
-        for table, trust, place, now, hit in (
-            (self.after_two, self.trust_two, self.slot, self.now_two, by_two),
-            (self.after_one, self.trust_one, self.last_now, self.now_one, by_one),
+        """Take in the ids of a step, after `intervals` was asked for them."""
+        for table, place, predicted, trust in (
+            (self.after_two, self.slot, self.two, self.trust_two),
+            (self.after_one, self.last_now, self.one, self.trust_one),
         ):
-            wrong = np.flatnonzero(~hit & (now == 0))
-            table[place[wrong]] = ids[wrong]
-            trust[place] = _NEXT_TRUST[hit * np.int8(_TRUST) + now]
-        self.new.append(ids[np.flatnonzero(kind == 2)])
+            hit = ids == predicted
+            # One more if it came true, else half; an id that lost all trust is replaced.
+            renewed = np.minimum((trust + hit * (trust + 2)) >> 1, _MOST_TRUST)
+            replaced = ~hit & (trust == 0)
+            table[place] = ((predicted + replaced * (ids - predicted)) << _TRUST_BITS) + renewed
+        self.kinds.append(self.state * 3 + 2 - self.by_one - 2 * self.by_two)
+        self.new.append((ids, self.kinds[-1]))
         self.before = self.last_now
         self.last = ids
         self.steps += 1
-        # Often at first, when there is most to learn.
-        if self.steps % _REFRESH == 0 or self.steps & (self.steps - 1) == 0:
-            new = np.concatenate(self.new)
+        early = self.steps & (self.steps - 1) == 0  # often at first, when there is most to learn
+        if early or self.steps % _REWEIGH == 0:
+            self.true += np.bincount(np.concatenate(self.kinds), minlength=self.true.size).reshape(self.true.shape)
+            self.kinds = []
+            self._weigh()
+        if early or self.steps % _REFRESH == 0:
+            ids, kinds = map(np.concatenate, zip(*self.new))
             self.new = []
-            self.counts += 8 * np.bincount(new, minlength=self.size)
+            self.counts += 8 * np.bincount(ids[np.flatnonzero(kinds % 3 == 2)], minlength=self.size)
             self._sum()
 
 

@@ -26,11 +26,13 @@ from emberline.llm.text_arrays import BYTE_VALUES, part_hashes, running_sums, te
 BLOCK_IDS = 1 << 20
 #: Ids of distinct stretches that a worker remembers, to bound its memory.
 REMEMBERED_IDS = 1 << 23
+#: Texts are encoded in slices of about this many bytes.
+SLICE_BYTES = 1 << 21
 #: Appended to each document.
 END_ID = 0
 #: A space before one of these bytes begins a new pre-token, whatever precedes it.
 _AFTER_SPACE = np.array([0x21 <= i <= 0x7E or i == 0xC3 for i in range(256)])
-_BATCH_BYTES = 1 << 13
+_BATCH_BYTES, _BATCH_TEXTS = 1 << 10, 256
 _SCHEMA = "file int, block int, before long, doc_ids array<long>, sizes array<long>, ids binary"
 
 
@@ -52,7 +54,7 @@ class CorpusTokenizer:
 
     def _forget(self) -> None:
         self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
-        self.places = self.counts = np.zeros(0, np.int64)
+        self.places = self.counts = np.zeros(0, np.int32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a slice, and each text's place among them."""
@@ -69,22 +71,27 @@ class CorpusTokenizer:
         distinct, first, unit = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.ids) > REMEMBERED_IDS:
             self._forget()
-        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
-        if len(new):
-            self._remember(distinct[new], data, starts[first[new]], ends[first[new]])
-        unit = np.searchsorted(self.hashes, distinct)[unit]
-        counts = self.counts[unit]
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.searchsorted(self.hashes, distinct, side="right") == at
+        if new.any():
+            places, counts = self._encoded(data, starts[first[new]], ends[first[new]])
+            self.hashes = np.insert(self.hashes, at[new], distinct[new])
+            self.places = np.insert(self.places, at[new], places)
+            self.counts = np.insert(self.counts, at[new], counts)
+            at += np.cumsum(new) - new
+        unit = at[unit]
+        counts = self.counts[unit].astype(np.int64)
         total = np.cumsum(counts)
         out = self.ids[np.arange(total[-1]) + np.repeat(self.places[unit] - total + counts, counts)]
         return out, np.concatenate([[0], total])[np.searchsorted(starts, offsets)]
 
-    def _remember(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Encode stretches of the data and keep their ids."""
+    def _encoded(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode stretches of the data; returns where the ids of each begin in `ids`, and their number."""
         # Stretches that begin with a space can be encoded one after the other as one text.
         joined = (data[starts] == 0x20) & (ends - starts > 1)
         joined[joined] = _AFTER_SPACE[data[starts[joined] + 1]]
         order = np.argsort(~joined, kind="stable")
-        hashes, starts, ends = hashes[order], starts[order], ends[order]
+        starts, ends = starts[order], ends[order]
         sizes = ends - starts
         done = np.cumsum(sizes)
         raw = data[np.arange(done[-1]) + np.repeat(starts - done + sizes, sizes)].tobytes()
@@ -92,16 +99,18 @@ class CorpusTokenizer:
         full = int(done[count - 1]) if count else 0
         cuts = np.unique(np.searchsorted(done[:count], np.arange(_BATCH_BYTES, full, _BATCH_BYTES)))
         cuts = [0, *done[cuts[cuts < count]].tolist(), *([full] if full else []), *done[count:].tolist()]
-        texts = [raw[a:b].decode() for a, b in zip(cuts, cuts[1:])]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.concatenate([np.array(x, np.uint32) for x in ids])
-        places = np.concatenate([[0], np.searchsorted(np.cumsum(self.lengths[ids]), done, side="right")])
-        hashes = np.concatenate([self.hashes, hashes])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes = hashes[order]
-        self.places = np.concatenate([self.places, places[:-1] + len(self.ids)])[order]
-        self.counts = np.concatenate([self.counts, np.diff(places)])[order]
+        ids = [np.zeros(0, np.uint32)]
+        for i in range(0, len(cuts) - 1, _BATCH_TEXTS):  # encodings take far more memory than their ids
+            part = cuts[i : i + _BATCH_TEXTS + 1]
+            texts = [raw[a:b].decode() for a, b in zip(part, part[1:])]
+            ids += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate(ids)
+        edges = np.concatenate([[0], np.searchsorted(np.cumsum(self.lengths[ids]), done, side="right")])
+        places, counts = np.empty((2, len(order)), np.int32)
+        places[order] = edges[:-1] + len(self.ids)
+        counts[order] = np.diff(edges)
         self.ids = np.concatenate([self.ids, ids])
+        return places, counts
 
 
 @lru_cache(maxsize=2)
@@ -134,7 +143,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> None
 
         for batch in batches:
             keys = batch.column(0).to_pylist()
-            for first, data, offsets in text_slices(batch.column(1)):
+            for first, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 ids, places = tokenizer.encode(data, offsets)
                 for i, (a, b) in enumerate(zip(places[:-1], places[1:]), first):
                     doc_ids.append(keys[i])
@@ -150,10 +159,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> None
     rows.mapInArrow(run, _SCHEMA).write.parquet(folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, checksums: bool = False) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids of each document of a corpus.
 
-    Fails on a block whose checksum doesn't fit.
+    With `checksums`, ids_crc32 takes the place of ids: the CRC-32 of a document's ids as
+    little-endian 32-bit numbers. Fails on a block whose own checksum doesn't fit.
     """
     blocks = spark.read.schema(_SCHEMA).parquet(folder)
     # One row for each file that was written, so this stays small.
@@ -169,27 +179,20 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 file, _, before, doc_ids, sizes, block = (column[row] for column in batch.columns)
                 sizes = np.asarray(sizes.values)
                 ends = np.cumsum(sizes)
-                edges = pa.array(np.concatenate([[0], ends]).astype(np.int32))
-                ids = pa.array(decode_ids(block.as_py()).astype(np.int32))
+                ids = decode_ids(block.as_py()).astype("<u4")
+                if checksums:
+                    last = pa.array([zlib.crc32(ids[b - n : b]) for b, n in zip(ends.tolist(), sizes.tolist())], pa.int64())
+                else:
+                    edges = pa.array(np.concatenate([[0], ends]).astype(np.int32))
+                    last = pa.ListArray.from_arrays(edges, pa.array(ids.view(np.int32)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         doc_ids.values,
                         pa.array(starts[file.as_py()] + before.as_py() + ends - sizes),
                         pa.array(sizes),
-                        pa.ListArray.from_arrays(edges, ids),
+                        last,
                     ],
-                    names=["doc_id", "start", "n_tokens", "ids"],
+                    names=["doc_id", "start", "n_tokens", "ids_crc32" if checksums else "ids"],
                 )
 
-    return blocks.mapInArrow(run, "doc_id long, start long, n_tokens long, ids array<int>")
-
-
-def with_checksums(read: DataFrame) -> DataFrame:
-    """Replace ids with ids_crc32: the CRC-32 of a document's ids as little-endian 32-bit numbers."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(np.asarray(ids.values).astype("<u4").tobytes()) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return read.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return blocks.mapInArrow(run, f"doc_id long, start long, n_tokens long, {'ids_crc32 long' if checksums else 'ids array<int>'}")

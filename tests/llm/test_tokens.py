@@ -10,11 +10,12 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from emberline.llm import token_files
 from emberline.llm.mixture import curriculum, mix_sources
 from emberline.llm.piece_sampling import encode_pieces, sample_segmentations, vocabulary
 from emberline.llm.range_coder import decode_ids, encode_ids
 from emberline.llm.token_counts import count_after_edits, count_tokens
-from emberline.llm.token_files import read_token_files, with_checksums, write_token_files
+from emberline.llm.token_files import read_token_files, write_token_files
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 PIECES, TOKENS, RANKS = (os.path.join(FOLDER, n) for n in ("piece_bpe_32k.model", "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"))
@@ -107,7 +108,7 @@ def test_range_coder_round_trips():
 
 def test_token_files_hold_what_the_tokenizer_gives(spark, scratch):
     write_token_files(documents(spark), TOKENS, f"{scratch}/corpus")
-    rows = with_checksums(read_token_files(spark, f"{scratch}/corpus")).orderBy("start").collect()
+    rows = read_token_files(spark, f"{scratch}/corpus", checksums=True).orderBy("start").collect()
     tokenizer = Tokenizer.from_file(TOKENS)
     docs = sorted(documents(spark).collect(), key=lambda r: (r.doc_id is not None, r.doc_id or 0))
     start = 0
@@ -115,3 +116,15 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch):
         ids = np.array([*tokenizer.encode(doc.text or "", add_special_tokens=False).ids, 0], "<u4")
         assert tuple(row) == (doc.doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+
+
+def test_remembered_words_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_IDS", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ours, library = token_files.CorpusTokenizer(path), Tokenizer.from_file(path)
+    texts = ["one two three", "two  three\nfour", "", "ein Öl, zwei Öle", "one", "three two one " * 20, " two", "naïve 12 12", "two three"]
+    for text in texts * 2:
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, places = ours.encode(data, np.array([0, len(data)]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+        assert places.tolist() == [0, len(ids)]
