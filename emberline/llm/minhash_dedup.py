@@ -80,8 +80,12 @@ def _candidate_links(texts: DataFrame, similarity: float) -> DataFrame:
     orders = orders.repartitionByRange(parts, "tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
 
     def run(batches):
+        last = None
         for batch in batches:
+            if last is not None:  # neighbours may lie in two batches
+                batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
             n = batch.num_rows
+            last = batch.slice(max(n - NEIGHBOURS, 0))
             if n < 2:
                 continue
             ids = batch.column("doc_id").to_numpy()
