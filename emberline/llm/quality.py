@@ -1,8 +1,9 @@
 """Quality rules whose cutoffs come with a guarantee on how many good texts they reject.
 
-Each rule rejects a text when a measure of it exceeds a cutoff. The cutoffs are chosen per
-language from labelled texts: the strictest one for which an exact binomial test shows that at
-most `RISK` of the good texts are rejected. All of it is DataFrame work in the JVM.
+Each rule rejects a text when a measure of it reaches a cutoff. The cutoffs are chosen per language,
+or group of small languages, from labelled texts: the strictest ones for which an exact binomial test
+shows that all rules together reject at most `RISK` of the good texts. All of it is DataFrame work in
+the JVM.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from emberline.llm.tables import stored
 
-#: Of a language's good texts, at most this share may be rejected by all rules together,
+#: Of the good texts of a language, or of a group of small ones, all rules together may reject at most this share,
 RISK = 0.01
-#: and the chance that any language exceeds it is at most this.
+#: and the chance that any of them exceeds it is at most this.
 ERROR_LEVEL = 0.05
 #: Rules: name, and measure as SQL over the columns of `text_measures`. All lie between 0 and 1.
 RULES = {
@@ -117,34 +118,62 @@ def _chance_of_fewer(rejected: str, texts: str, share: float) -> str:
 def controlled_cutoffs(measures: DataFrame, labels: DataFrame) -> DataFrame:
     """Per language (lang, null included) and rule: the strictest cutoff with a controlled risk.
 
-    `labels` has doc_id and quality (1: good). A cutoff passes if, were it to reject more than its
-    share of `RISK`, so few rejected texts among the good ones would have a chance of at most
-    `ERROR_LEVEL`, divided by the number of languages and rules. Cutoffs are tested from the
-    loosest on until one fails, which needs no further correction. Where nothing passes, for want
-    of labelled texts, the rule rejects nothing and has no row.
+    `labels` has doc_id and quality (1: good). Languages are judged one by one; those with too few
+    good texts form one group, which the next larger languages join until it has enough. Where all
+    texts together are too few for any proof, no rule has a row.
+
+    The cutoffs of a group's rules are tightened together, and all texts that any rule rejects
+    count. They pass if, were they to reject more than `RISK`, so few rejected texts among the good
+    ones would have a chance of at most `ERROR_LEVEL`, divided by the number of languages. Which
+    rule is tightened next depends on the good texts of the other groups only (the cutoff that
+    rejects fewest of them, the looser one of equals), so testing until one fails needs no further
+    correction.
     """
-    steps = ", ".join(f"named_struct('rule', '{r}', 'step', CAST(floor({m} * {CUTOFFS}) AS int))" for r, m in RULES.items())
-    good = labels.where("quality = 1").selectExpr("CAST(doc_id AS long) AS doc_id").distinct()
-    counts = (
-        measures.join(good, "doc_id")
-        .selectExpr("lang", f"inline(array({steps}))")
-        .groupBy("lang", "rule", "step")
-        .agg(F.count("*").alias("n"))
+    steps = ", ".join(f"CAST(least(floor({m} * {CUTOFFS}), {CUTOFFS - 1}) AS int)" for m in RULES.values())
+    good = labels.where("quality = 1").selectExpr("CAST(doc_id AS long) AS doc_id", "1L AS good").distinct()
+    texts = measures.join(good, "doc_id", "left").selectExpr("lang", f"array({steps}) AS steps", "coalesce(good, 0L) AS good")
+    texts = stored(texts.groupBy("lang", "steps").agg(F.sum("good").alias("n")), "labelled-measures")
+    languages = (
+        texts.groupBy("lang")
+        .agg(F.sum("n").alias("size"))
+        .withColumn("level", F.expr(f"{ERROR_LEVEL} / greatest(count_if(size > 0) OVER (), 1)"))
+        .withColumn("least", F.expr(f"ln(level) / ln(1 - {RISK})"))
+        .withColumn("place", F.expr("row_number() OVER (ORDER BY size, lang)"))
+        .withColumn("smaller", F.expr("sum(size) OVER (ORDER BY place) - size"))
+        .withColumn("part", F.expr("if(size < least OR smaller < least, 0, place)"))
+        .selectExpr("lang AS of_lang", "part", "level", "least", "sum(size) OVER (PARTITION BY part) AS size")
+        .where("size >= least")
     )
-    share = RISK / len(RULES)
-    by_rule = "PARTITION BY lang, rule"
-    return (
-        counts.groupBy("lang", "rule")
-        .agg(F.collect_list(F.struct("step", "n")).alias("found"), F.sum("n").alias("texts"))
-        .selectExpr("lang", "rule", "texts", "found", "approx_count_distinct(lang, 0.01) OVER () + 1 AS strata", f"explode(sequence(0, {CUTOFFS} - 1)) AS cutoff")
-        .withColumn("rejected", F.expr("aggregate(found, 0L, (a, x) -> a + if(x.step >= cutoff, x.n, 0L))"))
-        .withColumn("chance", F.expr(_chance_of_fewer("rejected", "texts", share)))
-        .withColumn("failed", F.expr(f"chance > {ERROR_LEVEL} / (strata * {len(RULES)})"))
-        .withColumn("failed", F.expr(f"max(failed) OVER ({by_rule} ORDER BY cutoff DESC)"))
-        .where("NOT failed")
-        .groupBy("lang", "rule")
-        .agg(F.min("cutoff").alias("cutoff"))
+    languages = stored(languages, "language-groups")
+    texts = texts.where("n > 0").join(F.broadcast(languages), F.col("lang").eqNullSafe(F.col("of_lang")))
+    beyond = f"transform(sequence(0, {CUTOFFS - 1}), c -> aggregate(found, 0L, (a, x) -> a + if(x.step >= c, x.n, 0L)))"
+    order = (
+        texts.selectExpr("part", "n", "posexplode(steps) AS (rule, step)")
+        .groupBy("part", "rule", "step")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("part", "rule")
+        .agg(F.collect_list(F.struct("step", "n")).alias("found"))
+        .selectExpr("part", "rule", f"posexplode({beyond}) AS (cutoff, own)")
+        .selectExpr(
+            "part", "rule", "cutoff", f"(sum(own) OVER (PARTITION BY rule, cutoff) - own) * {CUTOFFS} + {CUTOFFS} - cutoff AS turn"
+        )
+    )
+    order = stored(order, "cutoff-order")
+    turns = order.groupBy("part").agg(F.array_sort(F.collect_list(F.struct("rule", "cutoff", "turn"))).alias("turns"))
+    chance = _chance_of_fewer("rejected", "size", RISK)
+    stops = (
+        texts.join(F.broadcast(turns), "part")
+        .withColumn("turn", F.expr(f"array_min(transform(steps, (x, i) -> turns[i * {CUTOFFS} + x].turn))"))
+        .groupBy("part", "turn", "size", "level")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("rejected", F.expr("sum(n) OVER (PARTITION BY part ORDER BY turn)"))
+        .where(f"CASE WHEN rejected > {RISK} * size THEN true ELSE {chance} > level END")
+        .groupBy("part")
+        .agg(F.min("turn").alias("stop"))
     )
+    names = ", ".join(f"'{r}'" for r in RULES)
+    cutoffs = order.join(stops, "part").where("turn < stop").groupBy("part", "rule").agg(F.min("cutoff").alias("cutoff"))
+    return languages.join(cutoffs, "part").selectExpr("of_lang AS lang", f"array({names})[rule] AS rule", "cutoff")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -154,8 +183,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (fewer than 50
     words, or more than half of them repeated), kept (false if base_failed or any controlled rule
     rejects the text) and broken_rules (names, comma-joined). Null and empty texts fail for want of
-    words; repeated rows each get their result. Languages without enough labelled texts only have
-    the fixed limits.
+    words; repeated rows each get their result. Small languages share their cutoffs; only where all
+    labelled texts together are too few are there just the fixed limits.
     """
     measures = stored(text_measures(docs), "text-measures")
     cutoffs = controlled_cutoffs(measures, labels).groupBy(F.col("lang").alias("of_lang"))
