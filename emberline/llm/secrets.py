@@ -66,26 +66,66 @@ def _tables() -> list[tuple[frozenset, np.ndarray, np.ndarray]]:
 
 _TABLES = _tables()
 
+#: How ordinary identifiers go on after a lower-case letter, an upper-case letter, a digit and a symbol
+#: (columns in the same order): words and numbers stay together. Rough values, in favour of text.
+_MIXED_CASE = np.array([[0.82, 0.08, 0.06, 0.04], [0.6, 0.3, 0.06, 0.04], [0.07, 0.08, 0.75, 0.1], [0.35, 0.4, 0.2, 0.05]])
+#: The same where all letters have one case.
+_ONE_CASE = np.array([[0.9, 0.9, 0.06, 0.04], [0.9, 0.9, 0.06, 0.04], [0.15, 0.15, 0.75, 0.1], [0.75, 0.75, 0.2, 0.05]])
+#: Chance that a character of text repeats the one before it, besides chance repeats.
+_REPEAT = 0.1
+
+
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """Per byte: its class (column of `_MIXED_CASE`), and its share of that class in ordinary text."""
+    kinds, shares = np.full(256, 3), np.full(256, 0.5)
+    total = sum(_LETTER_SHARES.values())
+    for kind, letters in enumerate((_LOWER, _UPPER, _DIGITS)):
+        kinds[list(letters.encode())] = kind
+        shares[list(letters.encode())] = [_LETTER_SHARES.get(c.lower(), total / 10) / total for c in letters]
+    return kinds, shares
+
+
+_KINDS_OF_BYTES, _SHARES_OF_BYTES = _characters()
+
 
 def _normal_tail(z: float) -> float:
     """Chance of a normal value at least this far from its mean, on either side."""
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+def _text_against_key(token: np.ndarray, letters: int) -> float:
+    """How much likelier the token is as ordinary text than as random choices from so many letters.
+
+    Text rarely stays within a narrow alphabet and rarely changes between digits, letters and cases.
+    The chance that text gives a ratio of at most x is at most x.
+    """
+    kinds = _KINDS_OF_BYTES[token]
+    follow = _MIXED_CASE if (kinds == 0).any() and (kinds == 1).any() else _ONE_CASE
+    before = np.concatenate([[3], kinds[:-1]])
+    shares = _SHARES_OF_BYTES[token] * (1 - _REPEAT)
+    shares[1:] += _REPEAT * (token[1:] == token[:-1])
+    # Text has one case or both with even chances.
+    ratio = math.log(0.5) + float(np.log(follow[before, kinds] * shares * letters).sum())
+    return math.exp(min(ratio, 0.0))
+
+
 def chance_of_text(token: bytes) -> float:
     """How likely ordinary text is to look as random as this token does.
 
     The encoding is the narrowest alphabet that holds the token; without any the result is 1.
-    A chi-squared statistic measures how evenly the token uses that alphabet, and is compared
-    with what text of the same length gives, so that short tokens need to be more even. Tokens
-    that are even but ordered (``abcdefgh...``) fail the runs or the serial-correlation test.
+    Two tests count, the clearer one at twice its level. A chi-squared statistic measures how evenly
+    the token uses that alphabet, and is compared with what text of the same length gives, so that
+    short tokens need to be more even. A likelihood ratio tells how unlikely text is to stay within
+    that alphabet and to mix digits and letters so; it finds short keys and those in narrow alphabets.
+    Tokens that are even but ordered (``abcdefgh...``) fail the runs or the serial-correlation test.
     """
     token = token.rstrip(b"=")
     used = set(token)
     found = next((t for t in _TABLES if used <= t[0]), None)
     if found is None or len(used) < 2:
         return 1.0
-    size, values, shares = len(token), found[1][np.frombuffer(token, np.uint8)], found[2]
+    characters = np.frombuffer(token, np.uint8)
+    size, values, shares = len(token), found[1][characters], found[2]
     high = values >= np.median(values)
     n, m = int(high.sum()), int((~high).sum())
     if not m:
@@ -100,7 +140,8 @@ def chance_of_text(token: bytes) -> float:
     observed = float(((np.bincount(values, minlength=len(shares)) - even) ** 2).sum() / even)
     excess = size * float(((shares * len(shares) - 1) ** 2).mean())
     freedom = len(shares) - 1
-    return 0.5 * math.erfc(-(observed - freedom - excess) / math.sqrt(4 * (freedom + 2 * excess)))
+    uneven = 0.5 * math.erfc(-(observed - freedom - excess) / math.sqrt(4 * (freedom + 2 * excess)))
+    return min(1.0, 2 * min(uneven, _text_against_key(characters, len(shares))))
 
 
 def _random_spans(text: bytes) -> list[tuple[int, int]]:
