@@ -17,10 +17,10 @@ from emberline.llm.components import connected_components, local_components
 from emberline.llm.tables import map_batches, stored
 
 #: Stretches of signs that serve as keys, and their length. A pair with cosine c shares a given key
-#: with chance (1 - acos(c) / pi) ** BITS: with these values 0.94 of the pairs at 0.9 have a key in
-#: common, 0.995 of those at 0.94 and all but one in a million of those at 0.99. Keys should grow by
-#: a bit whenever the number of vectors doubles beyond some millions.
-BANDS, BITS = 32, 16
+#: with chance (1 - acos(c) / pi) ** BITS: with these values 0.996 of the pairs at 0.9 have a key in
+#: common, and all but one in 40,000 of those at 0.94. Keys should grow by a bit whenever the number
+#: of vectors doubles beyond some millions.
+BANDS, BITS = 64, 16
 #: Pairs are skipped if their estimate is this many standard deviations too low.
 CONFIDENCE = 4.0
 #: Vectors that share a key are compared in blocks of this many.

@@ -99,3 +99,18 @@ def test_similar_embeddings_match_brute_force(spark, monkeypatch, block):
     want = components(range(len(vectors)), [*zip(*np.nonzero(near))])
     assert np.mean([got[i].component_id == want[i] for i in want]) > 0.95
     assert link_embeddings(table.limit(0)).count() == 0
+
+
+def test_pairs_just_above_the_cosine_are_found(spark):
+    rng = np.random.default_rng(6)
+    pairs = 2000
+    first, other = rng.normal(size=(2, pairs, 64))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    other -= (other * first).sum(1)[:, None] * first
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    cosine = rng.uniform(0.9001, 0.92, pairs)[:, None]
+    second = cosine * first + np.sqrt(1 - cosine**2) * other
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second]))]
+    got = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    found = got.where(f"vec_id >= {pairs} AND component_id = vec_id - {pairs}").count()
+    assert found >= 0.99 * pairs, found
