@@ -1,7 +1,7 @@
 """Each operator applied to a folder of corpus tables.
 
-The functions take a session and the folder with documents.parquet, embeddings.parquet and
-labels.parquet. Those that need a vocabulary read it from the folder that the environment variable
+The functions take a session and the folder with documents.parquet, embeddings.parquet,
+benchmark.parquet and labels.parquet. Those that need a vocabulary read it from the folder that the environment variable
 TOKENIZER_DIR names.
 """
 
@@ -18,6 +18,7 @@ from emberline.llm.minhash_dedup import link_near_duplicates
 from emberline.llm.mixture import mix_sources
 from emberline.llm.piece_sampling import encode_pieces
 from emberline.llm.quality import judge_quality
+from emberline.llm.resampling import resample
 from emberline.llm.secrets import scan_secrets
 from emberline.llm.token_files import read_token_files, write_token_files
 from emberline.llm.toxicity import fit_toxicity, score_toxicity
@@ -89,3 +90,8 @@ def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
     folder = shared_folder(spark, "token-files")
     write_token_files(_table(spark, tables, "documents"), vocabulary_file("byte_bpe_50k.json"), folder)
     return read_token_files(spark, folder, checksums=True)
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Draw a quarter of the documents, those like the benchmark texts likelier."""
+    return resample(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
