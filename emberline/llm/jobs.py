@@ -17,6 +17,7 @@ from emberline.llm.licenses import scan_licenses
 from emberline.llm.minhash_dedup import link_near_duplicates
 from emberline.llm.mixture import mix_sources
 from emberline.llm.piece_sampling import encode_pieces
+from emberline.llm.private_data import scan_private_data
 from emberline.llm.quality import judge_quality
 from emberline.llm.resampling import resample
 from emberline.llm.secrets import scan_secrets
@@ -95,3 +96,8 @@ def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Draw a quarter of the documents, those like the benchmark texts likelier."""
     return resample(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def document_private_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document."""
+    return scan_private_data(_table(spark, tables, "documents"))
