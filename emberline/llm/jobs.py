@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.llm.collocations import mine_phrases
 from emberline.llm.embedding_dedup import link_embeddings
 from emberline.llm.licenses import scan_licenses
 from emberline.llm.minhash_dedup import link_near_duplicates
@@ -101,3 +102,8 @@ def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
 def document_private_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document."""
     return scan_private_data(_table(spark, tables, "documents"))
+
+
+def document_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(_table(spark, tables, "documents"))
