@@ -27,7 +27,7 @@ from emberline.functions.dates import (
 )
 from emberline.functions.holidays import holiday_flag, us_holidays
 from emberline.functions.parsing import null_tokens, rename_columns
-from emberline.operators import feed, marts, quality, runs
+from emberline.operators import feed, marts, quality, runs, versions
 from emberline.operators.merge import last_write_wins
 from emberline.plans.calendar import DEFAULT_END, DEFAULT_START, calendar_table
 from emberline.plans.history import run_history
@@ -413,6 +413,16 @@ def missing_run_dates(spark: SparkSession, tables: str) -> DataFrame:
     return feed.missed_runs(changes(spark, tables))
 
 
+def incident_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each incident record, when it was valid and what it corrected."""
+    return versions.correction_history(changes(spark, tables))
+
+
+def missed_incident_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Records that a run should have fetched but missed, and the run that made up for it."""
+    return versions.missed_records(changes(spark, tables))
+
+
 def repeated_feed_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Ids that occur in more than one feed row, over all runs."""
     decoded = with_change_time(changes(spark, tables), extra=[KEY])

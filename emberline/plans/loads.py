@@ -30,6 +30,7 @@ from emberline.sources.changes import (
     batch_for_run,
     json_pages,
     landed_batches,
+    numbers_as_text,
     record_fields,
     record_keys,
 )
@@ -227,13 +228,13 @@ def load_pages(spark: SparkSession, path: str, out: str, page_columns: Sequence[
 
     One row per record, repeats kept: the page's ``page_columns`` (see :func:`json_pages`),
     ``item`` (its place in the page, from 0) and the fact columns, matched by key. Text stays as
-    sent; a key that is absent or JSON null, and a number or time that can't be read, give NULL. A bare number gives
-    its shortest text (20.50 is 20.5).
+    sent, a bare number as its text; a key that is absent or JSON null, and a number or time that can't be read, give
+    NULL.
     """
     types = types or fact_types()
     records = T.ArrayType(T.StructType([T.StructField(c, T.StringType()) for c in types]))
     text = (json_pages(spark, path, page_columns)
-            .select(*page_columns, F.posexplode(F.from_json("value", records)).alias("item", "__f"))
+            .select(*page_columns, F.posexplode(F.from_json(numbers_as_text(F.col("value")), records)).alias("item", "__f"))
             .select(*page_columns, "item", "__f.*"))
     apply_schema(text, types, FEED_TIME_FORMATS).write.parquet(out)
     return spark.read.parquet(out)

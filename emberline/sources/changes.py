@@ -24,12 +24,24 @@ ARRIVAL_ORDER: tuple[str, ...] = ("fetched_at", "page_offset", "position", "chan
 # Change records carry ISO wall-clock times.
 FEED_TIME_FORMATS: tuple[str, ...] = ("iso",)
 
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_OBJECT = rf'\{{(?:[^{{}}"]|{_STRING}|\{{(?:[^{{}}"]|{_STRING})*+\}})*+\}}'
+_ARRAY = rf'\[(?:[^\[\]"]|{_STRING}|\[(?:[^\[\]"]|{_STRING})*+\])*+\]'
+# A number that is the value of a record's key, after all that comes before it: strings, nested values and signs.
+_BARE_NUMBER = rf'\G((?:[^"0-9:-]++|{_STRING}|:\s*+(?:{_OBJECT}|{_ARRAY})|:)*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def change_feed_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read the landed change feed table."""
     return spark.read.parquet(path)
 
 
+def numbers_as_text(value: Column) -> Column:
+    """JSON records whose bare numbers are put in quotes, so that they are read as they were
+    sent (20.50 would become 20.5). Numbers within nested objects and arrays stay as they are."""
+    return F.when(value.rlike(r'"\s*:\s*-?[0-9]'), F.regexp_replace(value, _BARE_NUMBER, '$1"$2"')).otherwise(value)
+
+
 def json_pages(spark: SparkSession, path: str, page_columns: Sequence[str] = ()) -> DataFrame:
     """Landed JSON pages, one row per file: ``page`` (the file), its text as ``value``, and
     ``page_columns``, text taken from the names of the pages' folders (``column=value``)."""
@@ -45,7 +57,7 @@ def json_change_scan(spark: SparkSession, path: str) -> DataFrame:
     them with :func:`record_fields` and :func:`record_keys`."""
     return json_pages(spark, path).select(
         "page",
-        F.posexplode(F.from_json("value", T.ArrayType(T.StringType()))).alias("position", RECORD),
+        F.posexplode(F.from_json(numbers_as_text(F.col("value")), T.ArrayType(T.StringType()))).alias("position", RECORD),
     )
 
 
@@ -53,7 +65,7 @@ def record_fields(record: Column, names: Sequence[str]) -> Column:
     """Parse only ``names`` out of a JSON record, each as text (nested objects as JSON text,
     bare numbers as their text). Absent keys and JSON null both give NULL."""
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    return F.from_json(record, schema)
+    return F.from_json(numbers_as_text(record), schema)
 
 
 def record_keys(record: Column) -> Column:
@@ -69,7 +81,7 @@ def with_fields(df: DataFrame, names: Sequence[str], record: str = RECORD,
     single parse, the generator is a barrier for predicate pushdown: filters on the fields
     run on the parsed values instead of being rewritten into repeated parses.
     """
-    return df.select("*", F.json_tuple(F.col(record), *names).alias(*[prefix + n for n in names]))
+    return df.select("*", F.json_tuple(numbers_as_text(F.col(record)), *names).alias(*[prefix + n for n in names]))
 
 
 def feed_time(column: str) -> Column:

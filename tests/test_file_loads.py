@@ -12,6 +12,7 @@ from emberline.operators.quality import KeyViolation, filled_columns
 from emberline.plans import jobs
 from emberline.plans.loads import load_export, load_pages
 from emberline.schema import FACT_COLUMNS
+from emberline.sources.changes import record_fields, with_fields
 
 
 def test_csv_export_keeps_text_and_binds_by_header(spark, scratch):
@@ -50,7 +51,7 @@ def test_pages_keep_repeats_order_and_text(spark, scratch):
     got = load_pages(spark, os.path.join(scratch, "pages"), os.path.join(scratch, "out"), ["day"])
     assert set(got.columns) == {"day", "item", *FACT_COLUMNS}
     assert sorted(got.select("day", "item", "id", "address", "close_dttm", "estimated_property_loss").collect()) == [
-        ("a", 0, "1", " None ", None, None), ("a", 1, "20.5", None, None, None),
+        ("a", 0, "1", " None ", None, None), ("a", 1, "20.50", None, None, None),
         ("b", 0, "1", None, dt.datetime(2024, 3, 10, 2, 30), None)]
 
 
@@ -62,3 +63,16 @@ def test_marts_after_loads_equal_a_full_count(spark, small_tables):
                        ("agg_count_by_weekend", marts.count_by_weekend(facts, jobs.calendar(spark)))):
         rows = got.where(got.mart == name).drop("mart")
         assert sorted(map(repr, rows.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_bare_numbers_keep_their_text(spark):
+    # Made-up records: numbers in strings, in nested values and with odd spacing.
+    records = {'{"a": 12345678.50, "b":-0.10 , "c" : 1E+2}': ("12345678.50", "-0.10", "1E+2"),
+               '{"a": "x: 20.50, \\"y\\": 3.0", "b": {"n": 1.5, "t": "}: 2.0"}, "c": 20.50}':
+                   ('x: 20.50, "y": 3.0', '{"n":1.5,"t":"}: 2.0"}', "20.50"),
+               '{"a": [1.5, [2]], "b": true, "c": 007}': ("[1.5,[2]]", "true", "007"),
+               '{"a": null, "c": "' + "7" * 100_000 + '", "b": 3}': (None, "3", "7" * 100_000)}
+    table = spark.createDataFrame([(r,) for r in records], "record string")
+    got = table.select("record", record_fields(table.record, ["a", "b", "c"]).alias("f")).select("record", "f.*").collect()
+    assert {r.record: tuple(r)[1:] for r in got} == records
+    assert {r.record: tuple(r)[1:] for r in with_fields(table, ["a", "b", "c"]).collect()} == records
