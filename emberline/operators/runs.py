@@ -94,6 +94,45 @@ def step_runtime_change(results: DataFrame, bucket: str = "month") -> DataFrame:
     )
 
 
+def slower_steps(results: DataFrame, span: int = 20, ratio: float = 1.5, part_size: int = 2000) -> DataFrame:
+    """The runs from which on a step was lastingly slower.
+
+    The median runtime of a run and the ``span - 1`` after it is set against that of the ``span``
+    before it; medians ignore single slow runs. A run is reported if the quotient reaches ``ratio`` and
+    no run fewer than ``span`` places away has a greater one (or an equal one earlier). Skipped runs
+    don't count.
+
+    Series of a step and target are numbered through and cut into parts of ``part_size`` runs,
+    each with the neighbours that its medians and comparisons need, so that no task holds a whole series.
+    """
+    r = unique_results(results).where("status != 'skipped'").selectExpr(
+        "node_id AS step", "target_name AS target", "command_invocation_id AS run_id", "run_started_at",
+        "CAST(execution_time AS double) AS seconds", "date_trunc('month', run_started_at) AS __month")
+    sizes = r.groupBy("step", "target", "__month").agg(F.count(F.lit(1)).alias("__n"))
+    sizes = sizes.selectExpr("step", "target", "__month",
+                             "sum(__n) OVER (PARTITION BY step, target ORDER BY __month) - __n AS __earlier")
+    near = 3 * span
+    placed = (r.withColumn("__row", F.expr("row_number() OVER (PARTITION BY step, target, __month ORDER BY run_started_at, run_id)"))
+              .join(sizes, ["step", "target", "__month"])
+              .withColumn("__place", F.expr("__earlier + __row - 1"))
+              .withColumn("__own", F.expr(f"__place DIV {part_size}"))
+              .withColumn("__part", F.explode(F.expr(
+                  f"array_distinct(array(__own, (__place + {near}) DIV {part_size}, greatest(__place - {near}, 0) DIV {part_size}))"))))
+    series = Window.partitionBy("step", "target", "__part").orderBy("__place")
+
+    def median(first: int, last: int):
+        frame = series.rowsBetween(first, last)
+        return F.when(F.count(F.lit(1)).over(frame) == span, F.percentile("seconds", 0.5).over(frame))
+
+    timed = (placed.withColumn("seconds_before", median(-span, -1)).withColumn("seconds_after", median(0, span - 1))
+             .withColumn("ratio", F.expr("seconds_after / nullif(seconds_before, 0)")))
+    strongest = F.max(F.when(F.col("ratio").isNotNull(), F.struct("ratio", -F.col("__place")))).over(
+        series.rowsBetween(1 - span, span - 1))
+    return (timed.withColumn("__best", -strongest["col2"])
+            .where((F.col("__part") == F.col("__own")) & (F.col("ratio") >= ratio) & (F.col("__best") == F.col("__place")))
+            .select("step", "target", "run_id", "run_started_at", "seconds_before", "seconds_after", "ratio"))
+
+
 def test_failure_history(results: DataFrame) -> DataFrame:
     """Per data test and day: runs, failed and errored runs, and failing rows."""
     r = unique_results(results).where(F.col("resource_type") == "test")

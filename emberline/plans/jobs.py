@@ -27,7 +27,7 @@ from emberline.functions.dates import (
 )
 from emberline.functions.holidays import holiday_flag, us_holidays
 from emberline.functions.parsing import null_tokens, rename_columns
-from emberline.operators import feed, marts, quality, runs, versions
+from emberline.operators import feed, marts, quality, runs, structure, summaries, versions
 from emberline.operators.merge import last_write_wins
 from emberline.plans.calendar import DEFAULT_END, DEFAULT_START, calendar_table
 from emberline.plans.history import run_history
@@ -44,6 +44,7 @@ from emberline.schema import FACT_COLUMNS, HEADER_TO_COLUMN, KEY, fact_types
 from emberline.sinks import (
     clustered_layout,
     committed_snapshots,
+    create_table,
     indexed_lookup,
     latest_snapshot,
     materialize_table,
@@ -59,6 +60,8 @@ from emberline.sources.changes import (
     with_change_time,
 )
 from emberline.sources.snapshot import snapshot_text_scan, typed_incidents
+from emberline.sources.tables import source_table_scan
+from emberline.streaming.feed_quality import hourly_quality, watch_feed
 from emberline.streaming.upsert import stream_upsert
 
 SNAPSHOT = "incident_snapshot"
@@ -198,8 +201,8 @@ def ordered_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
 def stored_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Daily counts stored as a named full-refresh table, read back."""
     folder = shared_folder(spark, "daily-counts")
-    return materialize_table(daily_counts(spark, tables), "agg_count_by_time", f"{folder}/agg_count_by_time",
-                             order_by=marts.mart_order_columns())
+    return materialize_table(daily_counts(spark, tables), f"{_database(spark, folder)}.agg_count_by_time",
+                             f"{folder}/agg_count_by_time", order_by=marts.mart_order_columns())
 
 
 def response_times(spark: SparkSession, tables: str) -> DataFrame:
@@ -240,6 +243,14 @@ def daily_rates(spark: SparkSession, tables: str) -> DataFrame:
             .withColumn("per_day", F.expr("CAST(incidents AS double) / nullif(days, 0)")))
 
 
+def rolling_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Different incidents and addresses of each battalion in every month and rolling year,
+    from stored daily summaries."""
+    folder = shared_folder(spark, "daily-summaries")
+    summaries.daily_summaries(facts(spark, tables)).write.parquet(folder)
+    return summaries.rolling_year_totals(spark.read.parquet(folder))
+
+
 def looked_up_incidents(spark: SparkSession, tables: str, start: str = "2023-07-01",
                         end: str = "2024-06-30") -> DataFrame:
     """Look up the incident with the most records, and all incidents of a period, in a fact
@@ -263,12 +274,19 @@ def _published_facts(spark: SparkSession, tables: str, folder: str) -> str:
     return root
 
 
+def _database(spark: SparkSession, folder: str) -> str:
+    """A catalog database for the tables that a job publishes under ``folder``."""
+    name = "emberline_" + folder.rsplit("/", 1)[-1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{folder}/database'")
+    return name
+
+
 def published_marts(spark: SparkSession, tables: str) -> DataFrame:
     """Initial load, then the staging view, key tests and the three marts, all published."""
     folder = shared_folder(spark, "marts")
     fact_root = _published_facts(spark, tables, folder)
     built = build_marts(spark, latest_snapshot(spark, fact_root), calendar(spark),
-                        f"{folder}/marts", history_path=f"{folder}/run_history")
+                        f"{folder}/marts", history_path=f"{folder}/run_history", database=_database(spark, folder))
     return built.union()
 
 
@@ -279,20 +297,21 @@ def refreshed_marts(spark: SparkSession, tables: str, logical_date=None) -> Data
     feed_rows = changes(spark, tables)
     incremental_load(spark, feed_rows, fact_root, _logical_date(feed_rows, logical_date))
     built = build_marts(spark, latest_snapshot(spark, fact_root), calendar(spark),
-                        f"{folder}/marts", history_path=f"{folder}/run_history")
+                        f"{folder}/marts", history_path=f"{folder}/run_history", database=_database(spark, folder))
     return built.union()
 
 
 def marts_after_loads(spark: SparkSession, tables: str) -> DataFrame:
     """Initial load and marts, then every landed run, then the marts brought up to date by
-    counting only the years that the loads rewrote."""
+    the rows that the loads changed."""
     folder = shared_folder(spark, "marts-after-loads")
     fact_root = _published_facts(spark, tables, folder)
     before = committed_snapshots(spark, fact_root)[-1]
-    built = build_marts(spark, latest_snapshot(spark, fact_root), calendar(spark), f"{folder}/marts")
+    database = _database(spark, folder)
+    built = build_marts(spark, latest_snapshot(spark, fact_root), calendar(spark), f"{folder}/marts", database=database)
     catch_up_load(spark, changes(spark, tables), fact_root)
     return refresh_marts(spark, fact_root, built.marts["agg_count_by_time"], calendar(spark),
-                         f"{folder}/marts", since=before).union()
+                         f"{folder}/marts", since=before, database=database).union()
 
 
 # Loads -------------------------------------------------------------------------------
@@ -423,6 +442,18 @@ def missed_incident_records(spark: SparkSession, tables: str) -> DataFrame:
     return versions.missed_records(changes(spark, tables))
 
 
+def feed_structure(spark: SparkSession, tables: str) -> DataFrame:
+    """When each field of the change feed appeared, vanished or changed its type."""
+    return structure.feed_structure_history(changes(spark, tables))
+
+
+def watched_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every hour's fetch, from the change feed read as a stream."""
+    folder = shared_folder(spark, "feed-quality")
+    watch_feed(spark, table_path(tables, CHANGES), f"{folder}/summaries", f"{folder}/checkpoint").awaitTermination()
+    return hourly_quality(spark.read.parquet(f"{folder}/summaries"))
+
+
 def repeated_feed_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Ids that occur in more than one feed row, over all runs."""
     decoded = with_change_time(changes(spark, tables), extra=[KEY])
@@ -460,6 +491,11 @@ def step_runtime_trend(spark: SparkSession, tables: str) -> DataFrame:
     return runs.step_runtime_change(results(spark, tables))
 
 
+def lastingly_slower_steps(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs from which on a transformation step was lastingly slower."""
+    return runs.slower_steps(results(spark, tables))
+
+
 def data_test_history(spark: SparkSession, tables: str) -> DataFrame:
     """Daily runs, failures, errors and failing rows of each data test."""
     return runs.test_failure_history(results(spark, tables))
@@ -477,6 +513,17 @@ def caught_up_facts(spark: SparkSession, tables: str) -> DataFrame:
     return catch_up_table(facts(spark, tables), changes(spark, tables))
 
 
+def stored_calendar(spark: SparkSession, tables: str) -> DataFrame:
+    """The calendar, stored as a table of its own and read back, with the incidents of each day."""
+    folder = shared_folder(spark, "calendar")
+    database = _database(spark, folder)
+    create_table(spark, "calendar", calendar(spark).schema, f"{folder}/calendar", database)
+    calendar(spark).write.insertInto(f"{database}.calendar", overwrite=True)
+    counts = facts(spark, tables).groupBy(incident_day(F.col("incident_date")).alias("date")).agg(
+        F.count(KEY).alias("incidents"))
+    return source_table_scan(spark, database, "calendar").join(counts, "date", "left").fillna(0, ["incidents"])
+
+
 def streamed_facts(spark: SparkSession, tables: str) -> DataFrame:
     """The fact table after the initial load and the change feed, read as a stream: a few
     columns, and the names of all filled ones."""

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from emberline.functions.parsing import apply_schema, quote, typed_sql
 from emberline.operators.merge import last_write_wins, upsert_patch, upsert_replace
 from emberline.operators.quality import AUDIT_SCHEMA, audit_row, enforce_primary_key
+from emberline.plans.row_changes import matched_groups, store_changes
 from emberline.schema import FACT_COLUMNS, KEY, fact_types
 from emberline.sinks import latest_snapshot, publish_snapshot, replace_table, snapshot_manifest
 from emberline.sources.changes import (
@@ -66,11 +67,6 @@ def fact_partition(buckets: int = 1) -> Column:
     return F.concat_ws("-", year, bucket)
 
 
-def partition_year(key: str) -> str:
-    """The year part of a fact partition key."""
-    return key.split("-")[0]
-
-
 # Write options of the fact table. No bloom filter: rows are clustered by incident date,
 # and incident numbers grow with time, so row-group min/max statistics already skip most
 # of the table for a number lookup; `sinks.clustered_layout` adds a filter for lookups.
@@ -188,12 +184,16 @@ def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str =
     buckets = int(snapshot_manifest(spark, fact_root).get("properties", {}).get("buckets", 1))
     touched = touched_partitions(spark, fact_root, winners, buckets, key)
     current = latest_snapshot(spark, fact_root, parts=touched)
-    if mode == "patch":
-        merged = upsert_patch(current, winners, key, stats.present)
-    else:
-        merged = upsert_replace(current, winners, key)
-    publish_snapshot(merged, fact_root, fact_partition(buckets), touched, FACT_WRITE_OPTIONS,
-                     cluster_by=("incident_date", KEY))
+
+    def merged(rows: DataFrame) -> DataFrame:
+        if mode == "patch":
+            return upsert_patch(rows, winners, key, stats.present)
+        return upsert_replace(rows, winners, key)
+
+    before = matched_groups(current, winners)
+    number = publish_snapshot(merged(current), fact_root, fact_partition(buckets), touched, FACT_WRITE_OPTIONS,
+                              cluster_by=("incident_date", KEY))
+    store_changes(before, merged(before), fact_root, number)
     post_count = latest_snapshot(spark, fact_root).count()
     # Upserts never delete and keys are unique, so every winner not inserted matched a row.
     keys_updated = n_winners - (post_count - pre_count)
@@ -396,9 +396,12 @@ def catch_up_load(spark: SparkSession, changes: DataFrame, fact_root: str, days:
                                  buckets, key)
     if not touched:
         return None
-    merged = apply_patches(latest_snapshot(spark, fact_root, parts=touched), patches, types, key)
-    return publish_snapshot(merged, fact_root, fact_partition(buckets), touched, FACT_WRITE_OPTIONS,
-                            cluster_by=("incident_date", KEY))
+    current = latest_snapshot(spark, fact_root, parts=touched)
+    before = matched_groups(current, patches)
+    number = publish_snapshot(apply_patches(current, patches, types, key), fact_root, fact_partition(buckets), touched,
+                              FACT_WRITE_OPTIONS, cluster_by=("incident_date", KEY))
+    store_changes(before, apply_patches(before, patches, types, key), fact_root, number)
+    return number
 
 
 def arrival_struct(order: Sequence[str]) -> Column:

@@ -16,13 +16,12 @@ from emberline.operators.marts import (
 from emberline.operators.quality import KeyViolation, check_not_null, check_unique
 from emberline.plans.history import RunRecorder
 from emberline.schema import KEY
-from emberline.plans.loads import partition_year
+from emberline.plans.row_changes import changes_of, updated_counts
 from emberline.sinks import (
     committed_snapshots,
     latest_snapshot,
     materialize_table,
     materialize_view,
-    snapshot_manifest,
 )
 
 STAGING = "stg_incidents"
@@ -46,7 +45,8 @@ class MartBuild:
 
 def build_marts(spark: SparkSession, facts: DataFrame, calendar: DataFrame, out: str,
                 history_path: str | None = None, project: str = "incidents",
-                target: str = "prod", time_mart: DataFrame | None = None) -> MartBuild:
+                target: str = "prod", time_mart: DataFrame | None = None,
+                changed_ids: DataFrame | None = None, database: str | None = None) -> MartBuild:
     """Publish the staging view, test its key, then rebuild the three marts in full.
 
     The key tests run before any mart; if one fails the marts are recorded as skipped and
@@ -54,19 +54,24 @@ def build_marts(spark: SparkSession, facts: DataFrame, calendar: DataFrame, out:
     stored in the published order (date descending, dimensions ascending) as a named
     table under ``out``. Every model and test result goes to the run history.
     ``time_mart``, when given, is the all-days mart already counted (see
-    :func:`refresh_marts`) and is stored instead of counting the staging view again.
+    :func:`refresh_marts`) and is stored instead of counting the staging view again; then only
+    ``changed_ids`` can repeat and are tested. ``database`` names the catalog database of the
+    tables and the view (the session's current one by default); builds that must not replace each
+    other's tables take one each.
     """
+    prefix = f"{database}." if database else ""
     rec = RunRecorder(spark, target=target)
     views: dict[str, DataFrame] = {}
 
     def stage():
-        views[STAGING] = materialize_view(raw_incidents(facts), STAGING)
+        views[STAGING] = materialize_view(raw_incidents(facts), f"{database}_{STAGING}" if database else STAGING)
         return "success", -1
 
     rec.timed(f"model.{project}.{STAGING}", "model", stage)
     staging = views[STAGING]
+    tested = staging if changed_ids is None else staging.select(KEY).join(changed_ids.select(KEY), KEY, "left_semi")
     tests = {
-        f"test.{project}.unique_{STAGING}_{KEY}": lambda: check_unique(staging, KEY).count(),
+        f"test.{project}.unique_{STAGING}_{KEY}": lambda: check_unique(tested, KEY).count(),
         f"test.{project}.not_null_{STAGING}_{KEY}": lambda: check_not_null(staging, KEY).count(),
     }
     failed = []
@@ -98,7 +103,7 @@ def build_marts(spark: SparkSession, facts: DataFrame, calendar: DataFrame, out:
 
     for name, build in models.items():
         def publish(name=name, build=build):
-            stored = materialize_table(build(), name, f"{out.rstrip('/')}/{name}",
+            stored = materialize_table(build(), prefix + name, f"{out.rstrip('/')}/{name}",
                                        order_by=mart_order_columns())
             marts[name] = stored
             return "success", stored.count()
@@ -111,36 +116,23 @@ def build_marts(spark: SparkSession, facts: DataFrame, calendar: DataFrame, out:
 def refresh_marts(spark: SparkSession, fact_root: str, previous_time_mart: DataFrame | None,
                   calendar: DataFrame, out: str, history_path: str | None = None,
                   project: str = "incidents", target: str = "prod",
-                  since: int | None = None) -> MartBuild:
-    """Rebuild the marts after loads, recounting only the fact partitions they rewrote.
-
-    ``since`` is the snapshot that the previous marts were built from. Everything rewritten by
-    later snapshots is counted again, however many there are; if it isn't known, everything is.
-
-    Mart groups are per incident day and the fact table is partitioned by incident year
-    (and id bucket), so rows of years that no later snapshot rewrote are unchanged: they are carried
-    over from ``previous_time_mart`` (the stored all-days mart of the previous snapshot),
-    and only the rewritten years are counted again. Without a previous mart, or after a
-    full refresh, this is :func:`build_marts` over the whole table. Either way each mart
-    is written whole (full refresh), and the key tests run over the whole staging view.
+                  since: int | None = None, database: str | None = None) -> MartBuild:
+    """Bring the marts up to date after loads, from the rows that the loads changed.
+
+    ``since`` is the snapshot that the previous marts were built from, and ``previous_time_mart``
+    the stored all-days mart. Each changed row leaves its old group and joins its new one, so no
+    fact row is counted again. Without a previous mart, or after a full refresh of the fact
+    table, this is :func:`build_marts` over the whole table. Either way each mart is written whole.
     """
-    manifest = snapshot_manifest(spark, fact_root)
     facts = latest_snapshot(spark, fact_root)
     later = [n for n in committed_snapshots(spark, fact_root) if since is not None and n > since]
-    rewritten = [snapshot_manifest(spark, fact_root, n).get("replaced") for n in later]
-    if previous_time_mart is None or since is None or None in rewritten:
-        return build_marts(spark, facts, calendar, out, history_path, project, target)
-    # Mart rows are per day, and a day's rows may sit in every bucket of its year, so a
-    # changed bucket means recounting its whole year.
-    years = sorted({partition_year(k) for keys in rewritten for k in keys})
-    year_key = F.coalesce(F.year("incident_date").cast("string"), F.lit("none"))
-    carried = previous_time_mart.where(~year_key.isin(years))
-    parts = [k for k in manifest["parts"] if partition_year(k) in years]
-    recounted = count_by_time(latest_snapshot(spark, fact_root, parts=parts))
-    # Materialized: the new mart replaces the table the carried rows are read from.
-    time_mart = carried.unionByName(recounted).checkpoint()
-    return build_marts(spark, facts, calendar, out, history_path, project, target,
-                       time_mart=time_mart)
+    changes = changes_of(spark, fact_root, later) if later else None
+    if previous_time_mart is None or since is None or (later and changes is None):
+        return build_marts(spark, facts, calendar, out, history_path, project, target, database=database)
+    # Materialized: the new mart replaces the table it is computed from.
+    time_mart = (updated_counts(previous_time_mart, changes) if later else previous_time_mart).checkpoint()
+    changed_ids = (changes if later else facts.limit(0)).select(KEY).distinct()
+    return build_marts(spark, facts, calendar, out, history_path, project, target, time_mart, changed_ids, database)
 
 
 def _test_result(failing_rows: int) -> tuple[str, int]:
