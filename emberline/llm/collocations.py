@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.tables import map_batches, stored
-from emberline.llm.text_arrays import LOWER, mix, text_slices, word_bounds, word_hashes
+from emberline.llm.text_arrays import LOWER, SLICE_BYTES, mix, text_slices, word_bounds, word_hashes
 
 #: So many phrases of each length get ranks, the most frequent ones. All others are counted by their hashes.
 RANKS = 1 << 20
@@ -59,7 +59,7 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple]:
     whether the next word belongs to the same piece of text."""
     salts = {lang: int.from_bytes(hashlib.sha256(lang.encode()).digest()[:8]) for lang in set(batch.column("lang").to_pylist())}
     salt = np.array([salts[lang] for lang in batch.column("lang").to_pylist()], dtype=np.uint64)
-    for row, data, offsets in text_slices(batch.column("text")):
+    for row, data, offsets in text_slices(batch.column("text"), SLICE_BYTES // 2):
         starts, ends, places = word_bounds(data, offsets, _OF_WORD)
         rows = np.repeat(np.arange(row, row + len(places) - 1), np.diff(places))
         pieces = np.cumsum(_BREAKS[data])
@@ -202,8 +202,11 @@ def mine_phrases(
             phrases = phrases.join(inside, "hash", "left").where(f"longer IS NULL OR 100 * longer < {percent_inside} * n")
         phrases = phrases.selectExpr("lang", "phrase", "n AS a", f"{cuts} AS cut")
         kept = phrases if kept is None else kept.union(phrases)
-    order = "row_number() OVER (PARTITION BY lang ORDER BY cut.score DESC, a DESC, phrase)"
-    best = kept.withColumn("rank", F.expr(order)).where(F.col("rank") <= top)
+    order = "row_number() OVER (PARTITION BY lang{} ORDER BY cut.score DESC, a DESC, phrase)"
+    # The best of each part of a language come first, so that no task has to sort all phrases of one.
+    parts = kept.withColumn("part", F.expr("pmod(hash(phrase), 64)"))
+    best = parts.withColumn("rank", F.expr(order.format(", part"))).where(F.col("rank") <= top)
+    best = best.withColumn("rank", F.expr(order.format(""))).where(F.col("rank") <= top)
     return best.join(sizes, "lang").selectExpr(
         "lang", "CAST(rank AS long) AS rank", "phrase", "a", "cut.l AS l", "cut.r AS r", "size AS n", "cut.score AS score"
     )
