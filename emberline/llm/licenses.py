@@ -70,20 +70,27 @@ _TO_WORDS = bytes(LOWER[i] if ALPHANUMERIC[i] else 0x20 for i in range(256))
 _BINDING = {"or": 1, "and": 2, "with": 3}
 
 
-def _family(identifier: str) -> float:
-    """The strictness of an identifier such as ``BSD-3-Clause``, by its longest known prefix."""
+def _family(identifier: str) -> float | None:
+    """The strictness of an identifier such as ``BSD-3-Clause``, by its longest known prefix, or None."""
     while identifier:
         if identifier in STRICTNESS:
             return STRICTNESS[identifier]
         identifier = identifier.rpartition("-")[0]
-    return UNKNOWN_STRICTNESS
+    return None
+
+
+def _goes_on(tokens: list[str]) -> bool:
+    """Whether what follows a lower-case operator is a licence or exception, and not a sentence."""
+    name = next((t.lower().strip(".+") for t in tokens if t != "("), "")
+    return _family(name) is not None or name.partition("-exception")[1] != ""
 
 
 def evaluate_expression(text: str) -> tuple[set[str], float | None]:
     """The licence identifiers of the expression that `text` begins with, and its strictness.
 
     ``or`` offers a choice, so the milder side counts; ``and`` binds to both, so the stricter one
-    does; ``with`` adds an exception, which halves the strictness. Reading stops at the first
+    does; ``with`` adds an exception, which halves the strictness. In lower case, as words of a
+    sentence, operators count only before a known licence or exception. Reading stops at the first
     token that can't continue the expression. An expression that is incomplete there has no
     strictness (None).
     """
@@ -96,14 +103,16 @@ def evaluate_expression(text: str) -> tuple[set[str], float | None]:
         kind, right, left = waiting.pop(), values.pop(), values.pop()
         values.append({"or": min(left, right), "and": max(left, right), "with": left * _EXCEPTION_FACTOR}[kind])
 
-    for token in re.findall(r"[()]|[A-Za-z0-9.+-]+|\S", text):
+    tokens = re.findall(r"[()]|[A-Za-z0-9.+-]+|\S", text)
+    for place, token in enumerate(tokens):
         kind = token.lower()
         if operand and kind == "(":
             waiting.append(kind)
         elif operand and kind not in _BINDING and re.fullmatch(r"[a-z0-9.+-]+", kind):
             exception = waiting[-1:] == ["with"]
             name = kind.strip(".+")
-            values.append(0.0 if exception else _family(name))
+            strictness = _family(name)
+            values.append(0.0 if exception else UNKNOWN_STRICTNESS if strictness is None else strictness)
             if not exception:
                 found.add(name)
             operand = False
@@ -111,7 +120,7 @@ def evaluate_expression(text: str) -> tuple[set[str], float | None]:
             while waiting[-1] != "(":
                 apply()
             waiting.pop()
-        elif not operand and kind in _BINDING:
+        elif not operand and kind in _BINDING and (token.isupper() or _goes_on(tokens[place + 1 :])):
             while waiting and waiting[-1] != "(" and _BINDING[waiting[-1]] >= _BINDING[kind]:
                 apply()
             waiting.append(kind)

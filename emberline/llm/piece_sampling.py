@@ -157,12 +157,12 @@ class _Lattices:
         first = self.starts[words]
         ends = first + self.sizes[words] - 1
         rows = np.arange(len(words))
-        counts, chance = np.zeros(len(words), np.int64), np.ones(len(words))
+        counts, chance, logs = np.zeros(len(words), np.int64), np.ones(len(words)), np.zeros(len(words))
         owners, pieces = [], []
         step = 0
         chances, width = self.chances.ravel(), self.chances.shape[1]
         while len(rows):
-            random = _uniform(seeds[rows], turn * 4096 + step).astype(np.float32)
+            random = _uniform(seeds[rows], (turn << 32) + step).astype(np.float32)
             at = ends[rows]
             reached = chances.take(at)
             share, pick = reached.copy(), np.zeros(len(rows), np.int64)
@@ -180,15 +180,18 @@ class _Lattices:
             ends[rows] = at = at - pick - 1
             rows = rows[at >= first[rows]]
             step += 1
+            if step % 16 == 0:  # before the product of a long word's shares gets too small
+                logs, chance = logs + np.log(chance), np.ones(len(words))
         out = np.empty(int(counts.sum()), np.int32)
         last = np.cumsum(counts) - 1
         for back, (owner, piece) in enumerate(zip(owners, pieces)):
             out[last[owner] - back] = piece
-        return out, counts, np.log(np.maximum(chance, 1e-300))
+        return out, counts, logs + np.log(chance)
 
     def sample_other(self, word: int, seen: list[np.ndarray], random: np.ndarray) -> tuple[np.ndarray, float]:
         """Draw a segmentation of one word that isn't among those in `seen`; ids and log chance.
 
+        `random` has a number for each character, as there can be as many pieces.
         At each position, what leads to a seen one loses just that one's mass.
         """
         first, last = int(self.starts[word]), int(self.starts[word] + self.sizes[word]) - 1
@@ -204,7 +207,7 @@ class _Lattices:
                 picks.append(self.pieces[:, at].tolist().index(piece))
                 own.append(shares(at)[picks[-1]])
                 at -= picks[-1] + 1
-            tails.append((picks, [math.prod(own[i:]) for i in range(len(own))]))
+            tails.append((picks, np.cumprod(own[::-1])[::-1].tolist()))
         chosen, chance, at = [], 0.0, last
         while at >= first:
             own, step = shares(at), len(chosen)
@@ -212,7 +215,7 @@ class _Lattices:
             for picks, rest in tails:
                 left[picks[step]] -= rest[step]
             summed = np.cumsum(np.maximum(left, 0))
-            pick = int(np.searchsorted(summed, random[step % len(random)] * summed[-1]))
+            pick = int(np.searchsorted(summed, random[step] * summed[-1]))
             chance += math.log(max(own[pick], 1e-12))
             tails = [t for t in tails if t[0][step] == pick]
             chosen.append(int(self.pieces[pick, at]))
@@ -266,7 +269,7 @@ def _draw(lattices: _Lattices, word: np.ndarray, seed: np.ndarray, drawn: list[t
             break
         parent.bounds[at] = -np.inf
         seen = [*(parent.seen if at == parent.begin else ()), (parent.segment(at), parent.chance[at])]
-        own, chance = lattices.sample_other(word[at], [ids for ids, _ in seen], _uniform(seed, 1 << 22, turn, np.arange(64)))
+        own, chance = lattices.sample_other(word[at], [ids for ids, _ in seen], _uniform(seed, 1 << 22, turn, np.arange(lattices.sizes[word[at]])))
         ids, cuts, rest = drawn[turn]
         paths.append(
             _Path(

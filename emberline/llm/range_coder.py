@@ -146,11 +146,17 @@ def _shape(count: int) -> tuple[int, int]:
     return -(-count // steps), steps
 
 
+def _sealed(count: int, size: int, lanes: int, body: bytes) -> bytes:
+    """A block with its header, whose checksum covers both."""
+    header = np.array([_MAGIC, count, size, lanes], "<u4").tobytes()
+    return header + np.array([zlib.crc32(body, zlib.crc32(header))], "<u4").tobytes() + body
+
+
 def encode_ids(ids: np.ndarray) -> bytes:
     """One block: a header with a checksum, the digits of each lane, and the lanes' lengths."""
     count = len(ids)
     if not count:
-        return np.array([_MAGIC, 0, 0, 0, 0], "<u4").tobytes()
+        return _sealed(0, 0, 0, b"")
     lanes, steps = _shape(count)
     size = int(ids.max()) + 1
     table = np.zeros(lanes * steps, np.int32)
@@ -178,15 +184,15 @@ def encode_ids(ids: np.ndarray) -> bytes:
         digits[np.arange(lanes), used] = (low >> np.uint64(shift)).astype(np.uint16)
         used += 1
     body = used.astype("<u4").tobytes() + digits[np.arange(digits.shape[1]) < used[:, None]].astype("<u2").tobytes()
-    return np.array([_MAGIC, count, size, lanes, zlib.crc32(body)], "<u4").tobytes() + body
+    return _sealed(count, size, lanes, body)
 
 
 def decode_ids(block: bytes) -> np.ndarray:
     """The ids of a block; raises ValueError if it was damaged."""
-    magic, count, size, lanes, checksum = np.frombuffer(block, "<u4", 5).tolist()
-    body = block[20:]
-    if magic != _MAGIC or (count and zlib.crc32(body) != checksum):
+    if len(block) < 20 or block != _sealed(*np.frombuffer(block, "<u4", 3, 4).tolist(), block[20:]):
         raise ValueError("damaged block of token ids")
+    count, size, lanes = np.frombuffer(block, "<u4", 3, 4).tolist()
+    body = block[20:]
     if not count:
         return np.zeros(0, np.uint32)
     used = np.frombuffer(body, "<u4", lanes).astype(np.int64)

@@ -180,6 +180,8 @@ def read_token_files(spark: SparkSession, folder: str, checksums: bool = False)
                 sizes = np.asarray(sizes.values)
                 ends = np.cumsum(sizes)
                 ids = decode_ids(block.as_py()).astype("<u4")
+                if len(ids) != ends[-1]:
+                    raise ValueError("a block's ids don't match the sizes of its documents")
                 if checksums:
                     last = pa.array([zlib.crc32(ids[b - n : b]) for b, n in zip(ends.tolist(), sizes.tolist())], pa.int64())
                 else:

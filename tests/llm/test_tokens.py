@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer
 
 from emberline.llm import token_files
@@ -72,6 +73,36 @@ def test_sampled_pieces_decode_and_follow_their_chances(spark):
             assert first[ids] == pytest.approx(chance, abs=0.04)
 
 
+def test_chances_equal_an_enumeration_of_all_segmentations():
+    known = vocabulary(PIECES)
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    weights = {model.id_to_piece(int(i)): (int(i), float(w)) for i, w in zip(known.ids, known.weights)}
+
+    def segmentations(text):
+        if not text:
+            yield (), 0.0
+        for size in range(1, len(text) + 1):
+            if text[:size] in weights:
+                piece, weight = weights[text[:size]]
+                for rest, total in segmentations(text[size:]):
+                    yield (piece, *rest), weight + total
+
+    for word in ("cats", "tokens", "therein"):
+        found = dict(segmentations("\u2581" + word))
+        mass = np.logaddexp.reduce(list(found.values()))
+        for drawn in sample_segmentations([word] * 200, np.arange(200), known, 3):
+            for ids, chance, _ in drawn:
+                assert chance == pytest.approx(found[tuple(ids.tolist())] - mass, abs=1e-3)
+
+
+def test_long_words_have_whole_chances():
+    rng = random.Random(3)
+    word = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40_000))
+    drawn = next(iter(sample_segmentations([word], np.arange(1), vocabulary(PIECES), 2)))
+    assert len(drawn) == 2 and all(np.isfinite([chance, inclusion]).all() for _, chance, inclusion in drawn)
+    assert all(chance < -1_000 for _, chance, _ in drawn)
+
+
 def test_counts_after_edits_match_a_full_encode(spark):
     rng = random.Random(8)
     rows = []
@@ -104,6 +135,8 @@ def test_range_coder_round_trips():
     assert len(block) < repeated.nbytes / 8
     with pytest.raises(ValueError, match="damaged"):
         decode_ids(block[:-1] + bytes([block[-1] ^ 1]))
+    with pytest.raises(ValueError, match="damaged"):
+        decode_ids(block[:4] + bytes([block[4] ^ 1]) + block[5:])  # one id more or less
 
 
 def test_token_files_hold_what_the_tokenizer_gives(spark, scratch):
