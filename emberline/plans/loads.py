@@ -20,9 +20,10 @@ from pyspark.sql import types as T
 from emberline.functions.parsing import apply_schema, quote, typed_sql
 from emberline.operators.merge import last_write_wins, upsert_patch, upsert_replace
 from emberline.operators.quality import AUDIT_SCHEMA, audit_row, enforce_primary_key
+from emberline.plans.id_table import PLACE, add_places, id_table, places_of
 from emberline.plans.row_changes import matched_groups, store_changes
 from emberline.schema import FACT_COLUMNS, KEY, fact_types
-from emberline.sinks import latest_snapshot, publish_snapshot, replace_table, snapshot_manifest
+from emberline.sinks import committed_snapshots, latest_snapshot, publish_snapshot, replace_table, snapshot_manifest
 from emberline.sources.changes import (
     ARRIVAL_ORDER,
     FEED_TIME_FORMATS,
@@ -86,6 +87,9 @@ def initial_load(raw: DataFrame, fact_root: str,
     """
     typed = typed_incidents(raw, types)
     enforce_primary_key(typed, KEY)
+    if committed_snapshots(typed.sparkSession, fact_root):  # a refresh; later loads must find the new rows too
+        id_table(typed.sparkSession, fact_root)
+        add_places(typed.sparkSession, fact_root, typed.select(KEY, fact_partition(buckets).alias(PLACE)))
     return replace_table(typed, fact_root, fact_partition(buckets), FACT_WRITE_OPTIONS,
                          cluster_by=("incident_date", KEY), properties={"buckets": buckets})
 
@@ -142,17 +146,15 @@ def typed_winners(batch: DataFrame, types: dict[str, T.DataType], key: str = KEY
     return apply_schema(text, types, FEED_TIME_FORMATS)
 
 
-def touched_partitions(spark: SparkSession, fact_root: str, rows: DataFrame, buckets: int,
-                       key: str = KEY) -> set[str]:
-    """The partitions of the fact table that merging ``rows`` (key and new incident date) can
+def touched_partitions(spark: SparkSession, fact_root: str, rows: DataFrame, buckets: int) -> set[str]:
+    """The partitions of the fact table that merging ``rows`` (id and new incident date) can
     change: where the rows go, and where the stored rows that they match are now, as a
-    correction may move a row to another year. Their number is bounded by years x buckets."""
-    # A stored row's partition is the directory it is read from, so finding the matched
-    # rows' partitions reads only the id column of the table.
-    stored_part = F.regexp_extract(F.input_file_name(), "__part=([^/]+)/", 1).alias("__p")
-    matched = (latest_snapshot(spark, fact_root).select(key, stored_part)
-               .join(rows.select(key), key, "left_semi").select("__p"))
-    return {r["__p"] for r in rows.select(fact_partition(buckets).alias("__p")).union(matched).distinct().collect()}
+    correction may move a row to another year. Their number is bounded by years x buckets.
+    New places are noted in the id table."""
+    now = places_of(spark, fact_root, rows).checkpoint()
+    new = rows.select(KEY, fact_partition(buckets).alias(PLACE)).join(now, [KEY, PLACE], "left_anti").checkpoint()
+    add_places(spark, fact_root, new)
+    return {r[PLACE] for r in now.select(PLACE).union(new.select(PLACE)).distinct().collect()}
 
 
 def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str = "patch",
@@ -182,7 +184,7 @@ def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str =
     n_winners = winners.count()
 
     buckets = int(snapshot_manifest(spark, fact_root).get("properties", {}).get("buckets", 1))
-    touched = touched_partitions(spark, fact_root, winners, buckets, key)
+    touched = touched_partitions(spark, fact_root, winners, buckets)
     current = latest_snapshot(spark, fact_root, parts=touched)
 
     def merged(rows: DataFrame) -> DataFrame:
@@ -194,10 +196,9 @@ def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str =
     number = publish_snapshot(merged(current), fact_root, fact_partition(buckets), touched, FACT_WRITE_OPTIONS,
                               cluster_by=("incident_date", KEY))
     store_changes(before, merged(before), fact_root, number)
-    post_count = latest_snapshot(spark, fact_root).count()
-    # Upserts never delete and keys are unique, so every winner not inserted matched a row.
-    keys_updated = n_winners - (post_count - pre_count)
-    return audit_row(stats.records, pre_count, post_count, keys_updated)
+    # Upserts never delete and keys are unique, so every winner that matched no row was inserted.
+    keys_updated = before.count()
+    return audit_row(stats.records, pre_count, pre_count + n_winners - keys_updated, keys_updated)
 
 
 def incremental_load(spark: SparkSession, changes: DataFrame, fact_root: str, logical_date,
@@ -393,7 +394,7 @@ def catch_up_load(spark: SparkSession, changes: DataFrame, fact_root: str, days:
     buckets = int(snapshot_manifest(spark, fact_root).get("properties", {}).get("buckets", 1))
     when = typed_sql("incident_date.v", types["incident_date"], FEED_TIME_FORMATS)
     touched = touched_partitions(spark, fact_root, patches.selectExpr(quote(key), f"{when} AS incident_date"),
-                                 buckets, key)
+                                 buckets)
     if not touched:
         return None
     current = latest_snapshot(spark, fact_root, parts=touched)

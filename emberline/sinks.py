@@ -73,6 +73,12 @@ def _create_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(draft, hpath, gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``."""
+    fs, hpath, _ = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def committed_snapshots(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the committed snapshots of the table at ``root``, ascending."""
     fs, hdir, _ = _fs(spark, f"{root.rstrip('/')}/{SNAPSHOTS}")
