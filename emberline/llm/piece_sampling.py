@@ -11,7 +11,9 @@ equal words share theirs.
 
 from __future__ import annotations
 
+import itertools
 import math
+import operator
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -181,7 +183,8 @@ class _Lattices:
             rows = rows[at >= first[rows]]
             step += 1
             if step % 16 == 0:  # before the product of a long word's shares gets too small
-                logs, chance = logs + np.log(chance), np.ones(len(words))
+                logs[rows] += np.log(chance[rows])
+                chance[rows] = 1
         out = np.empty(int(counts.sum()), np.int32)
         last = np.cumsum(counts) - 1
         for back, (owner, piece) in enumerate(zip(owners, pieces)):
@@ -207,7 +210,7 @@ class _Lattices:
                 picks.append(self.pieces[:, at].tolist().index(piece))
                 own.append(shares(at)[picks[-1]])
                 at -= picks[-1] + 1
-            tails.append((picks, np.cumprod(own[::-1])[::-1].tolist()))
+            tails.append((picks, list(itertools.accumulate(reversed(own), operator.mul))[::-1]))
         chosen, chance, at = [], 0.0, last
         while at >= first:
             own, step = shares(at), len(chosen)
