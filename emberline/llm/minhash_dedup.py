@@ -2,9 +2,10 @@
 
 Texts with equal shingle sets are one text from the start. The others get a MinHash signature,
 which is sorted in several orders. Neighbours with a long common prefix are candidates; in dense
-regions neighbours share longer prefixes, so the depth adapts to the region. Candidates whose
-signatures agree well enough are gathered in groups, and only within a group whole shingle sets
-are compared.
+regions neighbours share longer prefixes, so the depth adapts to the region. Regions too crowded to
+compare each text with all others go by their rarest shingles instead: similar texts share one of
+these. Candidates whose signatures agree well enough are gathered in groups, and only within a group
+whole shingle sets are compared.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ from emberline.llm.text_arrays import NOT_SPACE, mix, shingle_sets, text_slices,
 TREES, LEVELS = 12, 8
 #: Neighbours are candidates if this many leading minima agree.
 LEAST_PREFIX = 4
-#: Each text is compared with up to this many of the next ones in an order.
+#: Each text is compared with this many of the next ones in an order; texts with more such
+#: neighbours are also compared by their rarest shingles.
 NEIGHBOURS = 48
 #: Share of agreeing minima that makes candidates a group, this much below the similarity asked for.
 MARGIN = 0.2
 #: Larger groups are compared in pairs of blocks of this many texts.
 BLOCK_ROWS = 2_048
+#: Shingles of crowded regions are counted in this many bins, to tell rare ones from common ones.
+BINS = 1 << 22
 
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**32, TREES * LEVELS, dtype=np.uint32) | np.uint32(1)
 
@@ -65,53 +69,133 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return map_batches(rows, work, "doc_id long, n_shingles long, mark binary, signature binary")
 
 
+def _alike(region: np.ndarray, minima: np.ndarray, reach: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of one region, at most `reach` apart, of whose minima a share of `least` agrees."""
+    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    rows = np.arange(len(region))
+    for step in range(1, reach + 1):
+        rows = rows[rows + step < len(region)]
+        rows = rows[region[rows] == region[rows + step]]
+        if not len(rows):
+            break
+        found = rows[(minima[rows] == minima[rows + step]).mean(1) >= least]
+        left.append(found)
+        right.append(found + step)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _bytes(column: pa.ChunkedArray | pa.Array, kind: str = "u1") -> np.ndarray:
+    """Binary values of one length as the rows of a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind).reshape(len(column), -1)
+
+
 def _candidate_links(texts: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that connect texts whose signatures look similar enough; reads doc_id, signature.
+    """Links (a, b) that connect texts whose signatures look similar enough; reads doc_id, short, signature.
 
     A task sees a stretch of one sorted order. Among its rows it emits links that keep connected
-    what its comparisons connect, at most one per row.
+    what its comparisons connect, at most one per row. A row without b says that not all of a's
+    neighbours were compared with it: there are too many, or another task may hold some.
     """
     key_bytes = 4 * LEVELS
     keys = F.array(*[F.expr(f"substring(signature, {1 + t * key_bytes}, {key_bytes})") for t in range(TREES)])
-    # The last byte of every minimum, enough to estimate how many agree.
-    short = f"unhex(regexp_replace(hex(signature), '.{{6}}(..)', '$1'))"
-    orders = texts.select("doc_id", F.expr(short).alias("short"), F.posexplode(keys).alias("tree", "key"))
+    orders = texts.select("doc_id", "short", F.posexplode(keys).alias("tree", "key"))
     parts = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     orders = orders.repartitionByRange(parts, "tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
 
     def run(batches):
         last = None
         for batch in batches:
+            at_edge = last is None
             if last is not None:  # neighbours may lie in two batches
                 batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
             n = batch.num_rows
-            last = batch.slice(max(n - NEIGHBOURS, 0))
-            if n < 2:
+            if not n:
                 continue
+            last = batch.slice(max(n - NEIGHBOURS, 0))
             ids = batch.column("doc_id").to_numpy()
             tree = batch.column("tree").to_numpy()
-            key = np.frombuffer(b"".join(batch.column("key").to_pylist()), dtype=">u4").reshape(n, LEVELS)
-            minima = np.frombuffer(b"".join(batch.column("short").to_pylist()), dtype=np.uint8).reshape(n, -1)
+            key = _bytes(batch.column("key"), ">u4")
             same = (key[1:, :LEAST_PREFIX] == key[:-1, :LEAST_PREFIX]).all(1) & (tree[1:] == tree[:-1])
             region = np.concatenate([[0], np.cumsum(~same)])
-            left, right = [], []
-            rows = np.arange(n)
-            for step in range(1, min(NEIGHBOURS + 1, n)):
-                rows = rows[rows + step < n]
-                rows = rows[region[rows] == region[rows + step]]
-                if not len(rows):
-                    break
-                alike = (minima[rows] == minima[rows + step]).mean(1) >= similarity - MARGIN
-                left.append(rows[alike])
-                right.append(rows[alike] + step)
-            if left:
-                label = local_components(n, np.concatenate(left), np.concatenate(right))
-                linked = np.flatnonzero(label != np.arange(n))
-                yield pa.RecordBatch.from_pydict({"a": ids[linked], "b": ids[label[linked]]})
+            left, right = _alike(region, _bytes(batch.column("short")), NEIGHBOURS, similarity - MARGIN)
+            label = local_components(n, left, right)
+            linked = np.flatnonzero(label != np.arange(n))
+            yield pa.RecordBatch.from_pydict({"a": ids[linked], "b": ids[label[linked]]})
+            open_regions = np.bincount(region) > NEIGHBOURS
+            open_regions[0] |= at_edge
+            crowded = ids[open_regions[region]]
+            yield pa.RecordBatch.from_pydict({"a": crowded, "b": pa.nulls(len(crowded), pa.int64())})
+            ending = ids[region == region[-1]]
+        if last is not None:
+            yield pa.RecordBatch.from_pydict({"a": ending, "b": pa.nulls(len(ending), pa.int64())})
 
     return orders.mapInArrow(run, "a long, b long")
 
 
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, as many as it takes for similar sets to have one in common.
+
+    Reads doc_id, group and shingles; returns shingle, doc_id and group. A set of n shingles shares
+    at least `percent` percent of them with a similar one, so not all of its first n - that + 1 are
+    missing there, in any order that is the same for all sets. The order goes by counts in a fixed
+    number of bins, which only serve to put common shingles last. Shingles alone in their bin are left out.
+    """
+
+    def count(batches):
+        totals = np.zeros(BINS, dtype=np.int64)
+        for batch in batches:
+            for blob in batch.column("shingles").to_pylist():
+                np.add.at(totals, np.frombuffer(blob, np.uint64) % np.uint64(BINS), 1)
+        used = np.flatnonzero(totals)
+        for first in range(0, len(used), 1 << 16):
+            some = used[first : first + (1 << 16)]
+            yield pa.RecordBatch.from_pydict({"bin": some, "n": totals[some]})
+
+    counts = sets.select("shingles").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
+    repeated = counts.where("n > 1").selectExpr("CAST(bin AS int) AS bin", f"CAST(least(n, {2**31 - 1}) AS int) AS n").toArrow()
+    often = np.ones(BINS, dtype=np.int32)
+    often[repeated["bin"].to_numpy()] = repeated["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(often)
+
+    def pick(batches):
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "group", "shingles")))
+            for doc_id, group, blob in rows:
+                own = np.frombuffer(blob, np.uint64)
+                counts = shared.value[own % np.uint64(BINS)]
+                first = np.lexsort((own, counts))[: len(own) - (percent * len(own) + 99) // 100 + 1]
+                first = first[counts[first] > 1]
+                if len(first):
+                    yield pa.RecordBatch.from_pydict(
+                        {"shingle": own[first].view(np.int64), "doc_id": np.full(len(first), doc_id), "group": np.full(len(first), group)}
+                    )
+
+    return sets.select("doc_id", "group", "shingles").mapInArrow(pick, "shingle long, doc_id long, group long")
+
+
+def _crowded_links(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between groups of texts that share a rare shingle and whose signatures look similar.
+
+    Reads doc_id, group and shingles of the texts in crowded regions. A shingle that is in very many
+    of them links them all without a look at the signatures.
+    """
+    rare = stored(_rare_shingles(sets, percent), "rare-shingles")
+    across = rare.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+    found = stored(rare.join(across.where("low != high").drop("high"), "shingle"), "shared-rare-shingles")
+    buckets = found.count() // (8 * BLOCK_ROWS) + 1
+    lists = found.where(F.col("n") <= BLOCK_ROWS).join(texts.select("doc_id", "short"), "doc_id")
+
+    def work(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by([("shingle", "ascending"), ("doc_id", "ascending")])
+        group = table["group"].to_numpy()
+        left, right = _alike(table["shingle"].to_numpy(), _bytes(table["short"]), len(table), percent / 100 - MARGIN)
+        links = np.unique(np.stack([group[left], group[right]], 1)[group[left] != group[right]], axis=0)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    compared = lists.withColumn("bucket", F.expr(f"pmod(xxhash64(shingle), {buckets})")).groupBy("bucket").applyInArrow(work, "a long, b long")
+    return compared.union(found.where(F.col("n") > BLOCK_ROWS).selectExpr("group", "low"))
+
+
 def _linked(codes: np.ndarray, bounds: np.ndarray, label: np.ndarray, percent: int) -> np.ndarray:
     """Join the components in `label` that a pair of similar sets connects.
 
@@ -200,10 +284,17 @@ def link_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("mark", "n_shingles")
         .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+        # The last byte of every minimum, enough to estimate how many agree.
+        .withColumn("short", F.expr("unhex(regexp_replace(hex(signature), '.{6}(..)', '$1'))"))
     )
     texts = stored(texts, "distinct-texts")
-    groups = connected_components(_candidate_links(texts.select("doc_id", "signature"), percent / 100))
-    groups = groups.selectExpr("node AS doc_id", "component AS group")
+    links = stored(_candidate_links(texts, percent / 100), "forest-links")
+    groups = connected_components(links)
+    crowded = links.where("b IS NULL").selectExpr("a AS node").distinct().join(groups, "node", "left")
+    crowded = crowded.selectExpr("node AS doc_id", "coalesce(component, node) AS group")
+    crowded = stored(_shingles(docs, crowded, width), "crowded-shingles")
+    more = _crowded_links(crowded, texts, percent)
+    groups = connected_components(more.union(groups)).selectExpr("node AS doc_id", "component AS group")
     sizes = groups.groupBy("group").agg(F.count("*").alias("n"))
     buckets = groups.count() // BLOCK_ROWS + 1
     blocks = f"CAST(ceil(n / {BLOCK_ROWS}) AS int)"

@@ -114,3 +114,23 @@ def test_pairs_just_above_the_cosine_are_found(spark):
     got = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     found = got.where(f"vec_id >= {pairs} AND component_id = vec_id - {pairs}").count()
     assert found >= 0.99 * pairs, found
+
+
+@pytest.mark.parametrize("neighbours, partitions", [(0, "5"), (2, "1")])
+def test_texts_of_a_crowded_region_match_brute_force(spark, monkeypatch, neighbours, partitions):
+    monkeypatch.setattr(minhash_dedup, "NEIGHBOURS", neighbours)  # with 0, rare shingles must find all pairs
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(100_000)]
+    form = rng.choices(words, k=120)  # what all texts have in common: half of their shingles
+    own = [rng.choices(words, k=60) for _ in range(300)]
+    texts = [" ".join(form + part) for part in own]
+    for part in own:  # as different as near duplicates can be: 161 of 191 shingles are shared
+        texts.append(" ".join(form + [rng.choice(words) if i in (10, 25, 40) else w for i, w in enumerate(part)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = {r.doc_id: r.component_id for r in link_near_duplicates(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == {i: i % 300 for i in range(600)}
