@@ -76,7 +76,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """How many words the mix takes from every document, and when it first uses it."""
-    mixed = mix_sources(_table(spark, tables, "documents").select("doc_id", "source", "text"))
+    mixed = mix_sources(_table(spark, tables, "documents"), keep=["doc_id"])
     return mixed.selectExpr(
         "document.doc_id", "size", "source_size", "target", "taken", "get(uses, 0).position AS position"
     )

@@ -53,10 +53,10 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
+def mix_sources(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """How often, and when, the mix takes each document; in order of its first use.
 
-    Reads doc_id, source and text. Returns per row document (all its columns), size (words
+    Reads doc_id, source and text. Returns per row document (the columns in `keep`, or all), size (words
     between ASCII white space), source_size, target (words the mix takes from its source), taken
     (words it takes from this document, repeats counted) and uses: pass, position from 0 to 1 in
     training time, and words of each use. The use that fills a source's target may take only part
@@ -67,10 +67,15 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     A source is counted up in parts whose number follows the number of rows, so that no source,
     however large, is ordered in one task.
     """
+    return _uses(docs, keep or ["*"]).orderBy(F.expr("get(uses, 0).position"), "turn").drop("turn")
+
+
+def _uses(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """What `mix_sources` returns, in no order, and turn, by which equal positions are ordered."""
     size = F.expr(r"CAST(regexp_count(coalesce(text, ''), '[^\\x20\\x09-\\x0D]+') AS long)")
     name = F.col("source").cast("string")
     rows = docs.select(
-        F.struct("*").alias("document"), name.alias("name"), size.alias("size"), F.xxhash64("doc_id", "text").alias("turn")
+        F.struct(*keep).alias("document"), name.alias("name"), size.alias("size"), F.xxhash64("doc_id", "text").alias("turn")
     )
     rows = stored(rows, "sized-documents")
     parts = rows.count() // PART_ROWS + 1
@@ -98,17 +103,19 @@ def mix_sources(docs: DataFrame) -> DataFrame:
         due.withColumn("uses", F.expr(f"CASE WHEN goal > 0 THEN {uses} ELSE array() END"))
         .withColumn("uses", F.expr(f"transform(uses, x -> struct(x.pass, {position} AS position, x.words AS words))"))
         .withColumn("taken", F.expr("aggregate(uses, 0L, (a, x) -> a + x.words)"))
-        .orderBy(F.expr("get(uses, 0).position"), "turn")
-        .select("document", "size", "source_size", "target", "taken", "uses")
+        .select("document", "size", "source_size", "target", "taken", "uses", "turn")
     )
 
 
 def curriculum(docs: DataFrame) -> DataFrame:
-    """The documents in training order: a row for each use that takes at least half of the words."""
+    """The documents in training order: a row for each use that takes at least half of the words.
+
+    Documents without words have no use and are left out.
+    """
     return (
-        mix_sources(docs)
-        .select("document", "size", F.explode("uses").alias("use"))
+        _uses(docs, ["*"])
+        .select("document", "size", "turn", F.explode("uses").alias("use"))
         .where("2 * use.words >= size")
-        .orderBy("use.position")
+        .orderBy("use.position", "turn")
         .select("document.*")
     )
