@@ -27,7 +27,7 @@ from emberline.functions.dates import (
 )
 from emberline.functions.holidays import holiday_flag, us_holidays
 from emberline.functions.parsing import null_tokens, rename_columns
-from emberline.operators import feed, marts, quality, runs, structure, summaries, versions
+from emberline.operators import feed, marts, quality, runs, structure, summaries, versions, workload
 from emberline.operators.merge import last_write_wins
 from emberline.plans.calendar import DEFAULT_END, DEFAULT_START, calendar_table
 from emberline.plans.history import run_history
@@ -67,6 +67,8 @@ from emberline.streaming.upsert import stream_upsert
 SNAPSHOT = "incident_snapshot"
 CHANGES = "incident_changes"
 RUN_RESULTS = "run_results"
+#: The last whole day in the export.
+EXPORTED_UNTIL = dt.date(2026, 4, 30)
 
 
 def table_path(tables: str, name: str) -> str:
@@ -460,6 +462,18 @@ def repeated_feed_ids(spark: SparkSession, tables: str) -> DataFrame:
     return quality.check_unique(decoded, KEY)
 
 
+# Workload ------------------------------------------------------------------------------
+
+def busiest_moments(spark: SparkSession, tables: str) -> DataFrame:
+    """The most incidents that each battalion had open at once, per day."""
+    return workload.peak_open_incidents(facts(spark, tables))
+
+
+def expected_incidents(spark: SparkSession, tables: str, last_day: dt.date = EXPORTED_UNTIL) -> DataFrame:
+    """Each battalion's incidents a day, expected for four weeks and tested on the four before."""
+    return workload.forecast_incidents(facts(spark, tables), last_day)
+
+
 # Quality of the export -----------------------------------------------------------------
 
 def facts_missing_battalion(spark: SparkSession, tables: str) -> DataFrame:
