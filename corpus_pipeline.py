@@ -13,8 +13,8 @@ from emberline.llm.minhash_dedup import remove_near_duplicates
 from emberline.llm.mixture import curriculum
 from emberline.llm.piece_sampling import encode_pieces
 from emberline.llm.secrets import remove_secrets
-from emberline.llm.tables import stored
 from emberline.llm.toxicity import fit_toxicity, remove_toxic
+from emberline.sinks import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -27,7 +27,7 @@ from emberline.functions.dates import (
 )
 from emberline.functions.holidays import holiday_flag, us_holidays
 from emberline.functions.parsing import null_tokens, rename_columns
-from emberline.operators import feed, marts, quality, runs, structure, summaries, versions, workload
+from emberline.operators import feed, marts, quality, runs, series, structure, summaries, versions, workload
 from emberline.operators.merge import last_write_wins
 from emberline.plans.calendar import DEFAULT_END, DEFAULT_START, calendar_table
 from emberline.plans.history import run_history
@@ -474,6 +474,11 @@ def expected_incidents(spark: SparkSession, tables: str, last_day: dt.date = EXP
     return workload.forecast_incidents(facts(spark, tables), last_day)
 
 
+def fires_in_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Fires that were close in place and time, with the series that they belong to."""
+    return series.fire_series(facts(spark, tables))
+
+
 # Quality of the export -----------------------------------------------------------------
 
 def facts_missing_battalion(spark: SparkSession, tables: str) -> DataFrame:
