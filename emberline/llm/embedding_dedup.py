@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.components import connected_components, local_components
-from emberline.llm.tables import map_batches, stored
+from emberline.llm.components import local_components
+from emberline.llm.tables import map_batches
+from emberline.operators.components import connected_components
+from emberline.sinks import stored
 
 #: Stretches of signs that serve as keys, and their length. A pair with cosine c shares a given key
 #: with chance (1 - acos(c) / pi) ** BITS: with these values 0.996 of the pairs at 0.9 have a key in

@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.components import connected_components, local_components
-from emberline.llm.tables import map_batches, stored
+from emberline.llm.components import local_components
+from emberline.llm.tables import map_batches
 from emberline.llm.text_arrays import NOT_SPACE, mix, shingle_sets, text_slices, word_bounds, word_hashes
+from emberline.operators.components import connected_components
+from emberline.sinks import stored
 
 #: Sorted orders, and the number of minima that each of them sorts by.
 TREES, LEVELS = 12, 8

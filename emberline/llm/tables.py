@@ -1,4 +1,4 @@
-"""Intermediate tables of the corpus operators."""
+"""Work on tables in Arrow batches."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from emberline.sinks import shared_folder
-
-
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows once to shared storage and read them back.
-
-    What is built on the result starts from these files, so it neither recomputes the rows nor
-    loses them with an executor.
-    """
-    spark = rows.sparkSession
-    folder = shared_folder(spark, name)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
 
 def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply `work` to each Arrow batch; it returns the new columns by name, in `schema`'s order."""
