@@ -116,6 +116,17 @@ def test_pairs_just_above_the_cosine_are_found(spark):
     assert found >= 0.99 * pairs, found
 
 
+def test_codes_estimate_products_without_bias():
+    rng = np.random.default_rng(8)
+    a, b = rng.normal(size=(2, 20_000, 64))
+    b = a + b * 0.6
+    a, b = (x / np.linalg.norm(x, axis=1)[:, None] for x in (a, b))
+    rough, _, _ = embedding_dedup.decode(embedding_dedup.encode(a))
+    _, signs, factors = embedding_dedup.decode(embedding_dedup.encode(b))
+    errors = (rough * signs).sum(1) / factors - (a * b).sum(1)
+    assert abs(errors.mean()) < 0.005 and errors.std() < 0.08
+
+
 @pytest.mark.parametrize("neighbours, partitions", [(0, "5"), (2, "1")])
 def test_texts_of_a_crowded_region_match_brute_force(spark, monkeypatch, neighbours, partitions):
     monkeypatch.setattr(minhash_dedup, "NEIGHBOURS", neighbours)  # with 0, rare shingles must find all pairs
