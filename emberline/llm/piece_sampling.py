@@ -90,17 +90,25 @@ class PieceVocabulary:
         self.hashes = np.array(hashes)[order]
         self.ids = np.array(ids)[order]
         self.weights = -np.array(costs)[order]
-        self.likely = np.zeros(1 << 20, dtype=bool)
-        self.likely[self.hashes >> np.uint64(44)] = True
+        slots = self.hashes >> np.uint64(44)
+        self.first = np.full(1 << 20, -1, dtype=np.int32)  # by a hash's first 20 bits: its first piece
+        self.first[slots[::-1]] = np.arange(len(slots), dtype=np.int32)[::-1]
+        self.most = int(np.unique(slots, return_counts=True)[1].max())
         self.fallback = float(self.weights.min()) - 5
         self.starts = np.concatenate([[0], np.cumsum([len(x) for x in self.texts])])
         self.joined = np.frombuffer(b"".join(self.texts), dtype=np.uint8)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes belong to pieces, and the places of these pieces."""
-        rows = np.flatnonzero(self.likely[hashes >> np.uint64(44)])
-        places = np.minimum(np.searchsorted(self.hashes, hashes[rows]), len(self.hashes) - 1)
-        same = self.hashes[places] == hashes[rows]
+        places = self.first.take((hashes >> np.uint64(44)).view(np.int64))
+        rows = np.flatnonzero(places >= 0)
+        places, wanted = places.take(rows), hashes.take(rows)
+        found = self.hashes.take(places)
+        for _ in range(self.most - 1):  # pieces with the same first bits stand in order
+            behind = np.flatnonzero(found < wanted)
+            places[behind] = np.minimum(places[behind] + 1, len(self.hashes) - 1)
+            found[behind] = self.hashes.take(places[behind])
+        same = found == wanted
         return rows[same], places[same]
 
     def decode(self, ids: np.ndarray) -> bytes:
