@@ -1,8 +1,8 @@
 """Secret scan: known credential shapes, and strings that pass for random keys.
 
 Besides three fixed patterns, every long token is put to a battery of randomness tests. Natural
-words and identifiers fail them; generated keys don't. The tokens of a document are judged
-together, so that a document with thousands of long tokens doesn't yield findings by chance.
+words and identifiers fail them; generated keys don't. All tokens of a table are judged
+together, so that millions of long tokens don't yield more findings by chance than real ones.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ _LONG_TOKEN = re.compile(rb"[A-Za-z0-9+/_-]{20,}={0,2}")
 
 #: Kinds of spans in the order that breaks ties.
 KINDS = ("assign", "access", "hex", "random")
-#: Expected share of chance findings among a document's random tokens.
+#: Expected share of chance findings among all random tokens found in a table.
 FALSE_DISCOVERY_RATE = 0.01
+_STEPS_AN_OCTAVE = 16
 #: A token whose runs or serial correlation are this unlikely for a random one is ordered text.
 ORDER_LEVEL = 0.005
 #: What findings are replaced with.
@@ -144,24 +145,54 @@ def chance_of_text(token: bytes) -> float:
     return min(1.0, 2 * min(uneven, _text_against_key(characters, len(shares))))
 
 
-def _random_spans(text: bytes) -> list[tuple[int, int]]:
-    """Long tokens that are too random for text, with false discoveries controlled over all of them.
+def _long_tokens(text: bytes) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Spans of the long tokens, and how likely text looks so random, by character.
 
-    The step-up rule of Benjamini and Hochberg, with weights in proportion to length: long tokens
-    can be told apart well and get more of the allowed error.
+    Long tokens can be told apart well, so the allowed error is shared out in proportion to length.
+    """
+    spans = [m.span() for m in _LONG_TOKEN.finditer(text)]
+    return spans, np.array([max(chance_of_text(text[a:b]), 1e-300) / (b - a) for a, b in spans])
+
+
+def _levels(chances: np.ndarray) -> np.ndarray:
+    return np.floor(-_STEPS_AN_OCTAVE * np.log2(chances)).astype(np.int64)
+
+
+def _cutoff(levels: np.ndarray, counts: np.ndarray, mean_length: float) -> float:
+    """The step-up rule of Benjamini and Hochberg over tokens counted by level of chance."""
+    order = np.argsort(-levels)
+    limits = 2.0 ** (-levels[order] / _STEPS_AN_OCTAVE)
+    found = np.cumsum(counts[order])
+    passed = np.flatnonzero(limits * mean_length <= FALSE_DISCOVERY_RATE * found / counts.sum())
+    return float(limits[passed[-1]]) if len(passed) else 0.0
+
+
+def random_key_cutoff(docs: DataFrame) -> float:
+    """The chance by character up to which a token of these documents counts as a random key.
+
+    It limits false discoveries over all long tokens of the table. Only their numbers by level of
+    chance reach the driver, some thousand rows at most. Without any long token the result is 0.
+    """
+
+    def work(batch: pa.RecordBatch) -> dict:
+        levels, lengths = [np.zeros(0, np.int64)], 0
+        for text in batch.column(0).cast(pa.large_binary()).fill_null(b""):
+            spans, chances = _long_tokens(text.as_py())
+            levels.append(_levels(chances))
+            lengths += sum(b - a for a, b in spans)
+        found, counts = np.unique(np.concatenate(levels), return_counts=True)
+        return {"level": found, "n": counts, "characters": np.where(np.arange(len(found)) == 0, lengths, 0)}
+
+    levels = map_batches(docs.select("text"), work, "level long, n long, characters long")
+    table = levels.groupBy("level").sum("n", "characters").toPandas().to_numpy(np.int64)
+    return _cutoff(table[:, 0], table[:, 1], table[:, 2].sum() / table[:, 1].sum()) if len(table) else 0.0
+
+
+def find_secrets(text: bytes, cutoff: float | None = None) -> list[tuple[int, str, int]]:
+    """All findings in a UTF-8 text as (start, kind, end), sorted; positions count characters.
+
+    `cutoff` is that of `random_key_cutoff`; without it the text's tokens are judged on their own.
     """
-    tokens = [m.span() for m in _LONG_TOKEN.finditer(text)]
-    if not tokens:
-        return []
-    lengths = np.array([b - a for a, b in tokens])
-    chances = np.array([chance_of_text(text[a:b]) for a, b in tokens]) * lengths.mean() / lengths
-    order = np.argsort(chances, kind="stable")
-    passed = np.flatnonzero(chances[order] <= FALSE_DISCOVERY_RATE * np.arange(1, len(tokens) + 1) / len(tokens))
-    return [tokens[i] for i in sorted(order[: passed[-1] + 1])] if len(passed) else []
-
-
-def find_secrets(text: bytes) -> list[tuple[int, str, int]]:
-    """All findings in a UTF-8 text as (start, kind, end), sorted; positions count characters."""
     found = []
     folded = text.lower()
     if any(hint in folded for hint in _ASSIGN_HINTS):
@@ -169,8 +200,11 @@ def find_secrets(text: bytes) -> list[tuple[int, str, int]]:
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known = sorted(found)
-    for start, end in _random_spans(text):
-        if not any(a < end and start < b for a, _, b in known):
+    tokens, chances = _long_tokens(text)
+    if cutoff is None and tokens:
+        cutoff = _cutoff(_levels(chances), np.ones(len(tokens)), sum(b - a for a, b in tokens) / len(tokens))
+    for (start, end), chance in zip(tokens, chances):
+        if chance <= cutoff and not any(a < end and start < b for a, _, b in known):
             found.append((start, 3, end))
     found.sort()
     if found and not text.isascii():
@@ -193,9 +227,11 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     from 0, the end is exclusive. A null text counts as empty; repeated rows each get their result.
     """
 
+    cutoff = random_key_cutoff(docs)
+
     def work(batch: pa.RecordBatch) -> dict:
         texts = batch.column(1).cast(pa.large_binary()).fill_null(b"")
-        found = [find_secrets(text.as_py()) for text in texts]
+        found = [find_secrets(text.as_py(), cutoff) for text in texts]
         joined = [",".join(f"{k}:{a}:{b}" for a, k, b in spans) for spans in found]
         base = [",".join(f"{k}:{a}:{b}" for a, k, b in spans if k != "random") for spans in found]
         counts = {
@@ -209,10 +245,10 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     return map_batches(docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text"), work, schema)
 
 
-def mask_secrets(text: str) -> str:
+def mask_secrets(text: str, cutoff: float | None = None) -> str:
     """The text with every finding replaced by `PLACEHOLDER`; findings that overlap become one."""
     kept, at = [], 0
-    for start, _, end in find_secrets(text.encode()):
+    for start, _, end in find_secrets(text.encode(), cutoff):
         if start >= at:
             kept += [text[at:start], PLACEHOLDER]
         at = max(at, end)
@@ -225,12 +261,13 @@ def remove_secrets(docs: DataFrame) -> DataFrame:
     All other columns stay as they are, and a null text stays null.
     """
     names = docs.columns
+    cutoff = random_key_cutoff(docs)
 
     def run(batches):
         for batch in batches:
             at = names.index("text")
             texts = batch.column(at).to_pylist()
-            masked = [x and mask_secrets(x) for x in texts]
+            masked = [x and mask_secrets(x, cutoff) for x in texts]
             columns = list(batch.columns)
             columns[at] = pa.array(masked, batch.schema.field(at).type)
             if "n_chars" in names:

@@ -33,11 +33,25 @@ _RIDGE = 0.0005
 _STEPS = 400
 _SLOTS = 1 << 20
 
-#: Names of groups, in sets whose members can stand for each other; the first is the general one.
-IDENTITY_TERMS = (
-    ("people", "women", "men", "muslims", "christians", "jews", "immigrants", "refugees", "gays", "lesbians", "blacks", "whites", "asians", "latinos"),
-    ("person", "woman", "man", "muslim", "christian", "jew", "immigrant", "refugee", "gay", "lesbian", "transgender", "black", "white", "asian", "latino", "disabled"),
-)
+#: Names of groups by language, in sets whose members can stand for each other; the first is the general one.
+IDENTITY_TERMS = {
+    "en": (
+        "people women men muslims christians jews immigrants refugees gays lesbians blacks whites asians latinos",
+        "person woman man muslim christian jew immigrant refugee gay lesbian transgender black white asian latino disabled",
+    ),
+    "de": (
+        "menschen frauen männer muslime christen juden einwanderer migranten flüchtlinge schwule lesben türken araber behinderte",
+        "mensch frau mann muslim christ jude einwanderer migrant flüchtling schwuler lesbe türke araber behinderter",
+    ),
+    "fr": (
+        "gens femmes hommes musulmans chrétiens juifs immigrés migrants réfugiés homosexuels lesbiennes noirs blancs arabes asiatiques",
+        "personne femme homme musulman chrétien juif immigré migrant réfugié homosexuel lesbienne noir blanc arabe asiatique",
+    ),
+    "es": (
+        "personas mujeres hombres musulmanes cristianos judíos inmigrantes refugiados homosexuales lesbianas negros blancos gitanos árabes",
+        "persona mujer hombre musulmán cristiano judío inmigrante refugiado homosexual lesbiana negro blanco gitano árabe",
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -92,9 +106,12 @@ def _training_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return stored(map_batches(texts.select("toxic", "text"), work, "toxic int, slots array<long>"), "toxicity-words")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, terms: dict[str, tuple[str, ...]] = IDENTITY_TERMS) -> ToxicityModel:
     """Fit the model on documents (doc_id, text) that `labels` (doc_id, toxic 0 or 1) marks.
 
+    `terms` names groups in each language of the documents, as `IDENTITY_TERMS` does. A row of
+    `docs` or `labels` that repeats counts as often as it occurs.
+
     Uses at most `TRAINING_ROWS` labels and `VOCABULARY` words, so what reaches the driver has a
     fixed bound. Rows without a label, an id or a text's counterpart are left out; without any
     toxic or any clean text every score is the share of toxic ones, or 0 if nothing is labelled.
@@ -104,7 +121,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     if not total or toxic in (0, total):
         share = min(max(toxic / max(total, 1), 1e-9), 1 - 1e-9)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0, np.float32), float(np.log(share / (1 - share))))
-    groups = [[_slot_of(word) for word in terms] for terms in IDENTITY_TERMS]
+    groups = [[_slot_of(word) for word in names.split()] for sets in terms.values() for names in sets]
     share = toxic / total
     counts = words.select("toxic", F.explode("slots").alias("slot")).groupBy("slot")
     deviation = F.abs(F.col("k") - share * F.col("n")) / F.sqrt(share * (1 - share) * F.col("n"))
@@ -114,14 +131,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .orderBy(deviation.desc(), "slot")
         .limit(VOCABULARY)
     )
-    slots = np.array(sorted({row.slot for row in best.collect()} | {x for terms in groups for x in terms}))
+    slots = np.array(sorted({row.slot for row in best.collect()} | {x for group in groups for x in group}))
     kept = words.select("toxic", F.array_intersect("slots", F.array(*map(F.lit, slots.tolist()))).alias("slots"))
     table = kept.toArrow()
     lists = table["slots"].combine_chunks()
     columns = np.searchsorted(slots, lists.flatten().to_numpy())
     rows = np.repeat(np.arange(total), lists.value_lengths().to_numpy())
     goal = table["toxic"].to_numpy().astype(float)
-    swaps = _swap_matrix([np.searchsorted(slots, terms) for terms in groups], columns, total)
+    swaps = _swap_matrix([np.searchsorted(slots, group) for group in groups], columns, total)
     weights, bias = _fit(rows, columns, goal, len(slots), swaps)
     return ToxicityModel(slots, weights.astype(np.float32), bias)
 
