@@ -40,6 +40,7 @@ from emberline.plans.loads import (
     ntz,
 )
 from emberline.plans.marts import build_marts, refresh_marts
+from emberline.plans.repair import repair_fact_table
 from emberline.schema import FACT_COLUMNS, HEADER_TO_COLUMN, KEY, fact_types
 from emberline.sinks import (
     clustered_layout,
@@ -316,6 +317,15 @@ def marts_after_loads(spark: SparkSession, tables: str) -> DataFrame:
                          f"{folder}/marts", since=before, database=database).union()
 
 
+def repaired_facts(spark: SparkSession, tables: str) -> DataFrame:
+    """Initial load, then every landed run, then the repair of the facts that lost a newer version
+    on the way: what was corrected."""
+    fact_root = _published_facts(spark, tables, shared_folder(spark, "repair"))
+    export = latest_snapshot(spark, fact_root)
+    catch_up_load(spark, changes(spark, tables), fact_root)
+    return repair_fact_table(spark, changes(spark, tables), export, fact_root)
+
+
 # Loads -------------------------------------------------------------------------------
 
 def daily_load_audit(spark: SparkSession, tables: str, logical_date=None, mode: str = "patch") -> DataFrame:
