@@ -4,7 +4,7 @@ E-mail, IP, card and phone numbers follow patterns of their own. Other identifie
 phone number without its country) look like any number, but stand where known ones stand: after "tel:", say.
 The matches of the fixed patterns are the seeds. The words before them become contexts, each trusted as far
 as known identifiers follow it; identifiers that stand in trusted contexts become known in turn, and so on
-for a few turns. All of it is DataFrame work in the JVM.
+until no more are found. All of it is DataFrame work in the JVM.
 """
 
 from __future__ import annotations
@@ -32,12 +32,10 @@ KINDS = {
 }
 #: What may be an identifier, given the right words before it: five digits or more, with letters and signs.
 CANDIDATE = r"(?<![\w./+-])(?=(?:[A-Za-z_./+-]*+[0-9]){5})[\w./+-]*\w"
-#: A context needs so many identifiers, and at least this share of them all, which bounds the number of contexts.
+#: A context needs so many identifiers, however many texts there are.
 LEAST_USES = 5
-LEAST_SHARE = 1 / 50_000
 #: Identifiers count as known if their occurrences stand in contexts with this mean trust.
 TRUST = 0.5
-TURNS = 3
 
 
 def _matches(kind: str, pattern: str) -> F.Column:
@@ -85,8 +83,8 @@ def _context_sizes(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     words = docs.select(F.split(F.lower("text"), r"\s+").alias("words"))
     both = "inline(transform(words, (w, i) -> struct(w AS one, concat(get(words, i - 1), ' ', w) AS two)))"
     pairs = words.selectExpr(both).selectExpr("explode(array(one, two)) AS context")
-    # Contexts have a least share of all uses, so there can't be many of them.
-    return pairs.join(F.broadcast(contexts), "context").groupBy("context").agg(F.count("*").alias("size"))
+    # Spark filters before it counts if the contexts fit a broadcast, and joins the counts otherwise.
+    return pairs.groupBy("context").agg(F.count("*").alias("size")).join(contexts, "context", "left_semi")
 
 
 def known_identifiers(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -94,32 +92,33 @@ def known_identifiers(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     A context's trust is the share of its occurrences that a known identifier follows, as if
     `LEAST_USES` more had none; an identifier's is the mean over its occurrences. Those that reach
-    `TRUST` are known in the next turn.
+    `TRUST` are known in the next turn. What is known only grows, so the turns end.
     """
     common = (
         spans.selectExpr("explode(contexts) AS context")
         .where("context != ''")
         .groupBy("context")
         .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= max(LEAST_USES, spans.count() * LEAST_SHARE))
+        .where(F.col("n") >= LEAST_USES)
         .select("context")
     )
     sizes = stored(_context_sizes(docs, stored(common, "contexts")), "context-sizes")
     edges = (
         spans.selectExpr("entity", "kind != 'context' AS seed", "explode(contexts) AS context")
-        .join(F.broadcast(sizes.select("context")), "context")
+        .join(sizes.select("context"), "context")
         .groupBy("entity", "seed", "context")
         .agg(F.count("*").alias("n"))
     )
     edges = stored(edges, "context-edges")
     totals = stored(spans.where("kind = 'context'").groupBy("entity").agg(F.count("*").alias("total")), "candidates")
-    known = totals.select("entity").limit(0)
-    for _ in range(TURNS):
+    known, before, count = totals.select("entity").limit(0), -1, 0
+    while count > before:
         hits = edges.join(known.withColumn("found", F.lit(True)), "entity", "left").where("seed OR found")
-        trust = hits.groupBy("context").agg(F.sum("n").alias("hits")).join(F.broadcast(sizes), "context")
+        trust = hits.groupBy("context").agg(F.sum("n").alias("hits")).join(sizes, "context")
         trust = trust.selectExpr("context", f"hits / (size + {LEAST_USES}) AS trust")
-        scores = edges.where("NOT seed").join(F.broadcast(trust), "context").groupBy("entity").agg(F.sum(F.expr("n * trust")).alias("s"))
+        scores = edges.where("NOT seed").join(trust, "context").groupBy("entity").agg(F.sum(F.expr("n * trust")).alias("s"))
         known = stored(scores.join(totals, "entity").where(f"s >= {TRUST} * total").select("entity"), "known-identifiers")
+        before, count = count, known.count()
     return known
 
 

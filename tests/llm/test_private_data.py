@@ -60,6 +60,14 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert spans[1] == "context:18:28"  # "code:" became trusted by the numbers that "tel:" revealed
 
 
+def test_rare_contexts_count_among_many_identifiers(spark):
+    # Made-up numbers: 700,000 orders, and a few extensions that only "durchwahl:" gives away.
+    orders = spark.range(700).selectExpr("id + 100 AS doc_id", "repeat('order 12345678 ', 1000) AS text")
+    known = [(i, f"durchwahl: +49 30 5550{100 + i}") for i in range(1, 13)]
+    docs = orders.union(spark.createDataFrame([(0, "durchwahl: 0171/5550123"), *known], "doc_id long, text string"))
+    assert scan_private_data(docs).where("doc_id = 0").first().spans == "context:11:23"
+
+
 def test_long_runs_take_linear_time(spark):
     texts = ["a" * 1_000_000, "7" * 1_000_000, "7 " * 500_000, "+" * 500_000, "1." * 500_000, "a." * 500_000 + "@", "a@b.c " * 5_000]
     rows = scan_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
