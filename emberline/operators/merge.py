@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from emberline.functions.dates import lookback_cutoff
 from emberline.functions.parsing import quote
 
+BITMAP = 32_768  # bits that bitmap_construct_agg puts into one value
+
 
 def lookback_filter(df: DataFrame, column: str, logical_date: Column, days: int = 2) -> DataFrame:
     """Keep rows with ``column`` at or after ``logical_date`` minus ``days`` (time of day
@@ -46,6 +48,24 @@ def last_write_wins(batch: DataFrame, key: str, order: Sequence[str],
     return winners.select(key, *[F.col("__w").getField(c).alias(c) for c in values])
 
 
+def split_by_ids(target: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``target`` in two parts: rows whose key may be among ``ids``, and rows whose key surely isn't.
+
+    The ids are noted in a bitmap by a hash of each, two bytes an id, so that a merge needs to shuffle only
+    the first part: all rows that match and about one in sixteen of the others.
+    """
+    ids = ids.select(key)
+    slots = BITMAP * (ids.count() * 16 // BITMAP + 1)
+    slot = f"pmod(xxhash64({quote(key)}), {slots}L)"
+    bitmaps = (ids.selectExpr(f"{slot} AS __slot").groupBy(F.expr(f"__slot div {BITMAP}").alias("__bitmap"))
+               .agg(F.expr(f"bitmap_construct_agg(__slot % {BITMAP})").alias("__bits")))
+    noted = (target.withColumn("__slot", F.expr(slot)).withColumn("__bitmap", F.expr(f"__slot div {BITMAP}"))
+             .join(F.broadcast(bitmaps), "__bitmap", "left"))
+    byte = f"CAST(conv(hex(substring(__bits, CAST(__slot % {BITMAP} div 8 AS int) + 1, 1)), 16, 10) AS int)"
+    found = f"coalesce(getbit({byte}, CAST(__slot % 8 AS int)) = 1, false)"
+    return noted.where(found).select(*target.columns), noted.where(f"NOT {found}").select(*target.columns)
+
+
 def upsert(target: DataFrame, winners: DataFrame, key: str, replace: Sequence[str]) -> DataFrame:
     """Merge ``winners`` (one typed row per key, target's columns) into ``target``.
 

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.functions.parsing import apply_schema, quote, typed_sql
-from emberline.operators.merge import last_write_wins, upsert_patch, upsert_replace
+from emberline.operators.merge import last_write_wins, split_by_ids, upsert_patch, upsert_replace
 from emberline.operators.quality import AUDIT_SCHEMA, audit_row, enforce_primary_key
 from emberline.plans.id_table import PLACE, add_places, id_table, places_of
 from emberline.plans.row_changes import matched_groups, store_changes
 from emberline.schema import FACT_COLUMNS, KEY, fact_types
-from emberline.sinks import committed_snapshots, latest_snapshot, publish_snapshot, replace_table, snapshot_manifest
+from emberline.sinks import committed_snapshots, latest_snapshot, publish_snapshot, replace_table, snapshot_manifest, stored
 from emberline.sources.changes import (
     ARRIVAL_ORDER,
     FEED_TIME_FORMATS,
@@ -107,6 +107,13 @@ def _with_keys(batch: DataFrame) -> DataFrame:
     return batch.withColumn("__keys", record_keys(F.col(RECORD)))
 
 
+def _key_sets(batch: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """How many records have each set of keys (``__keys``), and how many of them lack an id. There are few
+    such sets, so what is asked about keys is asked once per set and not once per record."""
+    return batch.groupBy(*by, record_keys(F.col(RECORD)).alias("__keys")).agg(
+        F.count(F.lit(1)).alias("__n"), F.count_if(F.col(key).isNull()).alias("__missing"))
+
+
 def batch_stats(batch: DataFrame, known: Sequence[str] = FACT_COLUMNS, key: str = KEY) -> BatchStats:
     """Records, records without the key, the known keys present and the
     records carrying unknown keys, in one aggregation.
@@ -115,12 +122,12 @@ def batch_stats(batch: DataFrame, known: Sequence[str] = FACT_COLUMNS, key: str
     single map-side-combined pass and what reaches the driver does not grow with the batch.
     """
     known = list(known)
-    keyed = _with_keys(batch)
+    keyed = _key_sets(batch, key)
     known_sql = "array(" + ", ".join(f"'{k}'" for k in known) + ")"
     aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col(key).isNull()).alias("missing"),
-        F.expr(f"count_if(size(array_except(__keys, {known_sql})) > 0)").alias("unknown"),
+        F.expr("coalesce(sum(__n), 0)").alias("n"),
+        F.expr("coalesce(sum(__missing), 0)").alias("missing"),
+        F.expr(f"coalesce(sum(IF(size(array_except(__keys, {known_sql})) > 0, __n, 0)), 0)").alias("unknown"),
         F.expr(f"min(get(array_except(__keys, {known_sql}), 0))").alias("unknown_example"),
         *[F.expr(f"max(array_contains(__keys, '{k}'))").alias(f"k{n}") for n, k in enumerate(known)],
     ]
@@ -180,12 +187,12 @@ def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str =
         raise ValueError(f"unknown upsert mode {mode!r}")
     spark = target.sparkSession
     # Materialized once: the merge reads the winners twice and must see the same rows.
-    winners = typed_winners(batch, types, key).checkpoint()
+    winners = stored(typed_winners(batch, types, key), "winners")
     n_winners = winners.count()
 
     buckets = int(snapshot_manifest(spark, fact_root).get("properties", {}).get("buckets", 1))
     touched = touched_partitions(spark, fact_root, winners, buckets)
-    current = latest_snapshot(spark, fact_root, parts=touched)
+    current, unchanged = split_by_ids(latest_snapshot(spark, fact_root, parts=touched), winners, key)
 
     def merged(rows: DataFrame) -> DataFrame:
         if mode == "patch":
@@ -194,7 +201,7 @@ def apply_batch(target: DataFrame, batch: DataFrame, fact_root: str, mode: str =
 
     before = matched_groups(current, winners)
     number = publish_snapshot(merged(current), fact_root, fact_partition(buckets), touched, FACT_WRITE_OPTIONS,
-                              cluster_by=("incident_date", KEY))
+                              cluster_by=("incident_date", KEY), unchanged=unchanged)
     store_changes(before, merged(before), fact_root, number)
     # Upserts never delete and keys are unique, so every winner that matched no row was inserted.
     keys_updated = before.count()
@@ -327,8 +334,8 @@ def catch_up_patches(changes: DataFrame, days: int = 2, mode: str = "patch",
     Every column but the key is a struct whose ``v`` is the text that the last run to set the
     column gave it, or NULL if no run set it. A run sets, for each of its ids, the columns that
     any record of the run carries (all columns in ``replace`` mode), to the values of the id's
-    last-arriving record. Both steps are aggregations with running winners, so no id's history
-    is gathered in one place, and each winning record is decoded once. Raises
+    last-arriving record. Of the runs that set the same columns only an id's last one counts, so
+    one record per id and set of columns is kept and decoded; mostly all runs set the same. Raises
     :class:`BatchRejected` if any run would be rejected.
     """
     if mode not in ("patch", "replace"):
@@ -337,24 +344,28 @@ def catch_up_patches(changes: DataFrame, days: int = 2, mode: str = "patch",
     columns = [c for c in types if c != key]
     known_sql = "array(" + ", ".join(f"'{k}'" for k in types) + ")"
     batches = landed_batches(changes, days, extra=[key])
+    sent = ", ".join("true" if mode == "replace" else f"coalesce(max(array_contains(__keys, '{c}')), false)" for c in columns)
     # One row per run date, whatever the size of the runs.
-    runs = _with_keys(batches).groupBy(RUN_DATE).agg(
-        F.count_if(F.col(key).isNull()).alias("__missing"),
-        F.expr(f"count_if(size(array_except(__keys, {known_sql})) > 0)").alias("__unknown"),
-        *[F.expr(f"max(array_contains(__keys, '{c}'))").alias(f"__sent{n}") for n, c in enumerate(columns)],
+    runs = _key_sets(batches, key, [RUN_DATE]).groupBy(RUN_DATE).agg(
+        F.sum("__missing").alias("__missing"),
+        F.expr(f"sum(IF(size(array_except(__keys, {known_sql})) > 0, __n, 0))").alias("__unknown"),
+        F.expr(f"array({sent})").alias("__sent"),
     ).checkpoint()
-    bad = runs.agg(F.sum("__missing").alias("missing"), F.sum("__unknown").alias("unknown")).first()
+    bad = runs.agg(F.sum("__missing").alias("missing"), F.sum("__unknown").alias("unknown"),
+                   F.count_distinct("__sent").alias("sets")).first()
     if bad["missing"] or bad["unknown"]:
         raise BatchRejected(f"catch-up rejected: {bad['missing']} record(s) without {key!r}, "
                             f"{bad['unknown']} record(s) with unknown keys")
-    winners = (batches.groupBy(RUN_DATE, key)
-               .agg(F.max_by(F.col(RECORD), arrival_struct(order)).alias(RECORD))
-               .join(F.broadcast(runs), RUN_DATE)
-               .withColumn("__f", record_fields(F.col(RECORD), columns)))
-    sent = "" if mode == "replace" else " FILTER (WHERE __sent{n})"
-    return winners.groupBy(key).agg(*[
-        F.expr(f"max_by(named_struct('v', __f.{quote(c)}), {RUN_DATE}){sent.format(n=n)}").alias(c)
-        for n, c in enumerate(columns)])
+    winners = (batches.join(F.broadcast(runs.select(RUN_DATE, "__sent")), RUN_DATE)
+               .groupBy(key, "__sent")
+               .agg(F.max_by(F.struct(RUN_DATE, RECORD), arrival_struct([RUN_DATE, *order])).alias("__w"))
+               .select(key, "__sent", f"__w.{RUN_DATE}", record_fields(F.col(f"__w.{RECORD}"), columns).alias("__f")))
+    cells = [f"named_struct('v', __f.{quote(c)})" for c in columns]
+    if bad["sets"] <= 1:
+        return winners.select(key, *[F.expr(f"IF(__sent[{n}], {cell}, NULL)").alias(c)
+                                     for n, (c, cell) in enumerate(zip(columns, cells))])
+    return winners.groupBy(key).agg(*[F.expr(f"max_by({cell}, {RUN_DATE}) FILTER (WHERE __sent[{n}])").alias(c)
+                                      for n, (c, cell) in enumerate(zip(columns, cells))])
 
 
 def apply_patches(target: DataFrame, patches: DataFrame,
@@ -390,17 +401,17 @@ def catch_up_load(spark: SparkSession, changes: DataFrame, fact_root: str, days:
     """
     types = types or fact_types()
     # Materialized: the partitions to rewrite and their new rows both come from it.
-    patches = catch_up_patches(changes, days, mode, types, key).checkpoint()
+    patches = stored(catch_up_patches(changes, days, mode, types, key), "patches")
     buckets = int(snapshot_manifest(spark, fact_root).get("properties", {}).get("buckets", 1))
     when = typed_sql("incident_date.v", types["incident_date"], FEED_TIME_FORMATS)
     touched = touched_partitions(spark, fact_root, patches.selectExpr(quote(key), f"{when} AS incident_date"),
                                  buckets)
     if not touched:
         return None
-    current = latest_snapshot(spark, fact_root, parts=touched)
+    current, unchanged = split_by_ids(latest_snapshot(spark, fact_root, parts=touched), patches, key)
     before = matched_groups(current, patches)
     number = publish_snapshot(apply_patches(current, patches, types, key), fact_root, fact_partition(buckets), touched,
-                              FACT_WRITE_OPTIONS, cluster_by=("incident_date", KEY))
+                              FACT_WRITE_OPTIONS, cluster_by=("incident_date", KEY), unchanged=unchanged)
     store_changes(before, apply_patches(before, patches, types, key), fact_root, number)
     return number
 

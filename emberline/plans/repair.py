@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.functions.parsing import apply_schema, quote
-from emberline.operators.merge import last_write_wins, upsert_replace
+from emberline.operators.merge import last_write_wins, split_by_ids, upsert_replace
 from emberline.plans.loads import FACT_WRITE_OPTIONS, batch_stats, fact_partition, touched_partitions
 from emberline.plans.row_changes import matched_groups, store_changes
 from emberline.schema import KEY, fact_types
-from emberline.sinks import latest_snapshot, publish_snapshot, snapshot_manifest
+from emberline.sinks import latest_snapshot, publish_snapshot, snapshot_manifest, stored
 from emberline.sources.changes import ARRIVAL_ORDER, FEED_TIME_FORMATS, RECORD, record_fields, with_change_time
 
 AS_OF = "data_as_of"
@@ -54,13 +54,15 @@ def repair_fact_table(spark: SparkSession, changes: DataFrame, export: DataFrame
     sent = set(batch_stats(decoded, list(types), key).present)
     order = [AS_OF, *ARRIVAL_ORDER]
     newest = last_write_wins(decoded.where(F.col(AS_OF).isNotNull()).select(key, RECORD, *order), key, order, [RECORD, AS_OF])
+    newest = stored(newest, "newest-records")
     # Materialized: the repair reads these keys four times, and the table changes below.
     wrong = outdated_facts(facts, export, newest, key).checkpoint()
 
     records = newest.join(wrong.where("from_feed"), key, "left_semi").select(record_fields(F.col(RECORD), list(types)).alias("__f"))
     records = apply_schema(records.select("__f.*"), types, FEED_TIME_FORMATS)
-    old = facts.join(wrong, key, "left_semi")
-    exported = export.join(wrong.where("NOT from_feed"), key, "left_semi")
+    old = split_by_ids(facts, wrong, key)[0].join(wrong, key, "left_semi")
+    from_export = wrong.where("NOT from_feed")
+    exported = split_by_ids(export, from_export, key)[0].join(from_export, key, "left_semi")
     joined = wrong.alias("w")
     for name, rows in (("o", old), ("f", records), ("e", exported)):
         joined = joined.join(rows.alias(name), F.col(f"w.{key}") == F.col(f"{name}.{key}"), "left")
@@ -81,9 +83,9 @@ def repair_fact_table(spark: SparkSession, changes: DataFrame, export: DataFrame
     rows = repaired.select(*facts.columns)
     buckets = int(snapshot_manifest(spark, fact_root).get("properties", {}).get("buckets", 1))
     touched = touched_partitions(spark, fact_root, rows, buckets)
-    current = latest_snapshot(spark, fact_root, parts=touched)
+    current, unchanged = split_by_ids(latest_snapshot(spark, fact_root, parts=touched), rows, key)
     before = matched_groups(current, rows)
     number = publish_snapshot(upsert_replace(current, rows, key), fact_root, fact_partition(buckets), touched,
-                              FACT_WRITE_OPTIONS, cluster_by=("incident_date", key))
+                              FACT_WRITE_OPTIONS, cluster_by=("incident_date", key), unchanged=unchanged)
     store_changes(before, upsert_replace(before, rows, key), fact_root, number)
     return report

@@ -130,7 +130,7 @@ def publish_snapshot(df: DataFrame, root: str, partition: Column,
                      replace: Iterable[str] | None = None,
                      options: dict[str, str] | None = None,
                      cluster_by: Sequence[str] = (),
-                     properties: dict | None = None) -> int:
+                     properties: dict | None = None, unchanged: DataFrame | None = None) -> int:
     """Publish ``df`` as the next snapshot of the table at ``root``; returns its number.
 
     Rows are written grouped by the ``partition`` expression, one new directory per
@@ -145,6 +145,8 @@ def publish_snapshot(df: DataFrame, root: str, partition: Column,
     carry them over unless given). Rows are gathered by partition, and a large partition is
     split over several tasks, so each task writes few directories and every row is computed
     once. ``cluster_by`` sorts each task's rows, which orders the files for min/max skipping.
+    ``unchanged`` are more rows for the snapshot, read from the previous one; they lie together by
+    partition already and are written without being gathered again.
     """
     spark = df.sparkSession
     root = root.rstrip("/")
@@ -152,7 +154,10 @@ def publish_snapshot(df: DataFrame, root: str, partition: Column,
     previous = snapshot_manifest(spark, root) if numbers else {"parts": {}}
     token = uuid.uuid4().hex
     out = df.withColumn("__part", partition.cast("string"))
-    out = out.hint("rebalance", "__part").sortWithinPartitions("__part", *cluster_by)
+    out = out.hint("rebalance", "__part")
+    if unchanged is not None:
+        out = out.unionByName(unchanged.withColumn("__part", partition.cast("string")))
+    out = out.sortWithinPartitions("__part", *cluster_by)
     (out.write.mode("error").options(**(options or {}))
      .partitionBy("__part").parquet(f"{root}/{PARTS}/{token}"))
     fs, hdir, _ = _fs(spark, f"{root}/{PARTS}/{token}")
