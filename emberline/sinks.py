@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 
 SNAPSHOTS = "_snapshots"
 PARTS = "parts"
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -47,6 +49,22 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def compiled_methods(spark: SparkSession) -> Iterator[None]:
+    """Run queries over wide tables in code that the JVM compiles.
+
+    Spark puts the work on all columns of a row into one method. The JVM never compiles a method of more than
+    8,000 bytes, which some ten typed columns exceed, and interprets it for every row. With this
+    limit Spark splits such work by column instead. The session's own setting comes back afterwards.
+    """
+    before = spark.conf.get(METHOD_LIMIT)
+    spark.conf.set(METHOD_LIMIT, "8000")
+    try:
+        yield
+    finally:
+        spark.conf.set(METHOD_LIMIT, before)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -158,8 +176,9 @@ def publish_snapshot(df: DataFrame, root: str, partition: Column,
     if unchanged is not None:
         out = out.unionByName(unchanged.withColumn("__part", partition.cast("string")))
     out = out.sortWithinPartitions("__part", *cluster_by)
-    (out.write.mode("error").options(**(options or {}))
-     .partitionBy("__part").parquet(f"{root}/{PARTS}/{token}"))
+    with compiled_methods(spark):
+        (out.write.mode("error").options(**(options or {}))
+         .partitionBy("__part").parquet(f"{root}/{PARTS}/{token}"))
     fs, hdir, _ = _fs(spark, f"{root}/{PARTS}/{token}")
     written = {}
     for st in fs.listStatus(hdir):
