@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
+from emberline.plans import jobs
 from emberline.sinks import METHOD_LIMIT, compiled_methods, latest_snapshot, replace_table
 
 
@@ -22,3 +24,17 @@ def test_the_sessions_limit_survives_a_failure(spark):
     with pytest.raises(ValueError), compiled_methods(spark):
         raise ValueError
     assert spark.conf.get(METHOD_LIMIT) == before
+
+
+@pytest.mark.parametrize("job", [jobs.streamed_facts])
+def test_loads_and_merges_are_written_under_the_compilers_limit(spark, small_tables, monkeypatch, job):
+    limits, write = [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        if "/facts/parts/" in path:
+            limits.append(spark.conf.get(METHOD_LIMIT))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    job(spark, small_tables)
+    assert len(limits) >= 2 and set(limits) == {"8000"}
