@@ -26,7 +26,7 @@ def test_the_sessions_limit_survives_a_failure(spark):
     assert spark.conf.get(METHOD_LIMIT) == before
 
 
-@pytest.mark.parametrize("job", [jobs.streamed_facts])
+@pytest.mark.parametrize("job", [jobs.streamed_facts, jobs.refreshed_marts])
 def test_loads_and_merges_are_written_under_the_compilers_limit(spark, small_tables, monkeypatch, job):
     limits, write = [], DataFrameWriter.parquet
 
