@@ -36,8 +36,9 @@ def check_not_null(df: DataFrame, column: str, keep: Sequence[str] = ()) -> Data
 
 def filled_columns(columns: Sequence[str]) -> Column:
     """The names of those of ``columns`` that aren't NULL in a row, sorted by code point."""
-    names = ", ".join(f"CASE WHEN {quote(c)} IS NOT NULL THEN '{c}' END" for c in sorted(columns))
-    return F.expr(f"array_compact(array({names}))").alias("filled_columns")
+    # Joining constant arrays is compiled code; dropping NULLs from one array of names would be interpreted for every cell.
+    names = ", ".join(f"IF({quote(c)} IS NULL, CAST(array() AS ARRAY<STRING>), array('{c}'))" for c in sorted(columns))
+    return F.expr(f"concat({names})").alias("filled_columns")
 
 
 def key_violations(df: DataFrame, key: str, not_null: Sequence[str] = ()) -> dict[str, int]:

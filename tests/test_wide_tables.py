@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
+from emberline.operators.quality import filled_columns
 from emberline.plans import jobs
 from emberline.sinks import METHOD_LIMIT, compiled_methods, latest_snapshot, replace_table
 
@@ -38,3 +39,10 @@ def test_loads_and_merges_are_written_under_the_compilers_limit(spark, small_tab
     monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
     job(spark, small_tables)
     assert len(limits) >= 2 and set(limits) == {"8000"}
+
+
+def test_filled_columns_are_listed_by_compiled_code(spark):
+    rows = spark.range(3).selectExpr("nullif(id, 0) AS b", "nullif(id % 2, 0) AS a").select("b", filled_columns(["b", "a"]))
+    assert [row.filled_columns for row in rows.orderBy("b").collect()] == [[], ["a", "b"], ["b"]]
+    # Spark marks the steps that it compiles as a whole with a star.
+    assert rows._jdf.queryExecution().executedPlan().toString().startswith("*(1) Project")
