@@ -71,7 +71,11 @@ def fact_partition(buckets: int = 1) -> Column:
 # Write options of the fact table. No bloom filter: rows are clustered by incident date,
 # and incident numbers grow with time, so row-group min/max statistics already skip most
 # of the table for a number lookup; `sinks.clustered_layout` adds a filter for lookups.
-FACT_WRITE_OPTIONS: dict[str, str] = {}
+# Columns whose values hardly repeat get no dictionary: it would be filled first and then given up.
+FACT_WRITE_OPTIONS: dict[str, str] = {
+    f"parquet.enable.dictionary#{column}": "false"
+    for column in (KEY, "incident_number", "call_number", "point", "alarm_dttm", "arrival_dttm", "close_dttm")
+}
 
 
 def initial_load(raw: DataFrame, fact_root: str,

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 SNAPSHOTS = "_snapshots"
 PARTS = "parts"
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -49,6 +50,19 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Give session settings other values for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def compiled_methods(spark: SparkSession) -> Iterator[None]:
     """Run queries over wide tables in code that the JVM compiles.
@@ -57,12 +71,8 @@ def compiled_methods(spark: SparkSession) -> Iterator[None]:
     8,000 bytes, which some ten typed columns exceed, and interprets it for every row. With this
     limit Spark splits such work by column instead. The session's own setting comes back afterwards.
     """
-    before = spark.conf.get(METHOD_LIMIT)
-    spark.conf.set(METHOD_LIMIT, "8000")
-    try:
+    with settings(spark, {METHOD_LIMIT: "8000"}):
         yield
-    finally:
-        spark.conf.set(METHOD_LIMIT, before)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -164,7 +174,7 @@ def publish_snapshot(df: DataFrame, root: str, partition: Column,
     split over several tasks, so each task writes few directories and every row is computed
     once. ``cluster_by`` sorts each task's rows, which orders the files for min/max skipping.
     ``unchanged`` are more rows for the snapshot, read from the previous one; they lie together by
-    partition already and are written without being gathered again.
+    partition and in order already, and are written as they come, neither gathered nor sorted again.
     """
     spark = df.sparkSession
     root = root.rstrip("/")
@@ -172,11 +182,13 @@ def publish_snapshot(df: DataFrame, root: str, partition: Column,
     previous = snapshot_manifest(spark, root) if numbers else {"parts": {}}
     token = uuid.uuid4().hex
     out = df.withColumn("__part", partition.cast("string"))
-    out = out.hint("rebalance", "__part")
+    out = out.hint("rebalance", "__part").sortWithinPartitions("__part", *cluster_by)
+    chosen = {}
     if unchanged is not None:
         out = out.unionByName(unchanged.withColumn("__part", partition.cast("string")))
-    out = out.sortWithinPartitions("__part", *cluster_by)
-    with compiled_methods(spark):
+        # Spark would sort all rows by partition, unless a task may keep the files of several partitions open.
+        chosen[OPEN_FILES] = "32"
+    with compiled_methods(spark), settings(spark, chosen):
         (out.write.mode("error").options(**(options or {}))
          .partitionBy("__part").parquet(f"{root}/{PARTS}/{token}"))
     fs, hdir, _ = _fs(spark, f"{root}/{PARTS}/{token}")
